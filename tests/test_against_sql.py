@@ -1,10 +1,12 @@
 """Every query with a SQL statement of its result agrees with DuckDB on the sample tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from tunestar.plans import (analytics, analytics_sql, lake, lake_sql, quality, quality_sql, relational,
                             relational_sql, serving, serving_sql, warehouse, warehouse_sql)
+from tunestar.sources import tables
 from tunestar.streaming import jobs as stream_jobs
 from tunestar.streaming import jobs_sql
 
@@ -79,3 +81,22 @@ ORDERED = {"plays_by_weekday", "plays_by_hour", "plays_by_month", "user_session_
 def test_matches_sql(spark, sf, name):
     job, sql = CASES[name]
     assert_same(job(spark, sf), sf, sql, ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("job,sql", [(lake.lake_songplays, lake_sql.LAKE_SONGPLAY_ROWS),
+                                     (lake.lake_songplays_literal, lake_sql.LAKE_SONGPLAY_LITERAL_ROWS)])
+def test_lake_facts_match_sql_apart_from_random_ids(spark, sf, job, sql):
+    facts = job(spark, sf)
+    assert_same(facts.drop("songplay_id"), sf, sql)
+    # Rows of one play share its id; different plays never do.
+    per_id = facts.groupBy("songplay_id").agg(F.count_distinct("start_time", "user_id", "session_id").alias("n"))
+    assert per_id.where("n > 1").count() == 0
+    plays = job(spark, sf).select("songplay_id").distinct().count()
+    assert plays == tables.play_log(spark, sf).where("page = 'NextSong'").count()
+
+
+def test_lake_readback_returns_the_partition_rows(spark, sf):
+    back = lake.lake_table_readback(spark, sf)
+    assert_same(back.drop("songplay_id").where("true"), sf,
+                lake_sql.LAKE_SONGPLAY_ROWS + " AND year(make_timestamp(p.ts * 1000)) = 2018"
+                " AND month(make_timestamp(p.ts * 1000)) = 11")

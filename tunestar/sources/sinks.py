@@ -7,14 +7,21 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "overwrite") -> None:
+def write_partitioned(df: DataFrame, path: str, by: list[str], spread: list[str] | None = None,
+                      tasks: int | None = None, mode: str = "overwrite") -> None:
     """Parquet table partitioned into folders by ``by``, replacing earlier content.
 
-    The ``rebalance`` hint shuffles rows by the partition columns so each folder gets few
-    files, while adaptive execution splits a hot folder (year 0, one busy month) across
-    several tasks instead of one.
+    Rows are range-partitioned on ``by`` plus the ``spread`` columns and sorted by ``by``
+    within each task.  Each task then writes a contiguous run of folders one after the
+    other, and many tasks write at once, which matters when there are thousands of small
+    folders.  Because the range also covers ``spread``, one very large folder (year 0, a
+    busy month) is cut across several tasks instead of landing in one.
     """
-    df.hint("rebalance", *by).write.mode(mode).partitionBy(*by).parquet(path)
+    spark = df.sparkSession
+    n = tasks or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                     4 * spark.sparkContext.defaultParallelism)
+    ranged = df.repartitionByRange(n, *by, *(spread or [])).sortWithinPartitions(*by)
+    ranged.write.mode(mode).partitionBy(*by).parquet(path)
 
 
 def write_csv_quoted(df: DataFrame, path: str, order: list[str] | None = None) -> None:
