@@ -30,24 +30,32 @@ def last_per_key(df: DataFrame, keys: list[str], values: list[str], order: Colum
     return picked.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
 
 
-def insert_ignore(target: DataFrame, batch: DataFrame, keys: list[str], order: Column) -> DataFrame:
+def insert_ignore(target: DataFrame | None, batch: DataFrame, keys: list[str], order: Column,
+                  columns: list[str] | None = None) -> DataFrame:
     """Rows to append under ``ON CONFLICT DO NOTHING``.
 
     An existing target row wins; among new rows with one key, the first in ``order`` wins.
-    Returns only the rows to append.
+    Returns only the rows to append.  ``target=None`` is an empty target (a first load),
+    which needs no anti-join.
     """
-    values = [c for c in target.columns if c not in keys]
+    columns = columns or target.columns
+    values = [c for c in columns if c not in keys]
     first = first_per_key(batch, keys, values, order)
-    return first.join(target.select(*keys), keys, "left_anti").select(*target.columns)
+    if target is not None:
+        first = first.join(target.select(*keys), keys, "left_anti")
+    return first.select(*columns)
 
 
-def insert_new_distinct(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+def insert_new_distinct(target: DataFrame | None, batch: DataFrame, keys: list[str]) -> DataFrame:
     """Rows to append: distinct batch rows whose key is not in the target.
 
     Unlike ``insert_ignore``, differing rows that share one new key all go in.
+    ``target=None`` is an empty target.
     """
-    return (batch.select(*target.columns).distinct()
-            .join(target.select(*keys).distinct(), keys, "left_anti"))
+    rows = batch.distinct()
+    if target is None:
+        return rows
+    return rows.select(*target.columns).join(target.select(*keys).distinct(), keys, "left_anti")
 
 
 def upsert_first_last(target: DataFrame, batch: DataFrame, keys: list[str], keep_first: list[str],

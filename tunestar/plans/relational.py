@@ -42,20 +42,20 @@ def first_record_per_file(records: DataFrame) -> DataFrame:
     return first_per_key(records, ["src_file"], SONG_VALUES + ["src_line"], F.col("src_line"))
 
 
-def build_songs(records: DataFrame, target: DataFrame) -> DataFrame:
+def build_songs(records: DataFrame, target: DataFrame | None = None) -> DataFrame:
     """Songs to append: first record per file, then first arrival per song_id not yet loaded."""
     batch = first_record_per_file(records).select(
         "song_id", "title", "artist_id", "year", "duration", "src_file", "src_line")
-    return insert_ignore(target, batch, ["song_id"], arrival())
+    return insert_ignore(target, batch, ["song_id"], arrival(), columns=schemas.SONGS.fieldNames())
 
 
-def build_artists(records: DataFrame, target: DataFrame) -> DataFrame:
+def build_artists(records: DataFrame, target: DataFrame | None = None) -> DataFrame:
     """Artists to append: first record per file, then first arrival per artist_id not yet loaded."""
     batch = first_record_per_file(records).select(
         "artist_id", F.col("artist_name").alias("name"), F.col("artist_location").alias("location"),
         F.col("artist_latitude").alias("latitude"), F.col("artist_longitude").alias("longitude"),
         "src_file", "src_line")
-    return insert_ignore(target, batch, ["artist_id"], arrival())
+    return insert_ignore(target, batch, ["artist_id"], arrival(), columns=schemas.ARTISTS.fieldNames())
 
 
 def build_users(play_rows: DataFrame, target: DataFrame) -> DataFrame:
@@ -78,11 +78,12 @@ def time_rows(start_time: DataFrame) -> DataFrame:
     return start_time.select("start_time", *calendar_parts(t), weekday_index(t).alias("weekday"))
 
 
-def build_time(play_rows: DataFrame, target: DataFrame) -> DataFrame:
+def build_time(play_rows: DataFrame, target: DataFrame | None = None) -> DataFrame:
     """Time rows to append: one per distinct millisecond play time not yet loaded."""
     new = (play_rows.where(F.col("ts").isNotNull())
-           .select(ms_to_timestamp(F.col("ts")).alias("start_time")).distinct()
-           .join(target.select("start_time"), "start_time", "left_anti"))
+           .select(ms_to_timestamp(F.col("ts")).alias("start_time")).distinct())
+    if target is not None:
+        new = new.join(target.select("start_time"), "start_time", "left_anti")
     return time_rows(new)
 
 
@@ -110,9 +111,13 @@ def fact_columns(matched: DataFrame) -> DataFrame:
 
 def build_songplays(play_rows: DataFrame, songs: DataFrame, artists: DataFrame,
                     start: int = 1) -> DataFrame:
-    """Fact rows: one per play, ids start, start+1, ... in arrival order."""
-    matched = match_plays(play_rows, songs, artists)
-    return fact_columns(with_sequence_id(matched, "songplay_id", start=start))
+    """Fact rows: one per play, ids start, start+1, ... in arrival order.
+
+    The lookup never changes the row count, so plays are numbered first and the id pass
+    reads only the plays, not the joined result.
+    """
+    numbered = with_sequence_id(play_rows, "songplay_id", start=start)
+    return fact_columns(match_plays(numbered, songs, artists))
 
 
 # ---------------------------------------------------------------------------------------
@@ -197,12 +202,12 @@ def _inputs(spark, root):
 
 def relational_songs(spark: SparkSession, root: str) -> DataFrame:
     """Songs dimension of a first load: first record per file, first arrival per song_id."""
-    return build_songs(tables.song_catalog(spark, root), empty(spark, "songs"))
+    return build_songs(tables.song_catalog(spark, root))
 
 
 def relational_artists(spark: SparkSession, root: str) -> DataFrame:
     """Artists dimension of a first load: first record per file, first arrival per artist_id."""
-    return build_artists(tables.song_catalog(spark, root), empty(spark, "artists"))
+    return build_artists(tables.song_catalog(spark, root))
 
 
 def relational_users(spark: SparkSession, root: str) -> DataFrame:
@@ -212,12 +217,12 @@ def relational_users(spark: SparkSession, root: str) -> DataFrame:
 
 def relational_time(spark: SparkSession, root: str) -> DataFrame:
     """Time dimension of a first load: one row per distinct millisecond play time."""
-    return build_time(plays(tables.play_log(spark, root)), empty(spark, "time"))
+    return build_time(plays(tables.play_log(spark, root)))
 
 
 def loaded_dimensions(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     records = tables.song_catalog(spark, root)
-    return build_songs(records, empty(spark, "songs")), build_artists(records, empty(spark, "artists"))
+    return build_songs(records), build_artists(records)
 
 
 def relational_songplays(spark: SparkSession, root: str) -> DataFrame:

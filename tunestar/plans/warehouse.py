@@ -55,13 +55,13 @@ def staging_songs_rows(records: DataFrame) -> DataFrame:
     return records.select(*schemas.STAGING_SONGS.fieldNames())
 
 
-def build_songs(staging_songs: DataFrame, target: DataFrame) -> DataFrame:
+def build_songs(staging_songs: DataFrame, target: DataFrame | None = None) -> DataFrame:
     """Songs to append: distinct song rows whose song_id is not in the target."""
     batch = staging_songs.select("song_id", "title", "artist_id", "year", "duration")
     return insert_new_distinct(target, batch, ["song_id"])
 
 
-def build_artists(staging_songs: DataFrame, target: DataFrame) -> DataFrame:
+def build_artists(staging_songs: DataFrame, target: DataFrame | None = None) -> DataFrame:
     """Artists to append: distinct artist rows whose artist_id is not in the target."""
     batch = staging_songs.select(
         "artist_id", F.col("artist_name").alias("name"), F.col("artist_location").alias("location"),
@@ -81,12 +81,14 @@ def build_users(staging_events: DataFrame, target: DataFrame) -> DataFrame:
                           ["ts", "src_file", "src_line"])
 
 
-def build_time(staging_events: DataFrame, target: DataFrame) -> DataFrame:
+def build_time(staging_events: DataFrame, target: DataFrame | None = None,
+               literal: bool = False) -> DataFrame:
     """Time rows to append: one per distinct whole second of any event not yet loaded."""
     new = (staging_events.where(F.col("ts").isNotNull())
-           .select(ms_to_second(F.col("ts")).alias("start_time")).distinct()
-           .join(target.select("start_time"), "start_time", "left_anti"))
-    return time_rows(new)
+           .select(ms_to_second(F.col("ts")).alias("start_time")).distinct())
+    if target is not None:
+        new = new.join(target.select("start_time"), "start_time", "left_anti")
+    return time_rows(new, literal=literal)
 
 
 def time_rows(start_time: DataFrame, literal: bool = False) -> DataFrame:
@@ -205,12 +207,12 @@ def staging_songs(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
 def warehouse_songs(spark: SparkSession, root: str) -> DataFrame:
     """Songs dimension of a first load: distinct song rows (a key may repeat)."""
-    return build_songs(staging_songs_rows(tables.song_catalog(spark, root)), empty(spark, "songs"))
+    return build_songs(staging_songs_rows(tables.song_catalog(spark, root)))
 
 
 def warehouse_artists(spark: SparkSession, root: str) -> DataFrame:
     """Artists dimension of a first load: distinct artist rows (a key may repeat)."""
-    return build_artists(staging_songs_rows(tables.song_catalog(spark, root)), empty(spark, "artists"))
+    return build_artists(staging_songs_rows(tables.song_catalog(spark, root)))
 
 
 def warehouse_users(spark: SparkSession, root: str) -> DataFrame:
@@ -223,14 +225,12 @@ def warehouse_users(spark: SparkSession, root: str) -> DataFrame:
 
 def warehouse_time(spark: SparkSession, root: str) -> DataFrame:
     """Time dimension of a first load: one row per distinct whole second of any event."""
-    return build_time(staging_events_rows(tables.play_log(spark, root)), empty(spark, "time"))
+    return build_time(staging_events_rows(tables.play_log(spark, root)))
 
 
 def warehouse_time_literal(spark: SparkSession, root: str) -> DataFrame:
     """The time dimension with its weekday column holding the day of month, as first written."""
-    se = staging_events_rows(tables.play_log(spark, root))
-    new = se.where(F.col("ts").isNotNull()).select(ms_to_second(F.col("ts")).alias("start_time")).distinct()
-    return time_rows(new, literal=True)
+    return build_time(staging_events_rows(tables.play_log(spark, root)), literal=True)
 
 
 def warehouse_songplays(spark: SparkSession, root: str) -> DataFrame:
