@@ -38,3 +38,16 @@ def test_label_is_null_when_a_part_is_null(spark):
 def test_file_date_from_path(spark):
     df = spark.createDataFrame([("log_data/2018/11/2018-11-03-events-000.json",), ("other.json",)], "p string")
     assert [r[0] for r in df.select(utc_date_from_path(F.col("p"))).collect()] == [datetime.date(2018, 11, 3), None]
+
+
+def test_run_uuid_format_stability_and_run_change(spark):
+    import re
+
+    from tunestar.functions import run_uuid
+    df = spark.createDataFrame([("f", i) for i in range(200)], "src_file string, src_line int")
+    a = [r[0] for r in df.select(run_uuid(F.col("src_file"), F.col("src_line"), nonce="n1")).collect()]
+    b = [r[0] for r in df.select(run_uuid(F.col("src_file"), F.col("src_line"), nonce="n1")).collect()]
+    c = [r[0] for r in df.select(run_uuid(F.col("src_file"), F.col("src_line"))).collect()]
+    assert a == b and len(set(a)) == 200 and not set(a) & set(c)
+    pattern = r"[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}"
+    assert all(re.fullmatch(pattern, u) for u in a + c)

@@ -1,5 +1,7 @@
 """Strict casts, labels and other per-row column expressions."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,3 +29,19 @@ def utc_date_from_path(path: Column) -> Column:
     """The yyyy-mm-dd date written in a delivered file's name."""
     text = F.regexp_extract(path, r"(\d{4}-\d{2}-\d{2})", 1)
     return F.when(text != "", F.to_date(text, "yyyy-MM-dd"))
+
+
+def run_uuid(*position: Column, nonce: str | None = None) -> Column:
+    """A random-looking version-4 UUID per row, fixed within one run.
+
+    It is a SHA-256 of a random per-run nonce and the row's delivery position, so a new
+    run gives new ids, while a task re-run after a lost executor gives the same id again
+    (``uuid()`` would not, which makes a half-written output impossible to repair).
+    """
+    nonce = nonce or uuid.uuid4().hex
+    parts = [F.lit(nonce)] + [p.cast("string") for p in position]
+    h = F.sha2(F.concat_ws("/", *parts), 256)
+    variant = F.lower(F.hex(F.pmod(F.conv(F.substring(h, 17, 1), 16, 10).cast("int"), F.lit(4)) + 8))
+    return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4),
+                       F.concat(F.lit("4"), F.substring(h, 14, 3)),
+                       F.concat(variant, F.substring(h, 18, 3)), F.substring(h, 21, 12))
