@@ -18,13 +18,14 @@ def test_ingest_restart_and_rerun_append_each_play_once(spark, scratch, data_dir
     run = tempfile.mkdtemp(prefix="ingest-", dir=scratch)
     log = tables.play_log(spark, root)
     songs, artists = rel.loaded_dimensions(spark, root)
+    lookup = rel.first_match_lookup(songs, artists).checkpoint()
     one, two = rel.split_by_file_date(log, "2018-11-10")
     ls.deliver(one, f"{run}/landing", "wave-1")
-    ls.ingest_plays(spark, f"{run}/landing", songs, artists, f"{run}/facts", f"{run}/chk", max_files_per_trigger=2)
+    ls.ingest_plays(spark, f"{run}/landing", lookup, f"{run}/facts", f"{run}/chk", max_files_per_trigger=2)
     # A restart with nothing new landed adds nothing.
-    ls.ingest_plays(spark, f"{run}/landing", songs, artists, f"{run}/facts", f"{run}/chk")
+    ls.ingest_plays(spark, f"{run}/landing", lookup, f"{run}/facts", f"{run}/chk")
     ls.deliver(two, f"{run}/landing", "wave-2")
-    ls.ingest_plays(spark, f"{run}/landing", songs, artists, f"{run}/facts", f"{run}/chk", max_files_per_trigger=3)
+    ls.ingest_plays(spark, f"{run}/landing", lookup, f"{run}/facts", f"{run}/chk", max_files_per_trigger=3)
     got = spark.read.parquet(f"{run}/facts").select(*ls.FACT_COLUMNS)
     batch = rel.build_songplays(rel.plays(log), songs, artists)
     want = rel.match_plays(rel.plays(log), songs, artists)

@@ -13,13 +13,15 @@ A load checks NOT NULL columns and primary keys of the tables it is about to wri
 writes nothing when any check fails.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar import schemas
 from tunestar.functions import as_int, calendar_parts, ms_to_timestamp, weekday_index
 from tunestar.operators.checks import ConstraintViolation, null_counts, repeated_keys
-from tunestar.operators.joins import lookup_first
+from tunestar.operators.joins import lookup_first, salted_join
 from tunestar.operators.merge import arrival, first_per_key, insert_ignore, upsert_first_last
 from tunestar.operators.sequence import with_sequence_id
 from tunestar.session import checkpointed, output_root
@@ -102,6 +104,17 @@ def match_plays(play_rows: DataFrame, songs: DataFrame, artists: DataFrame) -> D
                         ["title", "name", "duration"], ["song_id", "artist_id"], F.col("song_id"))
 
 
+def first_match_lookup(songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """(title, name, duration) -> the lowest song_id and its artist_id: one row per key."""
+    return first_per_key(song_lookup(songs, artists), ["title", "name", "duration"], ["song_id", "artist_id"],
+                         F.col("song_id"))
+
+
+def match_plays_with(play_rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """``match_plays`` against a lookup already reduced to one row per key."""
+    return salted_join(play_rows, lookup, ["song", "artist", "length"], ["title", "name", "duration"], how="left")
+
+
 def fact_columns(matched: DataFrame) -> DataFrame:
     return matched.select(
         "songplay_id", ms_to_timestamp(F.col("ts")).alias("start_time"),
@@ -136,16 +149,25 @@ def reset(spark: SparkSession, db: str, root: str, known_users: DataFrame) -> No
     seed.write.mode("append").insertInto(f"{db}.users")
 
 
+def violations(tables_after: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, check, rows) for every NOT NULL column and primary key, violated or not.
+
+    All checks of all tables form one plan, so they run as one job.
+    """
+    parts = []
+    for t, df in tables_after.items():
+        nn = null_counts(df, schemas.NOT_NULL["relational"][t], table_name=t).select(
+            "table_name", F.concat(F.lit("null "), "column_name").alias("check"), F.col("violations").alias("rows"))
+        keys = schemas.PRIMARY_KEYS[t]
+        dup = repeated_keys(df, keys).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(t).alias("table_name"), F.lit("repeated " + "/".join(keys)).alias("check"), "rows")
+        parts += [nn, dup]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def check(tables_after: dict[str, DataFrame]) -> list[tuple[str, str, int]]:
     """(table, check, count) for every NOT NULL column and primary key that is violated."""
-    problems = []
-    for t, df in tables_after.items():
-        nn = null_counts(df, schemas.NOT_NULL["relational"][t]).where("violations > 0").collect()
-        problems += [(t, f"null {r.column_name}", r.violations) for r in nn]
-        dup = repeated_keys(df, schemas.PRIMARY_KEYS[t]).count()
-        if dup:
-            problems.append((t, f"repeated {'/'.join(schemas.PRIMARY_KEYS[t])}", dup))
-    return problems
+    return [tuple(r) for r in violations(tables_after).where("rows > 0").collect()]
 
 
 def load(spark: SparkSession, records: DataFrame, log: DataFrame, known_users: DataFrame,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.plans import relational as rel
-from tunestar.session import checkpoint_root, fresh_folder, output_root
+from tunestar.session import checkpoint_root, checkpointed, fresh_folder, output_root
 from tunestar.sources import tables
 from tunestar.streaming import log_stream as ls
 
@@ -26,10 +26,10 @@ def _run_folders(spark, job):
 def play_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
     """Every play with its catalogue lookup, appended exactly once across a restart."""
     run, chk = _run_folders(spark, "play_ingest_stream")
-    songs, artists = rel.loaded_dimensions(spark, root)
+    lookup = checkpointed(rel.first_match_lookup(*rel.loaded_dimensions(spark, root)))
     for i, wave in enumerate(_waves(spark, root), start=1):
         ls.deliver(wave, f"{run}/landing", f"wave-{i}")
-        ls.ingest_plays(spark, f"{run}/landing", songs, artists, f"{run}/song_plays", chk)
+        ls.ingest_plays(spark, f"{run}/landing", lookup, f"{run}/song_plays", chk)
     return spark.read.parquet(f"{run}/song_plays").select(*ls.FACT_COLUMNS)
 
 

@@ -45,19 +45,23 @@ def read_deliveries(spark: SparkSession, landing: str, max_files_per_trigger: in
 # --- plays -----------------------------------------------------------------------------
 
 
-def play_facts(stream: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
-    """Each streamed play with the relational lookup (lowest matching song id, NULL on a miss)."""
-    matched = rel.match_plays(rel.plays(stream), songs, artists)
+def play_facts(stream: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Each streamed play with the relational lookup (lowest matching song id, NULL on a miss).
+
+    ``lookup`` is ``relational.first_match_lookup`` of the loaded dimensions, materialised
+    once so that micro-batches do not rebuild it.
+    """
+    matched = rel.match_plays_with(rel.plays(stream), lookup)
     return matched.select(
         "src_file", "src_line", ms_to_timestamp(F.col("ts")).alias("start_time"),
         as_int(F.col("userId")).alias("user_id"), "level", "song_id", "artist_id",
         F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent"))
 
 
-def ingest_plays(spark: SparkSession, landing: str, songs: DataFrame, artists: DataFrame, sink: str,
+def ingest_plays(spark: SparkSession, landing: str, lookup: DataFrame, sink: str,
                  checkpoint: str, max_files_per_trigger: int = 8) -> None:
     """Appends the plays of every file landed so far to the Parquet table at ``sink``."""
-    facts = play_facts(read_deliveries(spark, landing, max_files_per_trigger), songs, artists)
+    facts = play_facts(read_deliveries(spark, landing, max_files_per_trigger), lookup)
     q = (facts.writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start(sink))
     q.awaitTermination()
