@@ -19,3 +19,8 @@ def top_k(counts: DataFrame, keys: list[str], k: int, count_col: str = "plays")
     """
     order = [F.col(count_col).desc()] + [F.col(c).asc_nulls_last() for c in keys]
     return counts.orderBy(*order).limit(k)
+
+
+def preview(df: DataFrame, keys: list[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows of a table in key order, for a quick look after a load."""
+    return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys]).limit(n)

@@ -29,10 +29,24 @@ KEYS = {
 }
 
 
+# Positions of the extract's columns in a raw CSV row, whatever its header says.
+EXTRACT_POSITIONS = [0, 2, 3, 4, 5, 6, 7, 8, 12, 13, 16]
+
+
+def project_positional(df: DataFrame, positions: list[int], names: list[str],
+                       keep: tuple[str, ...] = ()) -> DataFrame:
+    """Columns at ``positions`` of ``df``, renamed to ``names``, then the ``keep`` columns."""
+    picked = [F.col(f"`{df.columns[i]}`").alias(n) for i, n in zip(positions, names)]
+    return df.select(*picked, *keep)
+
+
 def build_extract(events: DataFrame) -> DataFrame:
-    """Rows whose artist is neither '' nor NULL, eleven text columns plus arrival order."""
-    return (events.where(F.col("artist").isNotNull() & (F.col("artist") != ""))
-            .select(*schemas.EXTRACT_COLUMNS, "src_file", "src_line"))
+    """Rows whose artist is neither '' nor NULL, eleven text columns plus arrival order.
+
+    Columns are taken by position from the raw CSV layout; the page is not looked at.
+    """
+    kept = events.where(F.col(f"`{events.columns[0]}`").isNotNull() & (F.col(f"`{events.columns[0]}`") != ""))
+    return project_positional(kept, EXTRACT_POSITIONS, schemas.EXTRACT_COLUMNS, keep=("src_file", "src_line"))
 
 
 def _typed(extract: DataFrame) -> DataFrame:
