@@ -32,6 +32,8 @@ CASES = {
     "duplicate_events_report": (quality.duplicate_events_report, quality_sql.DUPLICATE_EVENTS_REPORT),
     "shared_sessions": (quality.shared_sessions, quality_sql.SHARED_SESSIONS),
     "artist_location_conflicts": (quality.artist_location_conflicts, quality_sql.ARTIST_LOCATION_CONFLICTS),
+    "song_record_conflicts": (quality.song_record_conflicts, quality_sql.SONG_RECORD_CONFLICTS),
+    "user_engagement": (analytics.user_engagement, analytics_sql.USER_ENGAGEMENT),
     "input_file_manifest": (quality.input_file_manifest, quality_sql.INPUT_FILE_MANIFEST),
     "event_quarantine": (quality.event_quarantine, quality_sql.EVENT_QUARANTINE),
     "star_not_null_check": (quality.star_not_null_check, quality_sql.STAR_NOT_NULL_CHECK),

@@ -238,3 +238,17 @@ def session_playlists(spark: SparkSession, root: str) -> DataFrame:
             .select("user_id", "session_id", "plays", "started", "ended",
                     F.transform("_items", lambda x: x["song"]).alias("songs")))
 
+
+
+def user_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Per logged-in user: plays, sessions, active UTC days, first and last play, paid share.
+
+    All figures are aggregates combined before the shuffle, so the busiest user costs one
+    partial row per task.
+    """
+    p = _integer_user_plays(spark, root)
+    return (p.groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("plays"), F.count_distinct("sessionId").alias("sessions"),
+                 F.count_distinct(utc_date(F.col("ts"))).alias("active_days"),
+                 ms_to_timestamp(F.min("ts")).alias("first_play"), ms_to_timestamp(F.max("ts")).alias("last_play"),
+                 (F.count_if(F.col("level") == "paid") / F.count(F.lit(1))).alias("paid_share")))

@@ -77,3 +77,10 @@ WITH {_INT_PLAYS}
 SELECT user_id, sessionId AS session_id, count(*) AS plays, {ms('min(ts)')} AS started,
        {ms('max(ts)')} AS ended, list(song ORDER BY itemInSession, src_file, src_line) AS songs
 FROM p GROUP BY user_id, sessionId"""
+
+USER_ENGAGEMENT = f"""
+WITH {_INT_PLAYS}
+SELECT user_id, count(*) AS plays, count(DISTINCT sessionId) AS sessions,
+       count(DISTINCT CAST({ms('ts')} AS DATE)) AS active_days, {ms('min(ts)')} AS first_play,
+       {ms('max(ts)')} AS last_play, count(*) FILTER (WHERE level = 'paid') / count(*) AS paid_share
+FROM p GROUP BY user_id"""

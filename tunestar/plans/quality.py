@@ -141,3 +141,16 @@ def star_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
         F.lit(p).alias("profile"), F.lit(t).alias("table_name"),
         F.col(key).cast("string").alias("key_value"), "copies") for p, t, df, key in checks]
     return reduce(DataFrame.unionByName, parts)
+
+
+def song_record_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue song ids whose records disagree on title, artist, year or duration.
+
+    Such ids are why whole-row deduplication leaves repeated song keys in the lake and
+    warehouse stars and why the relational star keeps only the first arrival.
+    """
+    songs = tables.song_catalog(spark, root)
+    variant = F.struct("title", "artist_id", "year", "duration")
+    return (songs.groupBy("song_id")
+            .agg(F.count_distinct(variant).alias("variants"), F.count(F.lit(1)).alias("records"))
+            .where("variants >= 2"))

@@ -68,3 +68,7 @@ STAR_KEY_CONFLICTS = with_ctes(*LAKE, *WAREHOUSE) + "\nUNION ALL\n".join(
     f"SELECT '{p}' AS profile, '{t}' AS table_name, CAST({k} AS VARCHAR) AS key_value, count(*) AS copies "
     f"FROM {rel} WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) > 1"
     for p, t, rel, k in _KEYS)
+
+SONG_RECORD_CONFLICTS = """
+SELECT song_id, count(DISTINCT (title, artist_id, year, duration)) AS variants, count(*) AS records
+FROM song_catalog GROUP BY song_id HAVING count(DISTINCT (title, artist_id, year, duration)) >= 2"""
