@@ -29,6 +29,7 @@ def test_sequence_ids_order_fanned_out_rows_by_tiebreak(spark):
     assert got == [(1, "a", 1), (2, "b", 1), (3, "a", 2)]
 
 
+# Made-up user names and levels for the property test.
 user_rows = st.lists(st.tuples(st.integers(1, 4), st.sampled_from(["Ann", "Bo", None]),
                                st.sampled_from(["free", "paid"])), max_size=25)
 

@@ -39,3 +39,29 @@ def checkpointed(df):
     that must see exactly the rows about to be written.
     """
     return df.checkpoint(eager=True)
+
+
+# Suggested settings for a large cluster.  The library never changes the session it is
+# given; a deployment applies these (or its own) when it builds the session.
+CLUSTER_SETTINGS = {
+    # Re-plan at run time: coalesce small shuffle partitions, split skewed join partitions,
+    # switch to broadcast joins when a side turns out small.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Start shuffles wide and let adaptive execution coalesce them: about one partition per
+    # 256 MB of the largest shuffle (fact rows after column pruning), not of the raw input.
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # Broadcast only small sides; the threshold is the size check.
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+}
+
+
+def apply_cluster_settings(builder):
+    """A ``SparkSession.Builder`` with ``CLUSTER_SETTINGS`` applied."""
+    for k, v in CLUSTER_SETTINGS.items():
+        builder = builder.config(k, v)
+    return builder

@@ -62,5 +62,5 @@ def save_bucketed(df: DataFrame, table: str, path: str, buckets: int, key: list[
 
 def save_sorted(df: DataFrame, table: str, path: str, sort: list[str], mode: str = "append") -> None:
     """Catalog table at ``path`` whose files are sorted by ``sort`` (min/max skipping on read)."""
-    (df.sortWithinPartitions(*sort).write.mode(mode).format("parquet").option("path", path)
-     .saveAsTable(table))
+    out = df.sortWithinPartitions(*sort) if sort else df
+    out.write.mode(mode).format("parquet").option("path", path).saveAsTable(table)
