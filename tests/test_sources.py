@@ -2,7 +2,9 @@
 
 import os
 import tempfile
+from urllib.parse import unquote
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tunestar import schemas
@@ -57,3 +59,46 @@ def test_preview_is_in_key_order(spark, data_dir):
     songs = tables.song_catalog(spark, f"{data_dir}/sf0.001")
     got = [r.song_id for r in preview(songs, ["song_id"], 5).collect()]
     assert got == sorted(r.song_id for r in songs.select("song_id").collect())[:5]
+
+
+def _as_delivered(df, folder, fields):
+    """Writes each source file's rows, in line order, as one JSON-lines file of its own."""
+    (df.repartition("src_file").sortWithinPartitions("src_file", "src_line")
+     .select(*fields, "src_file").write.mode("overwrite").partitionBy("src_file").json(folder))
+
+
+def test_delivered_json_recovers_file_and_line_order(spark, scratch, data_dir):
+    root = f"{data_dir}/sf0.001"
+    log = tables.play_log(spark, root)
+    folder = tempfile.mkdtemp(prefix="delivered-", dir=scratch)
+    _as_delivered(log, folder, schemas.EVENT_COLUMNS)
+    back = files.scan_delivered_json(spark, folder, schemas.struct(*schemas.EVENT_FIELDS))
+    # Same rows per file, numbered 1.. in the original line order.
+    want = log.withColumn("rank", F.row_number().over(Window.partitionBy("src_file").orderBy("src_line")))
+    got = back.withColumn("orig", F.regexp_extract("src_file", r"src_file=([^/]+)/", 1))
+    # The folder name escapes '/' as %2F and the file URI escapes '%' again.
+    got_rows = {(unquote(unquote(r.orig)), r.src_line, r.ts, r.userId) for r in got.collect()}
+    want_rows = {(r.src_file, r.rank, r.ts, r.userId) for r in want.collect()}
+    assert len(got_rows) == len(want_rows) and got_rows == want_rows
+
+
+def test_loads_from_delivered_files_equal_loads_from_tables(spark, scratch, data_dir):
+    from tunestar.plans import lake, relational
+
+    root = f"{data_dir}/sf0.001"
+    songs_dir = tempfile.mkdtemp(prefix="songs-", dir=scratch)
+    logs_dir = tempfile.mkdtemp(prefix="logs-", dir=scratch)
+    _as_delivered(tables.song_catalog(spark, root), songs_dir, schemas.SONG_COLUMNS)
+    _as_delivered(tables.play_log(spark, root), logs_dir, schemas.EVENT_COLUMNS)
+    from_files = lake.load_from_files(spark, songs_dir, logs_dir, tempfile.mkdtemp(dir=scratch))
+    from_tables = lake.load(spark, tables.song_catalog(spark, root), tables.play_log(spark, root),
+                            tempfile.mkdtemp(dir=scratch))
+    assert from_files == from_tables
+    known = tables.known_users(spark, root)
+    a = relational.load_from_files(spark, songs_dir, logs_dir, known, db="rel_files",
+                                   root=tempfile.mkdtemp(dir=scratch), clean=True)
+    b = relational.load(spark, tables.song_catalog(spark, root), tables.play_log(spark, root), known,
+                        db="rel_tables", root=tempfile.mkdtemp(dir=scratch), clean=True)
+    assert a == b
+    for t in ("songs", "artists", "users", "time"):
+        assert _same(spark.table(f"rel_files.{t}"), spark.table(f"rel_tables.{t}")), t

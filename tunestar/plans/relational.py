@@ -210,6 +210,18 @@ def load(spark: SparkSession, records: DataFrame, log: DataFrame, known_users: D
     return {t: spark.table(f"{db}.{t}").count() for t in TABLES}
 
 
+def load_from_files(spark: SparkSession, song_root: str, log_root: str, known_users: DataFrame,
+                    db: str, root: str, clean: bool = False) -> dict[str, int]:
+    """The relational load straight from delivered JSON files: song records and log files.
+
+    Arrival order is (file path, line in file), as for the tables.
+    """
+    from tunestar.sources import files
+    records = files.scan_delivered_json(spark, song_root, schemas.struct(*schemas.SONG_FIELDS))
+    log = files.scan_delivered_json(spark, log_root, schemas.struct(*schemas.EVENT_FIELDS))
+    return load(spark, records, log, known_users, db=db, root=root, clean=clean)
+
+
 def report(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame([(t, int(n)) for t, n in counts.items()], "table_name string, row_count bigint")
 
