@@ -102,3 +102,30 @@ def test_loads_from_delivered_files_equal_loads_from_tables(spark, scratch, data
     assert a == b
     for t in ("songs", "artists", "users", "time"):
         assert _same(spark.table(f"rel_files.{t}"), spark.table(f"rel_tables.{t}")), t
+
+
+def test_warehouse_and_serving_loads_from_delivered_files(spark, scratch, data_dir):
+    from tunestar.plans import warehouse
+
+    root = f"{data_dir}/sf0.001"
+    songs_dir = tempfile.mkdtemp(prefix="songs-", dir=scratch)
+    logs_dir = tempfile.mkdtemp(prefix="logs-", dir=scratch)
+    csv_dir = tempfile.mkdtemp(prefix="csv-", dir=scratch)
+    _as_delivered(tables.song_catalog(spark, root), songs_dir, schemas.SONG_COLUMNS)
+    _as_delivered(tables.play_log(spark, root), logs_dir, schemas.EVENT_COLUMNS)
+    events = tables.event_csv(spark, root)
+    (events.repartition("src_file").sortWithinPartitions("src_file", "src_line")
+     .select(*schemas.EVENT_CSV_COLUMNS, "src_file").write.mode("overwrite").partitionBy("src_file")
+     .option("header", "true").option("quoteAll", "true").option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(csv_dir))
+    known = tables.known_users(spark, root)
+    a = warehouse.load_from_files(spark, songs_dir, logs_dir, known, db="wh_files",
+                                  root=tempfile.mkdtemp(dir=scratch), clean=True)
+    b = warehouse.load(spark, tables.song_catalog(spark, root), tables.play_log(spark, root), known,
+                       db="wh_tables", root=tempfile.mkdtemp(dir=scratch), clean=True)
+    assert a == b
+    c = serving.load_from_files(spark, csv_dir, "srv_files", tempfile.mkdtemp(dir=scratch))
+    d = serving.load(spark, events, "srv_tables", tempfile.mkdtemp(dir=scratch))
+    assert c == d
+    for t in ("by_session", "by_user_session", "by_song"):
+        assert _same(spark.table(f"srv_files.{t}"), spark.table(f"srv_tables.{t}")), t

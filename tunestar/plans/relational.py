@@ -25,7 +25,7 @@ from tunestar.operators.joins import lookup_first, salted_join
 from tunestar.operators.merge import arrival, first_per_key, insert_ignore, upsert_first_last
 from tunestar.operators.sequence import with_sequence_id
 from tunestar.session import checkpointed, output_root
-from tunestar.sources import catalog, tables
+from tunestar.sources import catalog, files, tables
 
 SONG_VALUES = [c for c in schemas.SONG_COLUMNS]
 
@@ -216,7 +216,6 @@ def load_from_files(spark: SparkSession, song_root: str, log_root: str, known_us
 
     Arrival order is (file path, line in file), as for the tables.
     """
-    from tunestar.sources import files
     records = files.scan_delivered_json(spark, song_root, schemas.struct(*schemas.SONG_FIELDS))
     log = files.scan_delivered_json(spark, log_root, schemas.struct(*schemas.EVENT_FIELDS))
     return load(spark, records, log, known_users, db=db, root=root, clean=clean)

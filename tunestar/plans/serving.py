@@ -131,6 +131,13 @@ def load(spark: SparkSession, events: DataFrame, db: str, root: str, buckets: in
     return counts
 
 
+def load_from_files(spark: SparkSession, csv_root: str, db: str, root: str,
+                    buckets: int | None = None) -> dict[str, int]:
+    """The serving load straight from CSV event files in every folder under ``csv_root``."""
+    fields = schemas.struct(*[(c, schemas.S) for c in schemas.EVENT_CSV_COLUMNS])
+    return load(spark, files.scan_delivered_csv(spark, csv_root, fields), db, root, buckets=buckets)
+
+
 # ---------------------------------------------------------------------------------------
 # Jobs over an input folder
 

@@ -27,7 +27,7 @@ from tunestar.operators.joins import salted_join
 from tunestar.operators.merge import insert_new_distinct, latest_per_key
 from tunestar.operators.sequence import with_sequence_id
 from tunestar.session import output_root
-from tunestar.sources import catalog, tables
+from tunestar.sources import catalog, files, tables
 
 EVENT_RENAMES = {
     "firstName": "first_name", "itemInSession": "item_in_session", "lastName": "last_name",
@@ -179,6 +179,14 @@ def load(spark: SparkSession, records: DataFrame, log: DataFrame, known_users: D
     return {t: spark.table(f"{db}.{t}").count() for t in TABLES}
 
 
+def load_from_files(spark: SparkSession, song_root: str, log_root: str, known_users: DataFrame,
+                    db: str, root: str, clean: bool = False, buckets: int | None = None) -> dict[str, int]:
+    """The warehouse load straight from delivered JSON files: song records and log files."""
+    records = files.scan_delivered_json(spark, song_root, schemas.struct(*schemas.SONG_FIELDS))
+    log = files.scan_delivered_json(spark, log_root, schemas.struct(*schemas.EVENT_FIELDS))
+    return load(spark, records, log, known_users, db=db, root=root, clean=clean, buckets=buckets)
+
+
 def report(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame([(t, int(n)) for t, n in counts.items()], "table_name string, row_count bigint")
 
