@@ -29,3 +29,13 @@ def test_star_queries_aggregate_before_the_dimension_join(spark, sf):
     # The fact is counted per user_id before it meets the users dimension.
     first_join = plan.index("Join Inner")
     assert "Aggregate [user_id" in plan[first_join:]
+
+
+@pytest.mark.parametrize("job", [rel.relational_songplays, wh.warehouse_songplays])
+def test_dense_ids_never_gather_fact_rows_in_one_partition(spark, sf, job):
+    lines = _plan(job(spark, sf)).splitlines()
+    singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+    assert singles, "the per-chunk offsets are summed in one partition"
+    for i in singles:
+        # Only the per-chunk count table (one row per file chunk) is gathered.
+        assert "HashAggregate(keys=[src_file" in lines[i + 1] and "count(1)" in lines[i + 1]

@@ -86,7 +86,8 @@ def last_write_wins(target: DataFrame | None, batch: DataFrame, keys: list[str],
     new = batch.select(*keys, *values, F.struct(F.lit(1).alias("p"), order.alias("o")).alias("_r"))
     if target is not None:
         o_type = batch.select(order.alias("o")).schema["o"].dataType
-        old = target.select(*keys, *values, F.struct(F.lit(0).alias("p"), F.lit(None).cast(o_type).alias("o")).alias("_r"))
+        lowest = F.struct(F.lit(0).alias("p"), F.lit(None).cast(o_type).alias("o"))
+        old = target.select(*keys, *values, lowest.alias("_r"))
         new = new.unionByName(old)
     return last_per_key(new, keys, values, F.col("_r"))
 

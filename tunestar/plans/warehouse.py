@@ -237,7 +237,10 @@ def warehouse_time(spark: SparkSession, root: str) -> DataFrame:
 
 
 def warehouse_time_literal(spark: SparkSession, root: str) -> DataFrame:
-    """The time dimension with its weekday column holding the day of month, as first written."""
+    """The time dimension with the legacy weekday column, which holds the day of month.
+
+    Kept so that tables loaded under the old rule can be rebuilt and compared.
+    """
     return build_time(staging_events_rows(tables.play_log(spark, root)), literal=True)
 
 
