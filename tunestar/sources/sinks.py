@@ -43,11 +43,10 @@ def write_csv_quoted(df: DataFrame, path: str, order: list[str] | None = None) -
 
 def write_json_lines(df: DataFrame, path: str, by: list[str] | None = None) -> None:
     """JSON lines, optionally one folder per value of ``by`` (a delivery folder per file date)."""
-    writer = df.write.mode("overwrite").option("ignoreNullFields", "true")
     if by:
-        df = df.repartition(*by)
-        writer = df.write.mode("overwrite").option("ignoreNullFields", "true").partitionBy(*by)
-    writer.json(path)
+        df.repartition(*by).write.mode("overwrite").option("ignoreNullFields", "true").partitionBy(*by).json(path)
+    else:
+        df.write.mode("overwrite").option("ignoreNullFields", "true").json(path)
 
 
 def save_bucketed(df: DataFrame, table: str, path: str, buckets: int, key: list[str],

@@ -40,7 +40,7 @@ def user_dimension_stream(spark: SparkSession, root: str) -> DataFrame:
     for i, wave in enumerate(_waves(spark, root), start=1):
         ls.deliver(wave, f"{run}/landing", f"wave-{i}")
         ls.stream_users(spark, f"{run}/landing", known, f"{run}/users", chk)
-    return ls.users_table(spark, f"{run}/users", known)
+    return ls.users_table(spark, f"{run}/users")
 
 
 def daily_plays_stream(spark: SparkSession, root: str) -> DataFrame:

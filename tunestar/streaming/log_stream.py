@@ -103,43 +103,46 @@ def merge_state(state: DataFrame, rows: DataFrame) -> DataFrame:
                          "l.last_ord", "l.level")
 
 
-def read_users_version(spark: SparkSession, state: str, before: int | None = None) -> DataFrame | None:
-    """The newest version of the users state (older than batch ``before`` if given)."""
-    try:
-        versions = spark.read.schema(f"{USER_STATE}, batch long").parquet(state)
-        if before is not None:
-            versions = versions.where(F.col("batch") < before)
-        latest = versions.agg(F.max("batch")).first()[0]
-    except Exception as err:  # no version written yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-    if latest is None:
-        return None
+SEED_VERSION = -1
+
+
+def write_users_version(state_rows: DataFrame, state: str, version: int) -> None:
+    """Writes (or rewrites) one version of the users state; other versions are left alone."""
+    (state_rows.withColumn("batch", F.lit(version).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(state))
+
+
+def read_users_version(spark: SparkSession, state: str, before: int | None = None) -> DataFrame:
+    """The newest version of the users state, older than batch ``before`` if given."""
+    versions = spark.read.schema(f"{USER_STATE}, batch long").parquet(state)
+    if before is not None:
+        versions = versions.where(F.col("batch") < before)
+    latest = versions.agg(F.max("batch")).first()[0]
     return versions.where(F.col("batch") == latest).drop("batch")
 
 
 def stream_users(spark: SparkSession, landing: str, known_users: DataFrame, state: str, checkpoint: str,
                  max_files_per_trigger: int = 8) -> None:
-    """Upserts the users dimension at ``state`` with every file landed so far."""
-    seed = seed_state(known_users)
+    """Upserts the users dimension at ``state`` with every file landed so far.
+
+    The known users are (re)written as the seed version on every start; each micro-batch
+    merges into the newest version older than itself and writes its own version, so a
+    batch replayed after a failure rewrites the same version with the same rows.
+    """
+    write_users_version(seed_state(known_users), state, SEED_VERSION)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        prev = read_users_version(spark, state, before=batch_id)
-        merged = merge_state(seed if prev is None else prev, batch_state(batch))
-        (merged.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(state))
+        merged = merge_state(read_users_version(spark, state, before=batch_id), batch_state(batch))
+        write_users_version(merged, state, batch_id)
 
     q = (read_deliveries(spark, landing, max_files_per_trigger).writeStream.foreachBatch(upsert)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
-def users_table(spark: SparkSession, state: str, known_users: DataFrame) -> DataFrame:
+def users_table(spark: SparkSession, state: str) -> DataFrame:
     """The users dimension as of the newest version."""
-    cur = read_users_version(spark, state)
-    cur = seed_state(known_users) if cur is None else cur
-    return cur.select("user_id", "first_name", "last_name", "gender", "level")
+    return read_users_version(spark, state).select("user_id", "first_name", "last_name", "gender", "level")
 
 
 # --- daily play totals -------------------------------------------------------------------
