@@ -9,7 +9,7 @@ Top-k results break ties by their group keys, ascending with NULL last, so resul
 deterministic; the count column is ``plays``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunestar.functions import as_int, label, ms_to_timestamp, utc_date, weekday_index
@@ -252,3 +252,34 @@ def user_engagement(spark: SparkSession, root: str) -> DataFrame:
                  F.count_distinct(utc_date(F.col("ts"))).alias("active_days"),
                  ms_to_timestamp(F.min("ts")).alias("first_play"), ms_to_timestamp(F.max("ts")).alias("last_play"),
                  (F.count_if(F.col("level") == "paid") / F.count(F.lit(1))).alias("paid_share")))
+
+
+def level_changes(spark: SparkSession, root: str, bucket_ms: int = 3_600_000) -> DataFrame:
+    """Every switch of a logged-in user's level, in the user's event order (ts, then arrival).
+
+    A row is a change when its level differs from the user's previous row on any page.
+    Ordering a busy user's whole history in one window would put it in one task, so rows
+    are compared within (user, hour) buckets, and each bucket's first row is compared with
+    the previous bucket's last row through a window over one row per bucket.
+    """
+    log = tables.play_log(spark, root)
+    rows = (log.where(F.col("ts").isNotNull())
+            .select(as_int(F.col("userId")).alias("user_id"), "ts", "level", "src_file", "src_line")
+            .where(F.col("user_id").isNotNull())
+            .withColumn("bucket", F.floor(F.col("ts") / F.lit(bucket_ms))))
+    order = ["ts", "src_file", "src_line"]
+    in_bucket = Window.partitionBy("user_id", "bucket").orderBy(*order)
+    inside = (rows.withColumn("from_level", F.lag("level").over(in_bucket))
+              .where(F.col("from_level") != F.col("level"))
+              .select("user_id", "ts", "from_level", F.col("level").alias("to_level"), "src_file", "src_line"))
+    pos = F.struct(*order)
+    edges = rows.groupBy("user_id", "bucket").agg(
+        F.min_by(F.struct("ts", "src_file", "src_line", "level"), pos).alias("first"),
+        F.max_by("level", pos).alias("last_level"))
+    by_bucket = Window.partitionBy("user_id").orderBy("bucket")
+    across = (edges.withColumn("from_level", F.lag("last_level").over(by_bucket))
+              .where(F.col("from_level") != F.col("first.level"))
+              .select("user_id", "first.ts", "from_level", F.col("first.level").alias("to_level"),
+                      "first.src_file", "first.src_line"))
+    return inside.unionByName(across).select(
+        "user_id", ms_to_timestamp(F.col("ts")).alias("changed_at"), "from_level", "to_level", "src_file", "src_line")

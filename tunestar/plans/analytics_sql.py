@@ -84,3 +84,11 @@ SELECT user_id, count(*) AS plays, count(DISTINCT sessionId) AS sessions,
        count(DISTINCT CAST({ms('ts')} AS DATE)) AS active_days, {ms('min(ts)')} AS first_play,
        {ms('max(ts)')} AS last_play, count(*) FILTER (WHERE level = 'paid') / count(*) AS paid_share
 FROM p GROUP BY user_id"""
+
+LEVEL_CHANGES = f"""
+SELECT user_id, {ms('ts')} AS changed_at, from_level, level AS to_level, src_file, src_line
+FROM (SELECT user_id, ts, level, src_file, src_line,
+             lag(level) OVER (PARTITION BY user_id ORDER BY ts, src_file, src_line) AS from_level
+      FROM (SELECT {uid('userId')} AS user_id, * FROM play_log) r
+      WHERE user_id IS NOT NULL AND ts IS NOT NULL)
+WHERE from_level <> level"""
