@@ -102,3 +102,27 @@ def test_serving_tables_are_bucketed_by_first_key(spark, scratch, sf):
     assert counts["by_session"] > 0
     desc = {r.col_name: r.data_type for r in spark.sql("DESCRIBE TABLE EXTENDED srv_layout.by_song").collect()}
     assert "song" in desc.get("Bucket Columns", "") and "userid" in desc.get("Sort Columns", "")
+
+
+def test_quarantine_passes_the_other_rows_on_unchanged(spark, scratch, data_dir):
+    from tunestar.plans import quality
+
+    root = f"{data_dir}/odd"
+    out = _fresh(scratch, "quarantine")
+    rejected = quality.event_quarantine(spark, root, out=out)
+    valid = spark.read.parquet(f"{out}/valid_events")
+    log = tables.play_log(spark, root)
+    assert rejected.count() > 0 and valid.count() + rejected.count() == log.count()
+    flagged = (log.join(rejected.select("src_file", "src_line").distinct(), ["src_file", "src_line"], "left_anti")
+               .select(*log.columns))
+    assert valid.exceptAll(flagged).count() == 0 and flagged.exceptAll(valid).count() == 0
+
+
+def test_warehouse_repeat_load_continues_fact_ids(spark, scratch, sf):
+    out = _fresh(scratch, "whrepeat")
+    sizes = {r.table_name: r.row_count for r in wh.warehouse_repeat_load(spark, sf, out=out, db="wh_rep").collect()}
+    once = wh.warehouse_songplays(spark, sf).count()
+    ids = spark.table("wh_rep.songplays").agg(F.min("songplay_id"), F.max("songplay_id"),
+                                             F.count_distinct("songplay_id")).first()
+    assert sizes["songplays"] == 2 * once and tuple(ids) == (1, 2 * once, 2 * once)
+    assert sizes["staging_events"] == tables.play_log(spark, sf).count()
