@@ -35,6 +35,7 @@ CASES = {
     "song_record_conflicts": (quality.song_record_conflicts, quality_sql.SONG_RECORD_CONFLICTS),
     "user_engagement": (analytics.user_engagement, analytics_sql.USER_ENGAGEMENT),
     "level_changes": (analytics.level_changes, analytics_sql.LEVEL_CHANGES),
+    "session_gaps": (analytics.session_gaps, analytics_sql.SESSION_GAPS),
     "input_file_manifest": (quality.input_file_manifest, quality_sql.INPUT_FILE_MANIFEST),
     "event_quarantine": (quality.event_quarantine, quality_sql.EVENT_QUARANTINE),
     "star_not_null_check": (quality.star_not_null_check, quality_sql.STAR_NOT_NULL_CHECK),
@@ -108,3 +109,8 @@ def test_lake_readback_returns_the_partition_rows(spark, sf):
 @pytest.mark.parametrize("bucket_ms", [1, 10 ** 15])
 def test_level_changes_do_not_depend_on_bucket_size(spark, sf, bucket_ms):
     assert_same(analytics.level_changes(spark, sf, bucket_ms=bucket_ms), sf, analytics_sql.LEVEL_CHANGES)
+
+
+@pytest.mark.parametrize("bucket_ms", [1, 10 ** 15])
+def test_session_gaps_do_not_depend_on_bucket_size(spark, sf, bucket_ms):
+    assert_same(analytics.session_gaps(spark, sf, bucket_ms=bucket_ms), sf, analytics_sql.SESSION_GAPS)

@@ -99,3 +99,22 @@ def test_checks_and_grouped_counts(spark):
     assert star[None] == 2 and non_null[None] == 0
     top = top_k(group_count(df, ["v"]), ["v"], 2).collect()
     assert [(r.v, r.plays) for r in top] == [(None, 2), ("a", 1)]
+
+
+def test_with_previous_equals_a_sorted_python_walk(spark):
+    from tunestar.operators.ordered import with_previous
+
+    rnd = random.Random(3)
+    # One hot key holding most rows, a few small keys, values including NULL.
+    rows = [(("hot" if rnd.random() < 0.7 else f"k{rnd.randint(0, 3)}"), rnd.randint(0, 500), i,
+             rnd.choice(["a", "b", None])) for i in range(400)]
+    df = spark.createDataFrame(rows, "k string, t int, i int, v string")
+    for width in (1, 7, 1000):
+        got = with_previous(df, ["k"], F.floor(F.col("t") / width), ["t", "i"], ["v"]).collect()
+        want = {}
+        for key in {r[0] for r in rows}:
+            prev = None
+            for _, t, i, v in sorted(r for r in rows if r[0] == key):
+                want[i] = prev
+                prev = v
+        assert {r.i: r.prev_v for r in got} == want

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunestar.functions import as_int, label, ms_to_timestamp, utc_date, weekday_index
+from tunestar.operators.ordered import with_previous
 from tunestar.operators.topk import top_k
 from tunestar.plans import relational as rel
 from tunestar.plans import warehouse as wh
@@ -258,28 +259,35 @@ def level_changes(spark: SparkSession, root: str, bucket_ms: int = 3_600_000) ->
     """Every switch of a logged-in user's level, in the user's event order (ts, then arrival).
 
     A row is a change when its level differs from the user's previous row on any page.
-    Ordering a busy user's whole history in one window would put it in one task, so rows
-    are compared within (user, hour) buckets, and each bucket's first row is compared with
-    the previous bucket's last row through a window over one row per bucket.
+    Rows are compared with ``with_previous`` over hour buckets, so a busy user's history is
+    never ordered in one task.
     """
     log = tables.play_log(spark, root)
     rows = (log.where(F.col("ts").isNotNull())
             .select(as_int(F.col("userId")).alias("user_id"), "ts", "level", "src_file", "src_line")
-            .where(F.col("user_id").isNotNull())
-            .withColumn("bucket", F.floor(F.col("ts") / F.lit(bucket_ms))))
-    order = ["ts", "src_file", "src_line"]
-    in_bucket = Window.partitionBy("user_id", "bucket").orderBy(*order)
-    inside = (rows.withColumn("from_level", F.lag("level").over(in_bucket))
-              .where(F.col("from_level") != F.col("level"))
-              .select("user_id", "ts", "from_level", F.col("level").alias("to_level"), "src_file", "src_line"))
-    pos = F.struct(*order)
-    edges = rows.groupBy("user_id", "bucket").agg(
-        F.min_by(F.struct("ts", "src_file", "src_line", "level"), pos).alias("first"),
-        F.max_by("level", pos).alias("last_level"))
-    by_bucket = Window.partitionBy("user_id").orderBy("bucket")
-    across = (edges.withColumn("from_level", F.lag("last_level").over(by_bucket))
-              .where(F.col("from_level") != F.col("first.level"))
-              .select("user_id", "first.ts", "from_level", F.col("first.level").alias("to_level"),
-                      "first.src_file", "first.src_line"))
-    return inside.unionByName(across).select(
-        "user_id", ms_to_timestamp(F.col("ts")).alias("changed_at"), "from_level", "to_level", "src_file", "src_line")
+            .where(F.col("user_id").isNotNull()))
+    hour = F.floor(F.col("ts") / F.lit(bucket_ms))
+    prev = with_previous(rows, ["user_id"], hour, ["ts", "src_file", "src_line"], ["level"])
+    return prev.where(F.col("prev_level") != F.col("level")).select(
+        "user_id", ms_to_timestamp(F.col("ts")).alias("changed_at"), F.col("prev_level").alias("from_level"),
+        F.col("level").alias("to_level"), "src_file", "src_line")
+
+
+def session_gaps(spark: SparkSession, root: str, bucket_ms: int = 86_400_000) -> DataFrame:
+    """For each logged-in user's session after their first: the previous session and the
+    seconds from its last event to this session's first (negative when they overlap).
+
+    Sessions are (user, session id) over rows on any page, ordered by first event time,
+    then session id; the previous session is found with ``with_previous`` over day buckets.
+    """
+    log = tables.play_log(spark, root)
+    sessions = (log.where(F.col("ts").isNotNull())
+                .select(as_int(F.col("userId")).alias("user_id"), F.col("sessionId").alias("session_id"), "ts")
+                .where(F.col("user_id").isNotNull())
+                .groupBy("user_id", "session_id").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+    day = F.floor(F.col("first_ts") / F.lit(bucket_ms))
+    prev = with_previous(sessions, ["user_id"], day, ["first_ts", "session_id"], ["session_id", "last_ts"])
+    return prev.where(F.col("prev_session_id").isNotNull()).select(
+        "user_id", "session_id", ms_to_timestamp(F.col("first_ts")).alias("started"),
+        F.col("prev_session_id").alias("previous_session_id"),
+        ((F.col("first_ts") - F.col("prev_last_ts")) / F.lit(1000.0)).alias("gap_seconds"))

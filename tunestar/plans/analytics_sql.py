@@ -92,3 +92,15 @@ FROM (SELECT user_id, ts, level, src_file, src_line,
       FROM (SELECT {uid('userId')} AS user_id, * FROM play_log) r
       WHERE user_id IS NOT NULL AND ts IS NOT NULL)
 WHERE from_level <> level"""
+
+SESSION_GAPS = f"""
+WITH s AS (
+  SELECT user_id, sessionId AS session_id, min(ts) AS first_ts, max(ts) AS last_ts
+  FROM (SELECT {uid('userId')} AS user_id, * FROM play_log) r
+  WHERE user_id IS NOT NULL AND ts IS NOT NULL GROUP BY user_id, sessionId),
+l AS (
+  SELECT *, lag(session_id) OVER w AS prev_id, lag(last_ts) OVER w AS prev_last
+  FROM s WINDOW w AS (PARTITION BY user_id ORDER BY first_ts, session_id))
+SELECT user_id, session_id, {ms('first_ts')} AS started, prev_id AS previous_session_id,
+       CAST(first_ts - prev_last AS DOUBLE) / 1000 AS gap_seconds
+FROM l WHERE prev_id IS NOT NULL"""
