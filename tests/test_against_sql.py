@@ -114,3 +114,18 @@ def test_level_changes_do_not_depend_on_bucket_size(spark, sf, bucket_ms):
 @pytest.mark.parametrize("bucket_ms", [1, 10 ** 15])
 def test_session_gaps_do_not_depend_on_bucket_size(spark, sf, bucket_ms):
     assert_same(analytics.session_gaps(spark, sf, bucket_ms=bucket_ms), sf, analytics_sql.SESSION_GAPS)
+
+
+SLOW_OR_FAILING_ON_PURPOSE = {
+    # Loads and streams write tables; the relational loads refuse the odd rows' NULL
+    # locations and agents by design (tests/test_loads.py covers that refusal).
+    "relational_load", "relational_incremental_load", "warehouse_load", "warehouse_repeat_load",
+    "lake_load", "serving_load", "play_ingest_stream", "user_dimension_stream", "daily_plays_stream",
+}
+
+
+@pytest.mark.parametrize("name", sorted(set(CASES) - SLOW_OR_FAILING_ON_PURPOSE))
+def test_matches_sql_on_odd_rows(spark, data_dir, name):
+    root = f"{data_dir}/odd"
+    job, sql = CASES[name]
+    assert_same(job(spark, root), root, sql, ordered=name in ORDERED)
