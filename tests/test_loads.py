@@ -126,3 +126,17 @@ def test_warehouse_repeat_load_continues_fact_ids(spark, scratch, sf):
                                              F.count_distinct("songplay_id")).first()
     assert sizes["songplays"] == 2 * once and tuple(ids) == (1, 2 * once, 2 * once)
     assert sizes["staging_events"] == tables.play_log(spark, sf).count()
+
+
+def test_serving_lookups_on_stored_tables_read_one_bucket(spark, scratch, sf):
+    out = _fresh(scratch, "srvlookup")
+    serving.load(spark, tables.event_csv(spark, sf), "srv_lookup", out, buckets=8)
+    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+    try:
+        stored = serving.song_at_session_item(spark.table("srv_lookup.by_session"), 338, 4)
+        plan = stored._jdf.queryExecution().executedPlan().toString()
+        rows = stored.collect()
+    finally:
+        spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
+    assert "SelectedBucketsCount: 1 out of 8" in plan
+    assert rows == serving.song_at_session_item_query(spark, sf).collect()

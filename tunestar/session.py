@@ -54,6 +54,9 @@ CLUSTER_SETTINGS = {
     # 256 MB of the largest shuffle (fact rows after column pruning), not of the raw input.
     "spark.sql.shuffle.partitions": "20000",
     "spark.sql.files.maxPartitionBytes": "256m",
+    # Keep bucketed scans for plain key filters, so a serving lookup by the first key column
+    # reads one bucket (Spark otherwise turns bucketing off when no join or aggregate uses it).
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
     # Broadcast only small sides; the threshold is the size check.
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
