@@ -140,3 +140,12 @@ def test_serving_lookups_on_stored_tables_read_one_bucket(spark, scratch, sf):
         spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
     assert "SelectedBucketsCount: 1 out of 8" in plan
     assert rows == serving.song_at_session_item_query(spark, sf).collect()
+
+
+def test_relational_checks_report_repeated_keys_and_nulls(spark):
+    from tunestar import schemas
+
+    songs = spark.createDataFrame([("S1", "a", "A", 0, 1.0), ("S1", "b", "A", 0, 2.0), (None, "c", "A", 0, 3.0)],
+                                  schemas.SONGS)
+    problems = rel.check({"songs": songs})
+    assert ("songs", "repeated song_id", 1) in problems and ("songs", "null song_id", 1) in problems

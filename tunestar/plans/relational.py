@@ -175,9 +175,9 @@ def load(spark: SparkSession, records: DataFrame, log: DataFrame, known_users: D
     """Loads songs, then the log, into the five tables of ``db`` stored under ``root``.
 
     Dimensions are merged into their targets, facts appended with ids after the current
-    maximum.  New rows are materialised and checked before anything is written; a NOT NULL
-    or primary-key violation raises ``ConstraintViolation`` and leaves every table as it
-    was.  Returns the row count of each table after the load.
+    maximum.  The rows to be written are materialised and checked before anything is
+    written; a NOT NULL or primary-key violation raises ``ConstraintViolation`` and leaves
+    every table as it was.  Returns the row count of each table after the load.
     """
     if clean or not all(catalog.table_exists(spark, db, t) for t in TABLES):
         reset(spark, db, root, known_users)
@@ -194,10 +194,12 @@ def load(spark: SparkSession, records: DataFrame, log: DataFrame, known_users: D
     top = target["songplays"].agg(F.max("songplay_id")).first()[0] or 0
     new_facts = checkpointed(build_songplays(play_rows, songs_all, artists_all, start=top + 1))
 
-    after = {"songs": songs_all, "artists": artists_all, "users": users_all,
-             "time": target["time"].unionByName(new_time),
-             "songplays": target["songplays"].unionByName(new_facts)}
-    problems = check(after)
+    # Only rows about to be written can break a constraint: new dimension rows are
+    # anti-joined against their targets and new fact ids start above the current maximum,
+    # so no new key can collide with a stored one.  Users is rewritten whole and checked whole.
+    written = {"songs": new_songs, "artists": new_artists, "users": users_all, "time": new_time,
+               "songplays": new_facts}
+    problems = check(written)
     if problems:
         raise ConstraintViolation(f"relational load refused, nothing written: {problems}")
 
