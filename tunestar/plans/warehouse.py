@@ -134,14 +134,20 @@ def reset(spark: SparkSession, db: str, root: str, known_users: DataFrame, bucke
     seed.sortWithinPartitions("user_id").write.mode("append").insertInto(f"{db}.users")
 
 
-def constraint_report(tables_now: dict[str, DataFrame]) -> DataFrame | None:
-    """NULLs in NOT NULL columns and repeated keys; reported, never fatal, in this profile."""
+def constraint_report(tables_now: dict[str, DataFrame], first_new_fact: int = 1) -> DataFrame | None:
+    """NULLs in NOT NULL columns and repeated keys; reported, never fatal, in this profile.
+
+    NULL counts cover whole tables (a columnar scan, no shuffle).  Fact ids below
+    ``first_new_fact`` were checked by earlier loads and new ids are all above them, so only
+    the new ids are searched for repeats, which keeps the shuffle to this load's facts.
+    """
     out = None
     for t, df in tables_now.items():
         nn = null_counts(df, schemas.NOT_NULL["warehouse"][t], table_name=t).select(
             "table_name", F.concat(F.lit("null "), "column_name").alias("check"), F.col("violations").alias("rows"))
         keys = schemas.PRIMARY_KEYS[t]
-        dup = repeated_keys(df, keys).agg(F.count(F.lit(1)).alias("rows")).select(
+        keyed = df.where(F.col("songplay_id") >= first_new_fact) if t == "songplays" else df
+        dup = repeated_keys(keyed, keys).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(t).alias("table_name"), F.lit("repeated " + "/".join(keys)).alias("check"), "rows")
         part = nn.unionByName(dup)
         out = part if out is None else out.unionByName(part)
@@ -173,7 +179,7 @@ def load(spark: SparkSession, records: DataFrame, log: DataFrame, known_users: D
         rows.sortWithinPartitions(*SORT[t]).write.insertInto(f"{db}.{t}")
     build_time(se, spark.table(f"{db}.time")).sortWithinPartitions("start_time").write.insertInto(f"{db}.time")
 
-    report_rows = constraint_report({t: spark.table(f"{db}.{t}") for t in STAR_TABLES})
+    report_rows = constraint_report({t: spark.table(f"{db}.{t}") for t in STAR_TABLES}, first_new_fact=top + 1)
     (report_rows.write.mode("overwrite").format("parquet").option("path", f"{root}/constraint_report")
      .saveAsTable(f"{db}.constraint_report"))
     return {t: spark.table(f"{db}.{t}").count() for t in TABLES}
