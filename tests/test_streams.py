@@ -57,6 +57,6 @@ def test_daily_totals_fold_late_files(spark, scratch, data_dir):
     for i, wave in enumerate((late_first, early)):
         ls.deliver(wave, f"{run}/landing", f"wave-{i}")
         ls.stream_daily_plays(spark, f"{run}/landing", f"{run}/daily", f"{run}/chk", max_files_per_trigger=3)
-    got = spark.read.parquet(f"{run}/daily")
+    got = ls.daily_totals(spark, f"{run}/daily")
     want = ls.daily_counts(log)
     assert _same(got, want)

@@ -49,4 +49,4 @@ def daily_plays_stream(spark: SparkSession, root: str) -> DataFrame:
     for i, wave in enumerate(_waves(spark, root), start=1):
         ls.deliver(wave, f"{run}/landing", f"wave-{i}")
         ls.stream_daily_plays(spark, f"{run}/landing", f"{run}/daily", chk)
-    return spark.read.parquet(f"{run}/daily").select("day", "plays", "late_plays").orderBy(F.col("day"))
+    return ls.daily_totals(spark, f"{run}/daily").orderBy(F.col("day"))

@@ -11,7 +11,8 @@ Log files land in a delivery folder as JSON lines.  Three streaming jobs read th
   batch writes a new version of the table, so a crash mid-write never damages the
   version the next batch reads.
 * ``stream_daily_plays`` keeps per-day play totals in the streaming state store, with no
-  watermark, so late-delivered plays still fold into the day they happened.
+  watermark, so late-delivered plays still fold into the day they happened; each
+  micro-batch publishes the totals as a new version.
 
 Runs use ``availableNow`` triggers: each start processes what has landed in bounded
 micro-batches (``max_files_per_trigger``) and stops; the next start resumes from the
@@ -157,12 +158,21 @@ def daily_counts(stream: DataFrame) -> DataFrame:
 
 def stream_daily_plays(spark: SparkSession, landing: str, out: str, checkpoint: str,
                        max_files_per_trigger: int = 8) -> None:
-    """Keeps per-day totals in the state store and rewrites the small totals table at ``out``."""
+    """Keeps per-day totals in the state store; each micro-batch writes the whole (small)
+    totals table as a new version under ``out``, so readers never see a half-written one."""
 
     def publish(totals: DataFrame, batch_id: int) -> None:
-        totals.write.mode("overwrite").parquet(out)
+        (totals.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(out))
 
     q = (daily_counts(read_deliveries(spark, landing, max_files_per_trigger)).writeStream
          .outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
+
+
+def daily_totals(spark: SparkSession, out: str) -> DataFrame:
+    """The per-day totals as of the newest version."""
+    versions = spark.read.schema("day date, plays long, late_plays long, batch long").parquet(out)
+    latest = versions.agg(F.max("batch")).first()[0]
+    return versions.where(F.col("batch") == latest).drop("batch")
