@@ -198,13 +198,19 @@ def top_songs(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 
 def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
-    """Per UTC day: distinct integer users on any page, those who played, and all rows."""
+    """Per UTC day: distinct integer users on any page, those who played, and all rows.
+
+    Two plain aggregates instead of two distinct counts: rows are first combined per
+    (day, user) before the shuffle, then per day, so no row is duplicated to count both.
+    """
     log = tables.play_log(spark, root).where(F.col("ts").isNotNull())
     uid = F.when(as_int(F.col("userId")).isNotNull(), F.col("userId"))
-    return (log.groupBy(utc_date(F.col("ts")).alias("day"))
-            .agg(F.count_distinct(uid).alias("active_users"),
-                 F.count_distinct(F.when(F.col("page") == "NextSong", uid)).alias("listening_users"),
-                 F.count(F.lit(1)).alias("events"))
+    per_user = (log.groupBy(utc_date(F.col("ts")).alias("day"), uid.alias("user"))
+                .agg(F.count(F.lit(1)).alias("events"), F.max(F.col("page") == "NextSong").alias("listened")))
+    return (per_user.groupBy("day")
+            .agg(F.count("user").alias("active_users"),
+                 F.count_if(F.col("user").isNotNull() & F.col("listened")).alias("listening_users"),
+                 F.sum("events").alias("events"))
             .orderBy("day"))
 
 
