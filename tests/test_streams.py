@@ -60,3 +60,30 @@ def test_daily_totals_fold_late_files(spark, scratch, data_dir):
     got = ls.daily_totals(spark, f"{run}/daily")
     want = ls.daily_counts(log)
     assert _same(got, want)
+
+
+def test_user_stream_survives_a_crash_after_writing_a_batch(spark, scratch, data_dir, monkeypatch):
+    root = f"{data_dir}/sf0.001"
+    run = tempfile.mkdtemp(prefix="users-crash-", dir=scratch)
+    log = tables.play_log(spark, root)
+    known = tables.known_users(spark, root)
+    ls.deliver(log, f"{run}/landing", "wave-1")
+    real_write = ls.write_users_version
+    crashed = []
+
+    def write_then_crash(rows, state, version):
+        real_write(rows, state, version)
+        if version == 1 and not crashed:
+            crashed.append(version)
+            raise RuntimeError("simulated crash after the write, before the batch commits")
+
+    monkeypatch.setattr(ls, "write_users_version", write_then_crash)
+    try:
+        ls.stream_users(spark, f"{run}/landing", known, f"{run}/users", f"{run}/chk", max_files_per_trigger=4)
+    except Exception as err:  # the stream stops with the simulated failure
+        assert "simulated crash" in str(err)
+    assert crashed == [1]
+    monkeypatch.setattr(ls, "write_users_version", real_write)
+    ls.stream_users(spark, f"{run}/landing", known, f"{run}/users", f"{run}/chk", max_files_per_trigger=4)
+    cols = ["user_id", "first_name", "last_name", "gender", "level"]
+    assert _same(ls.users_table(spark, f"{run}/users"), rel.build_users(rel.plays(log), known).select(*cols))

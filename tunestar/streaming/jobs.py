@@ -11,6 +11,8 @@ from tunestar.sources import tables
 from tunestar.streaming import log_stream as ls
 
 FIRST_WAVE_LAST_DAY = "2018-11-15"
+# Log files per micro-batch.
+FILES_PER_TRIGGER = 16
 
 
 def _waves(spark, root):
@@ -29,7 +31,7 @@ def play_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
     lookup = checkpointed(rel.first_match_lookup(*rel.loaded_dimensions(spark, root)))
     for i, wave in enumerate(_waves(spark, root), start=1):
         ls.deliver(wave, f"{run}/landing", f"wave-{i}")
-        ls.ingest_plays(spark, f"{run}/landing", lookup, f"{run}/song_plays", chk)
+        ls.ingest_plays(spark, f"{run}/landing", lookup, f"{run}/song_plays", chk, FILES_PER_TRIGGER)
     return spark.read.parquet(f"{run}/song_plays").select(*ls.FACT_COLUMNS)
 
 
@@ -39,7 +41,7 @@ def user_dimension_stream(spark: SparkSession, root: str) -> DataFrame:
     known = tables.known_users(spark, root)
     for i, wave in enumerate(_waves(spark, root), start=1):
         ls.deliver(wave, f"{run}/landing", f"wave-{i}")
-        ls.stream_users(spark, f"{run}/landing", known, f"{run}/users", chk)
+        ls.stream_users(spark, f"{run}/landing", known, f"{run}/users", chk, FILES_PER_TRIGGER)
     return ls.users_table(spark, f"{run}/users")
 
 
@@ -48,5 +50,5 @@ def daily_plays_stream(spark: SparkSession, root: str) -> DataFrame:
     run, chk = _run_folders(spark, "daily_plays_stream")
     for i, wave in enumerate(_waves(spark, root), start=1):
         ls.deliver(wave, f"{run}/landing", f"wave-{i}")
-        ls.stream_daily_plays(spark, f"{run}/landing", f"{run}/daily", chk)
+        ls.stream_daily_plays(spark, f"{run}/landing", f"{run}/daily", chk, FILES_PER_TRIGGER)
     return ls.daily_totals(spark, f"{run}/daily").orderBy(F.col("day"))
