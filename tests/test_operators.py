@@ -118,3 +118,16 @@ def test_with_previous_equals_a_sorted_python_walk(spark):
                 want[i] = prev
                 prev = v
         assert {r.i: r.prev_v for r in got} == want
+
+
+def test_an_empty_batch_leaves_every_target_unchanged(spark):
+    from tunestar.operators.merge import insert_new_distinct
+
+    target = spark.createDataFrame([("k1", "v1"), ("k2", "v2")], "k string, v string")
+    empty = spark.createDataFrame([], "k string, v string, src_file string, src_line int")
+    assert insert_ignore(target, empty, ["k"], arrival()).count() == 0
+    assert insert_new_distinct(target, empty.select("k", "v"), ["k"]).count() == 0
+    same = sorted(map(tuple, target.collect()))
+    assert sorted(map(tuple, last_write_wins(target, empty, ["k"], ["v"], arrival()).collect())) == same
+    upserted = upsert_first_last(target, empty, ["k"], [], ["v"], arrival())
+    assert sorted(map(tuple, upserted.collect())) == same

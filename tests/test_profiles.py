@@ -109,3 +109,17 @@ def test_serving_last_write_wins_across_users(spark):
                               {"artist": "", "song": "s3", "sessionId": "5", "itemInSession": "0", "src_line": 3})
     got = serving.song_at_session_item(serving.build_by_session(serving.build_extract(extract)), 5, 0).collect()
     assert [(r.artist, r.song) for r in got] == [("B", "s2")]
+
+
+def test_lake_keeps_a_play_without_location(spark):
+    log = rows.log(spark, {"location": None})
+    cat = rows.songs(spark, {})
+    facts = lake.build_songplays(log, lake.build_songs(cat), lake.build_artists(cat)).collect()
+    assert len(facts) == 1 and facts[0].location is None
+
+
+def test_namesakes_merge_in_warehouse_labels(spark):
+    facts = spark.createDataFrame([(1,), (2,), (2,)], "user_id int")
+    users = spark.createDataFrame([(1, "Al", "Ng", "F", "free"), (2, "Al", "Ng", "M", "paid")],
+                                  "user_id int, first_name string, last_name string, gender string, level string")
+    assert [tuple(r) for r in analytics.most_active_users_of(facts, users).collect()] == [("Ng,Al", 3)]
