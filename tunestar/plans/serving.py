@@ -155,14 +155,17 @@ def event_extract_csv(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def serving_by_session(spark: SparkSession, root: str) -> DataFrame:
+    """(sessionid, iteminsession) -> artist, song, length; the last write per key wins."""
     return build_by_session(build_extract(tables.event_csv(spark, root)))
 
 
 def serving_by_user_session(spark: SparkSession, root: str) -> DataFrame:
+    """(userid, sessionid, iteminsession) -> artist, song, user names; the last write wins."""
     return build_by_user_session(build_extract(tables.event_csv(spark, root)))
 
 
 def serving_by_song(spark: SparkSession, root: str) -> DataFrame:
+    """(song, userid) -> the listener's names; repeat listens collapse, the last write wins."""
     return build_by_song(build_extract(tables.event_csv(spark, root)))
 
 
@@ -174,12 +177,15 @@ def serving_load(spark: SparkSession, root: str, out: str | None = None, db: str
 
 
 def song_at_session_item_query(spark: SparkSession, root: str, session: int = 338, item: int = 4) -> DataFrame:
+    """Artist, song and length at one session position (default session 338, item 4)."""
     return song_at_session_item(serving_by_session(spark, root), session, item)
 
 
 def user_session_playlist_query(spark: SparkSession, root: str, user: int = 10, session: int = 182) -> DataFrame:
+    """One user's songs in one session in item order (default user 10, session 182)."""
     return user_session_playlist(serving_by_user_session(spark, root), user, session)
 
 
 def song_listeners_query(spark: SparkSession, root: str, song: str = "Harbor Lights Again") -> DataFrame:
+    """Every listener of one exact song title, in user id order."""
     return song_listeners(serving_by_song(spark, root), song)
