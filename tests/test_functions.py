@@ -51,3 +51,11 @@ def test_run_uuid_format_stability_and_run_change(spark):
     assert a == b and len(set(a)) == 200 and not set(a) & set(c)
     pattern = r"[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}"
     assert all(re.fullmatch(pattern, u) for u in a + c)
+
+
+def test_cluster_settings_apply_to_a_builder():
+    from pyspark.sql import SparkSession
+
+    from tunestar.session import CLUSTER_SETTINGS, apply_cluster_settings
+    builder = apply_cluster_settings(SparkSession.builder)
+    assert all(builder._options[k] == v for k, v in CLUSTER_SETTINGS.items())

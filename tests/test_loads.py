@@ -113,6 +113,7 @@ def test_quarantine_passes_the_other_rows_on_unchanged(spark, scratch, data_dir)
     valid = spark.read.parquet(f"{out}/valid_events")
     log = tables.play_log(spark, root)
     assert rejected.count() > 0 and valid.count() + rejected.count() == log.count()
+    assert {r.reason for r in rejected.select("reason").distinct().collect()} <= set(quality.REASONS)
     flagged = (log.join(rejected.select("src_file", "src_line").distinct(), ["src_file", "src_line"], "left_anti")
                .select(*log.columns))
     assert valid.exceptAll(flagged).count() == 0 and flagged.exceptAll(valid).count() == 0

@@ -26,7 +26,6 @@ EVENT_COLUMNS = [n for n, _ in EVENT_FIELDS]
 # Where a row came from: the delivered file and the 1-based line in it.  Arrival order
 # is (src_file, src_line) ascending.
 ORIGIN_FIELDS = [("src_file", S), ("src_line", I)]
-ORIGIN = ["src_file", "src_line"]
 
 PLAY_LOG = struct(*EVENT_FIELDS, *ORIGIN_FIELDS)
 

@@ -21,7 +21,6 @@ checkpoint.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tunestar import schemas
 from tunestar.functions import as_int, ms_to_timestamp, utc_date, utc_date_from_path
@@ -72,8 +71,6 @@ def ingest_plays(spark: SparkSession, landing: str, lookup: DataFrame, sink: str
 
 # --- users dimension ---------------------------------------------------------------------
 
-ORD = T.StructType([T.StructField("p", T.IntegerType()), T.StructField("src_file", T.StringType()),
-                    T.StructField("src_line", T.IntegerType())])
 USER_STATE = ("user_id int, first_ord struct<p:int,src_file:string,src_line:int>, first_name string, "
               "last_name string, gender string, last_ord struct<p:int,src_file:string,src_line:int>, "
               "level string")
