@@ -49,7 +49,7 @@ def approx_top_songs(spark: SparkSession, root: str, share: float = 0.005) -> Da
     """Songs with at least ``share`` of all plays, with their play counts.
 
     Counts are exact per (song, artist) group, combined before the shuffle; only the total
-    play count, a single number, goes through the driver to set the threshold.
+    play count, a single number, goes through Spark's driver to set the threshold.
     """
     log = tables.play_log(spark, root)
     p = log.where(F.col("page") == "NextSong")

@@ -92,9 +92,9 @@ def rejection_reason(log: DataFrame):
 
 def split_valid(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows that pass on unchanged, rejected rows as src_file, src_line, reason)."""
-    judged = log.withColumn("_reason", rejection_reason(log))
-    valid = judged.where(F.col("_reason").isNull()).drop("_reason")
-    rejected = judged.where(F.col("_reason").isNotNull()).select(
+    checked = log.withColumn("_reason", rejection_reason(log))
+    valid = checked.where(F.col("_reason").isNull()).drop("_reason")
+    rejected = checked.where(F.col("_reason").isNotNull()).select(
         "src_file", "src_line", F.col("_reason").alias("reason"))
     return valid, rejected
 
