@@ -15,3 +15,9 @@ def test_run_prints_a_result(data_dir, tmp_path):
     out = subprocess.run([sys.executable, "-m", "tunestar", "run", "top_songs", f"{data_dir}/sf0.001", "--show", "3"],
                          capture_output=True, text=True, check=True, cwd=__file__.rsplit("/tests/", 1)[0]).stdout
     assert "plays" in out and "only showing top 3 rows" in out
+
+
+def test_explain_prints_the_plan(data_dir):
+    out = subprocess.run([sys.executable, "-m", "tunestar", "explain", "top_songs", f"{data_dir}/sf0.001"],
+                         capture_output=True, text=True, check=True, cwd=__file__.rsplit("/tests/", 1)[0]).stdout
+    assert "Physical Plan" in out and "PushedFilters" in out

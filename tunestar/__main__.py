@@ -3,6 +3,7 @@
     python -m tunestar list
     python -m tunestar run top_user_songs /data/music --show 10
     python -m tunestar run session_playlists /data/music --write /data/reports/playlists
+    python -m tunestar explain top_user_songs /data/music
 
 A run uses the session configured by ``spark-submit`` or the environment; ``--write``
 stores the result as Parquet instead of printing it.
@@ -25,6 +26,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("root", help="folder holding play_log, event_csv, song_catalog and known_users")
     run.add_argument("--show", type=int, default=20, help="rows to print")
     run.add_argument("--write", help="write the result as Parquet to this folder instead of printing")
+    explain = sub.add_parser("explain", help="print the formatted physical plan of a query job (load and stream jobs still write)")
+    explain.add_argument("job", choices=sorted(JOBS))
+    explain.add_argument("root", help="folder holding the input tables")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -35,7 +39,9 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"tunestar-{args.job}").getOrCreate()
     result = JOBS[args.job](spark, args.root)
-    if args.write:
+    if args.command == "explain":
+        result.explain("formatted")
+    elif args.write:
         result.write.mode("overwrite").parquet(args.write)
     else:
         result.show(args.show, truncate=False)
