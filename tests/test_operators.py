@@ -131,3 +131,23 @@ def test_an_empty_batch_leaves_every_target_unchanged(spark):
     assert sorted(map(tuple, last_write_wins(target, empty, ["k"], ["v"], arrival()).collect())) == same
     upserted = upsert_first_last(target, empty, ["k"], [], ["v"], arrival())
     assert sorted(map(tuple, upserted.collect())) == same
+
+
+def test_results_do_not_depend_on_partition_count(spark, sf):
+    from tunestar.plans import relational as rel
+    from tunestar.plans import serving
+    from tunestar.plans import warehouse as wh
+
+    jobs = [rel.relational_songplays, rel.relational_users, wh.warehouse_songplays, wh.warehouse_users,
+            serving.serving_by_session]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = {}
+    try:
+        for n in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            spark.conf.set("spark.sql.adaptive.enabled", "false")
+            results[n] = [sorted(map(tuple, job(spark, sf).collect()), key=repr) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert results["1"] == results["13"]
