@@ -4,6 +4,7 @@ import os
 import tempfile
 from urllib.parse import unquote
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -67,12 +68,24 @@ def _as_delivered(df, folder, fields):
      .select(*fields, "src_file").write.mode("overwrite").partitionBy("src_file").json(folder))
 
 
-def test_delivered_json_recovers_file_and_line_order(spark, scratch, data_dir):
+@pytest.mark.parametrize("split_bytes", [None, "8k"])
+def test_delivered_json_recovers_file_and_line_order(spark, scratch, data_dir, split_bytes):
     root = f"{data_dir}/sf0.001"
     log = tables.play_log(spark, root)
     folder = tempfile.mkdtemp(prefix="delivered-", dir=scratch)
     _as_delivered(log, folder, schemas.EVENT_COLUMNS)
-    back = files.scan_delivered_json(spark, folder, schemas.struct(*schemas.EVENT_FIELDS))
+    if split_bytes:
+        # Tiny splits cut every file into several pieces read by different tasks.
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        raw_tasks = (spark.read.schema(schemas.struct(*schemas.EVENT_FIELDS)).option("recursiveFileLookup", "true")
+                     .json(folder).rdd.getNumPartitions())
+        back = files.scan_delivered_json(spark, folder, schemas.struct(*schemas.EVENT_FIELDS)).cache()
+        back.count()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    if split_bytes:
+        assert raw_tasks > log.select("src_file").distinct().count()
     # Same rows per file, numbered 1.. in the original line order.
     want = log.withColumn("rank", F.row_number().over(Window.partitionBy("src_file").orderBy("src_line")))
     got = back.withColumn("orig", F.regexp_extract("src_file", r"src_file=([^/]+)/", 1))
