@@ -14,6 +14,7 @@ Layout:
 * ``plans``     -- table builders and end-to-end loads per star profile, plus analytic,
   data-quality and approximate queries.
 * ``streaming`` -- Structured Streaming jobs over delivered log files.
+* ``jobs``      -- every job by name; ``python -m tunestar`` lists, runs or explains them.
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]
