@@ -38,6 +38,8 @@ def checkpointed(df):
     Used before overwriting a table a result was read from, and before constraint checks
     that must see exactly the rows about to be written.
     """
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        raise RuntimeError("spark.checkpoint.dir is not set; loads need a shared checkpoint folder")
     return df.checkpoint(eager=True)
 
 
