@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers, pre_tokenizers
 
+from tunestar.llm.common import rounds
+
 NO_RANK = np.int32(2**31 - 1)
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 SPLIT = regex.compile(PATTERN)
@@ -158,16 +160,15 @@ def load(spark: SparkSession, path: str) -> Bpe:
         return Bpe(f.read())
 
 
-def encoded(text: Column, bpe: Bpe, texts_per_round: int = 2_000) -> Column:
+def encoded(text: Column, bpe: Bpe) -> Column:
     """``text`` as struct(ids, n_tokens): ids as packed little-endian unsigned 32-bit integers.
 
     NULL counts as an empty text and has no tokens.
     """
     @F.pandas_udf("ids binary, n_tokens long")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = batch.fillna("").tolist()
-            ids = [i for k in range(0, len(texts), texts_per_round) for i in bpe.encode(texts[k:k + texts_per_round])]
+        for texts in rounds(batches):
+            ids = bpe.encode(texts)
             yield pd.DataFrame({"ids": [i.tobytes() for i in ids], "n_tokens": [len(i) for i in ids]})
     return encode(text)
 
@@ -177,7 +178,8 @@ def decoded(ids: Column, bpe: Bpe) -> Column:
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield batch.map(lambda b: bpe.decode(np.frombuffer(b or b"", "<u4")), na_action=None).astype(object)
+            for i in range(0, len(batch), 1_000):
+                yield pd.Series([bpe.decode(np.frombuffer(b or b"", "<u4")) for b in batch[i:i + 1_000]], dtype=object)
     return decode(ids)
 
 

@@ -1,7 +1,9 @@
 """What the corpus operators share: table access, document folds, materialised steps, words."""
 
 import re
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,3 +54,22 @@ def blank_words(text: str | None) -> list[bytes]:
 
 
 LETTERS = re.compile(r"[^\W\d_]+")
+
+
+def rounds(batches: Iterator[pd.Series], chars: int = 4_000_000) -> Iterator[list[str]]:
+    """The texts of all batches in lists of about ``chars`` characters, NULL as an empty text.
+
+    Tasks work on one list at a time, so their memory does not depend on how many rows or how
+    long texts a batch brings; a single longer text is a list of its own.
+    """
+    for batch in batches:
+        some, size = [], 0
+        for text in batch:
+            text = text or ""
+            if some and size + len(text) > chars:
+                yield some
+                some, size = [], 0
+            some.append(text)
+            size += len(text)
+        if some:
+            yield some
