@@ -32,6 +32,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """``df`` marked for broadcasting if it has at most ``rows`` rows, which are counted first;
+    a larger one joins by shuffling.  Meant for tables of few narrow columns."""
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def buckets(df: DataFrame) -> int:
     """How many hash buckets to deal keys into: a few for each shuffle partition, which
     deployments already size to their data."""

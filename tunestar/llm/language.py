@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunestar.llm.common import LETTERS
+from tunestar.llm.common import LETTERS, rounds
 
 PART = 32  # longer words are scored in parts of this many letters
 UNKNOWN = "und"
@@ -170,16 +170,11 @@ def train(docs: DataFrame, pieces: list[str], per_language: int = 400, id_col: s
     return fit({k: v for k, v in counts.items() if v}, pieces)
 
 
-def language(text: Column, model: Model, texts_per_round: int = 2_000) -> Column:
+def language(text: Column, model: Model) -> Column:
     """``text`` as struct(lang_pred, score): ``und`` with score 0 for NULL or no letters."""
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts, langs, scores = batch.tolist(), [], []
-            for i in range(0, len(texts), texts_per_round):
-                found = model.predict(texts[i:i + texts_per_round]) if model.languages else (
-                    [UNKNOWN] * len(texts[i:i + texts_per_round]), np.zeros(len(texts[i:i + texts_per_round])))
-                langs += found[0]
-                scores += found[1].tolist()
-            yield pd.DataFrame({"lang_pred": langs, "score": scores}, index=batch.index)
+        for texts in rounds(batches, 8_000_000):
+            known = model.predict(texts) if model.languages else ([UNKNOWN] * len(texts), 0.0)
+            yield pd.DataFrame({"lang_pred": known[0], "score": known[1]})
     return predict(text)

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunestar.llm.common import blank_words, stored
+from tunestar.llm.common import blank_words, broadcast_if_small, rounds, stored
 from tunestar.llm.components import components
 
 REGISTERS, BAND = 128, 4         # 32 bands of four: a pair at 0.75 is missed once in 200,000
@@ -69,27 +69,23 @@ def registers(sets: list[np.ndarray]) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(smallest) / np.log(BASE)), 0, 65535).astype("<u2")
 
 
-def sketch(text: Column, size: int = 5, texts_per_round: int = 64) -> Column:
+def sketch(text: Column, size: int = 5, sets_per_round: int = 64) -> Column:
     """``text`` as struct(n_shingles, set_a, set_b, registers, bands); a text without words has
-    no registers and no bands."""
+    no registers and no bands.  set_a and set_b are two sums that tell different sets apart."""
+    def row(s: np.ndarray, r: np.ndarray) -> tuple:
+        band = [xxhash.xxh3_64_intdigest(r[k:k + BAND].tobytes(), k) - 2**63 for k in range(0, REGISTERS, BAND)]
+        return (len(s), int(s.sum(dtype=np.uint64).astype(np.int64)),
+                int(mixed(s ^ ODD).sum(dtype=np.uint64).astype(np.int64)), r.tobytes(), band)
+
     @F.pandas_udf(SKETCH)
     def make(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts, rows = batch.tolist(), []
-            for at in range(0, len(texts), 2_000):
-                sets = shingle_sets(texts[at:at + 2_000], size)
-                for i in range(0, len(sets), texts_per_round):
-                    some = sets[i:i + texts_per_round]
-                    full = [s for s in some if len(s)]
-                    regs = iter(registers(full)) if full else iter(())
-                    for s in some:
-                        if not len(s):
-                            rows.append((0, 0, 0, b"", []))
-                            continue
-                        r = next(regs)
-                        band = [xxhash.xxh3_64_intdigest(r[k:k + BAND].tobytes(), k) - 2**63 for k in range(0, REGISTERS, BAND)]
-                        rows.append((len(s), int(s.sum(dtype=np.uint64).astype(np.int64)),
-                                     int(mixed(s ^ ODD).sum(dtype=np.uint64).astype(np.int64)), r.tobytes(), band))
+        for texts in rounds(batches):
+            sets, rows = shingle_sets(texts, size), []
+            for i in range(0, len(sets), sets_per_round):
+                some = sets[i:i + sets_per_round]
+                full = [s for s in some if len(s)]
+                found = iter(registers(full) if full else ())
+                rows += [row(s, next(found)) if len(s) else (0, 0, 0, b"", []) for s in some]
             yield pd.DataFrame(rows, columns=["n_shingles", "set_a", "set_b", "registers", "bands"])
     return make(text)
 
@@ -120,8 +116,7 @@ def may_reach(reg_a: pd.Series, reg_b: pd.Series, n_a: pd.Series, n_b: pd.Series
     return pd.Series(best[1] > best[0] - 16)
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, percent: int, size: int, per_group: int = 200,
-              broadcast_ids: int = 1_000_000) -> DataFrame:
+def confirmed(pairs: DataFrame, docs: DataFrame, percent: int, size: int, per_group: int = 200) -> DataFrame:
     """The (a, b) of ``pairs`` whose full sets reach ``percent`` similarity; ``a`` leads.
 
     Texts travel to groups of one leader and up to about ``per_group`` others, so a leader of
@@ -132,8 +127,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, percent: int, size: int, per_gr
     pairs = pairs.join(groups, "a").withColumn("part", F.pmod(F.xxhash64("b"), "n"))
     roles = stored(pairs.select("a", "part", F.col("b").alias("id")).union(
         pairs.select("a", "part", F.col("a").alias("id")).distinct()), "roles")
-    if roles.count() <= broadcast_ids:
-        roles = F.broadcast(roles)
+    roles = broadcast_if_small(roles)
 
     def check(keys: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         sets = shingle_sets(rows["text"].tolist(), size)

@@ -126,6 +126,14 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, id_col: s
                       F.array_sort("items").alias("items"))
 
 
+def without_passages(docs: DataFrame, items: DataFrame, window: int = 10, text_col: str = "text", item_col: str = "item_id",
+                     item_text_col: str = "text", slice_chars: int = 20_000_000) -> DataFrame:
+    """The rows of ``docs``, as they are, whose text repeats no passage of the benchmark."""
+    for part in slices(items, slice_chars, item_col, item_text_col):
+        docs = docs.where(F.size(passages(F.col(text_col), part, window)["spans"]) == 0)
+    return docs
+
+
 def merged(spans: Column) -> Column:
     """Overlapping and touching ranges joined; needed where several slices hit one document."""
     def add(out, span):

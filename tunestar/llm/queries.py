@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.llm import bpe, language, near_texts, near_vectors, passages, toxicity
+from tunestar.llm import bpe, language, licenses, near_texts, near_vectors, ngrams, passages, secrets, toxicity
 from tunestar.llm.common import fold, table
 
 HELD_OUT = 1  # the remainder of the id's checksum that marks held-out documents
@@ -61,3 +61,38 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near-duplicate documents; the one with the smallest id is kept."""
     found = near_texts.near_duplicates(table(spark, root, "documents"))
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def license_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """License phrases and labels of each document; the score is the surest detection's."""
+    found = licenses.scan_licenses(table(spark, root, "documents"))
+    base = F.array_sort(F.array_distinct(F.col("phrases.label")))
+    labels = F.array_sort(F.array_union(base, F.col("detections.label")))
+    sure = F.greatest(F.coalesce(F.array_max("detections.sure"), F.lit(0.0)), F.when(F.size("phrases") > 0, 0.5).otherwise(0.0))
+    return found.select("doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+                        F.array_min("phrases.start").cast("long").alias("first_word"), F.array_max("phrases.start").cast("long").alias("last_word"),
+                        F.array_join(base, ",").alias("base_labels"), F.array_join(labels, ",").alias("labels"), sure.alias("score"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials of each document: counts, places, and how many look live."""
+    found = secrets.find_secrets(table(spark, root, "documents"))
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def number(test):
+        return F.size(F.filter("spans", test)).cast("long")
+
+    def of_kind(kind):
+        return number(lambda s: s["kind"] == kind)
+    return found.select("doc_id", *[of_kind(k).alias(f"n_{k}") for k in ("assign", "access", "hex")],
+                        F.sha2(joined(F.filter("spans", lambda s: s["rank"] < secrets.BASE_KINDS)), 256).alias("base_sha256"),
+                        joined(F.col("spans")).alias("spans"), number(lambda s: s["live"]).alias("n_live"))
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Language-model score of each document, learned from those that are not held out."""
+    held_out = fold("doc_id", 5) == HELD_OUT
+    found = ngrams.score_texts(table(spark, root, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunestar.llm.common import LETTERS
+from tunestar.llm.common import LETTERS, rounds
 from tunestar.llm.language import labelled_sample
 
 ROWS, DIM, FILTERS, WIDTHS = 1 << 17, 12, 6, (1, 2, 3)
@@ -214,12 +214,10 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 2_000, id_col: st
     return fit(*map(list, zip(*rows)))
 
 
-def toxicity(text: Column, model: Classifier | None, texts_per_round: int = 1_000) -> Column:
+def toxicity(text: Column, model: Classifier | None) -> Column:
     """Score from 0 to 1 of each text; NULL counts as empty.  Without a model every score is 0."""
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            texts = batch.tolist()
-            found = [model.score(texts[i:i + texts_per_round]) for i in range(0, len(texts), texts_per_round)]
-            yield pd.Series(np.concatenate(found) if found else [], dtype=float)
+        for texts in rounds(batches, 2_000_000):
+            yield pd.Series(model.score(texts))
     return F.lit(0.0) if model is None else score(text)
