@@ -150,3 +150,14 @@ def test_relational_checks_report_repeated_keys_and_nulls(spark):
                                   schemas.SONGS)
     problems = rel.check({"songs": songs})
     assert ("songs", "repeated song_id", 1) in problems and ("songs", "null song_id", 1) in problems
+
+
+def test_a_refused_clean_load_leaves_loaded_tables_alone(spark, scratch):
+    root, known = _fresh(scratch, "refused"), rows.known(spark, (1, "Ann", "Lee", "F", "free"))
+    rel.load(spark, rows.songs(spark, {}), rows.log(spark, {}), known, db="rel_refused", root=root, clean=True)
+    before = {t: spark.table(f"rel_refused.{t}").collect() for t in rel.TABLES}
+    with pytest.raises(ConstraintViolation):
+        rel.load(spark, rows.songs(spark, {"title": None}), rows.log(spark, {"location": None}), known,
+                 db="rel_refused", root=root, clean=True)
+    assert before == {t: spark.table(f"rel_refused.{t}").collect() for t in rel.TABLES}
+    assert before["songplays"]

@@ -12,7 +12,7 @@ def as_int(text: Column) -> Column:
     Stricter than a cast, which would accept outer spaces; the session's ANSI setting does
     not matter because ``try_cast`` never raises.
     """
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("int"))
 
 
 def as_float32(x: Column) -> Column:

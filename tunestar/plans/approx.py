@@ -1,7 +1,7 @@
 """Cheap approximate metrics with bounded error, built on Spark's sketches.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``): a fixed-size sketch per
-group, merged before the shuffle, so memory does not grow with the number of users.
+Distinct counts use HyperLogLog sketches that list small groups exactly and have a bounded
+size, merged before the shuffle, so memory does not grow with the number of users.
 Quantiles use Spark's mergeable quantile summaries (``percentile_approx``).
 """
 
@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 from tunestar.functions import as_int, utc_date
 from tunestar.sources import tables
 
-# Relative standard deviation of the distinct-count sketches: 1% keeps estimates well
-# inside 5% of the true count (small counts are counted nearly exactly).
-DISTINCT_RSD = 0.01
+# 2**14 registers keep the relative standard deviation under 1%, so estimates stay well
+# inside 5% of the true count.
+SKETCH_BITS = 14
 
 
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct integer users per UTC day, any page."""
     log = tables.play_log(spark, root).where(F.col("ts").isNotNull() & as_int(F.col("userId")).isNotNull())
     return (log.groupBy(utc_date(F.col("ts")).alias("day"))
-            .agg(F.approx_count_distinct("userId", DISTINCT_RSD).cast("double").alias("users_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("userId", F.lit(SKETCH_BITS))).cast("double").alias("users_estimate")))
 
 
 def approx_listeners_per_artist(spark: SparkSession, root: str) -> DataFrame:
@@ -28,7 +28,7 @@ def approx_listeners_per_artist(spark: SparkSession, root: str) -> DataFrame:
     log = tables.play_log(spark, root)
     p = log.where((F.col("page") == "NextSong") & (F.col("userId") != "") & F.col("artist").isNotNull())
     return (p.groupBy("artist")
-            .agg(F.approx_count_distinct("userId", DISTINCT_RSD).cast("double").alias("listeners_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("userId", F.lit(SKETCH_BITS))).cast("double").alias("listeners_estimate")))
 
 
 QUANTILES = [0.5, 0.9, 0.99]

@@ -140,13 +140,17 @@ def build_songplays(play_rows: DataFrame, songs: DataFrame, artists: DataFrame,
 TABLES = ["songs", "artists", "users", "time", "songplays"]
 
 
+def seed_users(known_users: DataFrame) -> DataFrame:
+    """The users table that a first load starts from."""
+    return known_users.select(F.col("user_id").cast("int"), "first_name", "last_name", "gender", "level")
+
+
 def reset(spark: SparkSession, db: str, root: str, known_users: DataFrame) -> None:
     """Drops and recreates the five tables; users starts as ``known_users``."""
     catalog.use_namespace(spark, db, f"{root}/_catalog")
     for t in TABLES:
         catalog.reset_table(spark, db, t, schemas.STAR[t], f"{root}/{t}")
-    seed = known_users.select(F.col("user_id").cast("int"), "first_name", "last_name", "gender", "level")
-    seed.write.mode("append").insertInto(f"{db}.users")
+    seed_users(known_users).write.mode("append").insertInto(f"{db}.users")
 
 
 def violations(tables_after: dict[str, DataFrame]) -> DataFrame:
@@ -179,9 +183,11 @@ def load(spark: SparkSession, records: DataFrame, log: DataFrame, known_users: D
     written; a NOT NULL or primary-key violation raises ``ConstraintViolation`` and leaves
     every table as it was.  Returns the row count of each table after the load.
     """
-    if clean or not all(catalog.table_exists(spark, db, t) for t in TABLES):
-        reset(spark, db, root, known_users)
-    target = {t: spark.table(f"{db}.{t}") for t in TABLES}
+    fresh = clean or not all(catalog.table_exists(spark, db, t) for t in TABLES)
+    if fresh:
+        target = {t: empty(spark, t) for t in TABLES} | {"users": seed_users(known_users)}
+    else:
+        target = {t: spark.table(f"{db}.{t}") for t in TABLES}
 
     new_songs = checkpointed(build_songs(records, target["songs"]))
     new_artists = checkpointed(build_artists(records, target["artists"]))
@@ -202,6 +208,8 @@ def load(spark: SparkSession, records: DataFrame, log: DataFrame, known_users: D
     problems = check(written)
     if problems:
         raise ConstraintViolation(f"relational load refused, nothing written: {problems}")
+    if fresh:  # only now, so a refused load leaves earlier tables alone
+        reset(spark, db, root, known_users)
 
     new_songs.write.insertInto(f"{db}.songs")
     new_artists.write.insertInto(f"{db}.artists")

@@ -15,13 +15,14 @@ def write_partitioned(df: DataFrame, path: str, by: list[str], spread: list[str]
     within each task.  Each task then writes a contiguous run of folders one after the
     other, and many tasks write at once, which matters when there are thousands of small
     folders.  Because the range also covers ``spread``, one very large folder (year 0, a
-    busy month) is cut across several tasks instead of landing in one.
+    busy month) is cut across several tasks instead of landing in one.  Overwriting removes
+    all earlier partitions, whatever mode the session prefers.
     """
     spark = df.sparkSession
     n = tasks or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                      4 * spark.sparkContext.defaultParallelism)
     ranged = df.repartitionByRange(n, *by, *(spread or [])).sortWithinPartitions(*by)
-    ranged.write.mode(mode).partitionBy(*by).parquet(path)
+    ranged.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*by).parquet(path)
 
 
 def write_csv_quoted(df: DataFrame, path: str, order: list[str] | None = None) -> None:
