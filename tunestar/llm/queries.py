@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.llm import bpe, language, licenses, near_texts, near_vectors, ngrams, passages, secrets, toxicity
+from tunestar.llm import bpe, language, licenses, near_texts, near_vectors, ngrams, passages, repeats, secrets, toxicity
 from tunestar.llm.common import fold, table
 
 HELD_OUT = 1  # the remainder of the id's checksum that marks held-out documents
@@ -96,3 +96,11 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = fold("doc_id", 5) == HELD_OUT
     found = ngrams.score_texts(table(spark, root, "documents"), ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes of each document that earlier documents have too, and a digest of the rest."""
+    found = repeats.remove_repeats(table(spark, root, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
