@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tunestar.operators.checks import null_counts, repeated_keys
-from tunestar.operators.joins import lookup_first, salted_join
+from tunestar.operators.joins import lookup_first, lookup_join
 from tunestar.operators.merge import arrival, insert_ignore, last_write_wins, upsert_first_last
 from tunestar.operators.sequence import with_sequence_id
 from tunestar.operators.topk import group_count, top_k
@@ -73,13 +73,29 @@ def test_last_write_wins_replaces_existing_keys(spark):
     assert got == [("k1", "b"), ("k2", "c"), ("k3", "kept")]
 
 
-def test_salted_join_equals_plain_join_on_a_hot_key(spark):
-    fact = spark.createDataFrame([("hot" if i % 3 else f"k{i % 5}", "f", i) for i in range(300)] + [(None, "f", 999)],
-                                 "key string, src_file string, src_line int")
+def test_lookup_join_splits_a_hot_key_and_keeps_every_match(spark):
+    hot = spark.range(200_000).select(
+        F.when(F.col("id") % 3 > 0, "hot").when(F.col("id") % 50 > 0, F.concat(F.lit("k"), F.col("id") % 97)).alias("key"),
+        F.sha2(F.col("id").cast("string"), 256).alias("rest"))
     lookup = spark.createDataFrame([("hot", 1), ("hot", 2), ("k1", 3)], "lk string, val int")
-    salted = salted_join(fact, lookup, ["key"], ["lk"], how="left", salt=4)
-    plain = fact.join(lookup, fact.key == lookup.lk, "left").drop("lk")
-    assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = lookup_join(hot.repartition(8), lookup, ["key"], ["lk"])
+        counts = {r.val: r.n for r in joined.groupBy("val").agg(F.count("*").alias("n")).collect()}
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    n_hot, n_k1 = hot.where("key = 'hot'").count(), hot.where("key = 'k1'").count()
+    assert joined.columns == ["key", "rest", "val"]
+    assert counts == {1: n_hot, 2: n_hot, 3: n_k1, None: 200_000 - n_hot - n_k1}
 
 
 def test_lookup_first_never_fans_out(spark):

@@ -39,3 +39,15 @@ def test_dense_ids_never_gather_fact_rows_in_one_partition(spark, sf, job):
     for i in singles:
         # Only the per-chunk count table (one row per file chunk) is gathered.
         assert "HashAggregate(keys=[src_file" in lines[i + 1] and "count(1)" in lines[i + 1]
+
+
+@pytest.mark.parametrize("job", [analytics.top_locations, analytics.top_user_agents, analytics.plays_by_weekday,
+                                 analytics.plays_by_hour])
+def test_reports_without_lookups_scan_once_and_join_nothing(spark, sf, job):
+    plan = job(spark, sf)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1 and "Join" not in plan
+
+
+@pytest.mark.parametrize("job", [analytics.top_browsers, analytics.plays_by_month])
+def test_warehouse_reports_join_plays_to_songs_once(spark, sf, job):
+    assert job(spark, sf)._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1

@@ -11,7 +11,9 @@ are compared with few chosen ones and not with each other: in the first pass eac
 with its most frequent bucket leader, later with more and more members of buckets that still
 hold several components.  A bucket is done when it holds one component or all its pairs were
 compared, so no link between components is lost and large groups of copies cost one
-comparison a document.
+comparison a document.  Crowded buckets that the first pass leaves open come from passages
+that many unlike documents share; a second common band splits them, which two documents at
+the wanted similarity lack once in 12,000 pairs and closer ones far less often.
 """
 
 from collections import defaultdict
@@ -21,7 +23,7 @@ from itertools import count
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunestar.llm.common import blank_words, broadcast_if_small, rounds, stored
@@ -162,12 +164,14 @@ def near_duplicates(docs: DataFrame, percent: int = 75, size: int = 5, id_col: s
     pairs = (members.where("id != a").groupBy("id", "a").count().groupBy(F.col("id").alias("b"))
              .agg(F.max_by("a", F.struct("count", -F.col("a"))).alias("a")))
     links, done = None, 0
-    while True:
+    for turn in count():
         pairs = stored(plausible(pairs, leaders, percent), "pairs")
         if links is None or not pairs.isEmpty():
             new = confirmed(pairs, docs, percent, size)
             links = stored(new if links is None else links.union(new), "near")
             parts = components(links)
+        if turn == 0:
+            members = stored(split_crowded(members, leaders, parts), "bands")
         ranked = open_buckets(members, parts, done)
         if ranked.isEmpty():
             break
@@ -189,13 +193,29 @@ def plausible(pairs: DataFrame, leaders: DataFrame, percent: int) -> DataFrame:
             .where(test("ra", "rb", "na", "nb", F.lit(percent / 100))).select("a", "b"))
 
 
+def with_components(members: DataFrame, parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``members`` with their component, and the size n of each band that has several components."""
+    named = members.join(parts.withColumnRenamed("node", "id"), "id", "left").select(
+        "band", "id", F.coalesce("component", "id").alias("component"))
+    several = named.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
+                                        F.count(F.lit(1)).alias("n")).where("lo != hi")
+    return named, several.select("band", "n")
+
+
+def split_crowded(members: DataFrame, leaders: DataFrame, parts: DataFrame, crowd: int = 32) -> DataFrame:
+    """(band, id) of the buckets with several components; those of more than ``crowd`` members
+    become one bucket for each further band that members share."""
+    named, several = with_components(members, parts)
+    left = stored(named.join(several, "band").select("band", "id", "n"), "left")
+    other = left.where(F.col("n") > crowd).join(leaders.select("id", F.explode("bands").alias("other")), "id")
+    both = F.xxhash64(F.least("band", "other"), F.greatest("band", "other"))
+    return left.where(F.col("n") <= crowd).select("band", "id").union(
+        other.where("band != other").select(both.alias("band"), "id").distinct())
+
+
 def open_buckets(members: DataFrame, parts: DataFrame, done: int) -> DataFrame:
     """(band, id, component, rank) of buckets with several components and members beyond the
     first ``done`` that were not yet compared with the rest."""
-    from pyspark.sql import Window
-    named = members.join(parts.withColumnRenamed("node", "id"), "id", "left").select(
-        "band", "id", F.coalesce("component", "id").alias("component"))
-    mixed_bands = named.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
-                                            F.count(F.lit(1)).alias("n")).where(f"lo != hi and n > {done} + 1")
-    ranked = named.join(mixed_bands.select("band"), "band", "left_semi")
+    named, several = with_components(members, parts)
+    ranked = named.join(several.where(F.col("n") > done + 1), "band", "left_semi")
     return stored(ranked.withColumn("rank", F.row_number().over(Window.partitionBy("band").orderBy("id"))), "open")

@@ -1,40 +1,32 @@
 """Joins of a large, skewed fact side to a smaller lookup side.
 
-One song, one user or one missing key may hold a third of all plays.  A plain shuffle
-join sends every row of such a key to one task.  ``salted_join`` spreads the fact rows of
-every key over ``salt`` tasks by a deterministic hash of each row's arrival position, and
-copies each lookup row ``salt`` times so every fact row still meets all its matches.
-Adaptive execution may still turn the join into a broadcast join when the lookup side
-turns out small at run time; the salt then costs nothing but a few copied lookup rows.
+One song, one user or one missing key may hold a third of all plays.  The joins are plain
+equi-joins, so Spark's size estimates hold: a small lookup side is broadcast, and beyond that
+adaptive execution splits the fact rows of a hot key over several tasks.  That needs
+``spark.sql.adaptive.skewJoin.enabled``, which is on by default.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_SALT = 16
-
 
-def salted_join(fact: DataFrame, lookup: DataFrame, fact_keys: list[str], lookup_keys: list[str],
-                how: str = "left", salt: int = DEFAULT_SALT, spread_by: list[str] | None = None) -> DataFrame:
+def lookup_join(fact: DataFrame, lookup: DataFrame, fact_keys: list[str], lookup_keys: list[str],
+                how: str = "left") -> DataFrame:
     """``fact`` joined to ``lookup`` on fact_keys[i] = lookup_keys[i] (NULL never matches).
 
     ``how`` is ``left`` or ``inner``.  The lookup columns named in ``lookup_keys`` are
     dropped from the output; rows fan out when several lookup rows match.
     """
-    spread = [F.col(c) for c in (spread_by or ["src_file", "src_line"])]
-    f = fact.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(salt)).cast("int"))
-    renamed = {k: f"_lk_{i}" for i, k in enumerate(lookup_keys)}
-    lk = lookup
-    for k, r in renamed.items():
-        lk = lk.withColumnRenamed(k, r)
-    lk = lk.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
-    cond = [f["_salt"] == lk["_salt"]] + [f[fk] == lk[renamed[lkey]] for fk, lkey in zip(fact_keys, lookup_keys)]
-    out = f.join(lk, cond, how)
-    return out.drop(f["_salt"]).drop(lk["_salt"]).drop(*renamed.values())
+    names = {k: f"_lk_{i}" for i, k in enumerate(lookup_keys)}
+    lookup = lookup.withColumnsRenamed(names)
+    match = reduce(Column.__and__, [fact[f] == lookup[names[k]] for f, k in zip(fact_keys, lookup_keys)])
+    return fact.join(lookup, match, how).drop(*names.values())
 
 
 def lookup_first(fact: DataFrame, lookup: DataFrame, fact_keys: list[str], lookup_keys: list[str],
-                 values: list[str], order: Column, salt: int = DEFAULT_SALT) -> DataFrame:
+                 values: list[str], order: Column) -> DataFrame:
     """Per-row lookup returning at most one match: the lookup row smallest in ``order``.
 
     The lookup side is first reduced to one row per key, so the join never fans out and
@@ -42,4 +34,4 @@ def lookup_first(fact: DataFrame, lookup: DataFrame, fact_keys: list[str], looku
     """
     one = (lookup.groupBy(*lookup_keys).agg(F.min_by(F.struct(*values), order).alias("_v"))
            .select(*lookup_keys, *[F.col("_v")[c].alias(c) for c in values]))
-    return salted_join(fact, one, fact_keys, lookup_keys, how="left", salt=salt)
+    return lookup_join(fact, one, fact_keys, lookup_keys)

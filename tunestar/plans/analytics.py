@@ -74,44 +74,50 @@ def catalogue_match_rate_of(facts: DataFrame) -> DataFrame:
             .orderBy("day"))
 
 
-def _relational_facts(spark, root):
-    return rel.relational_songplays(spark, root)
+def _relational_plays(spark, root):
+    """One row per relational fact, for reports that need neither ids nor songs."""
+    return rel.play_columns(rel.plays(tables.play_log(spark, root)))
+
+
+def _relational_matches(spark, root, songs, artists):
+    """The same with the song each play found."""
+    return rel.play_columns(rel.match_plays(rel.plays(tables.play_log(spark, root)), songs, artists), "song_id")
 
 
 def top_locations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k locations with the most plays in the relational star."""
-    return top_locations_of(_relational_facts(spark, root), k)
+    return top_locations_of(_relational_plays(spark, root), k)
 
 
 def top_user_agents(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k raw user-agent strings with the most plays in the relational star."""
-    return top_user_agents_of(_relational_facts(spark, root), k)
+    return top_user_agents_of(_relational_plays(spark, root), k)
 
 
 def top_users(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k 'first , last' labels with the most plays in the relational star."""
-    return top_users_of(_relational_facts(spark, root), rel.relational_users(spark, root), k)
+    return top_users_of(_relational_plays(spark, root), rel.relational_users(spark, root), k)
 
 
 def top_user_songs(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k (user label, song title) pairs with the most plays in the relational star."""
-    songs, _ = rel.loaded_dimensions(spark, root)
-    return top_user_songs_of(_relational_facts(spark, root), rel.relational_users(spark, root), songs, k)
+    songs, artists = rel.loaded_dimensions(spark, root)
+    return top_user_songs_of(_relational_matches(spark, root, songs, artists), rel.relational_users(spark, root), songs, k)
 
 
 def plays_by_weekday(spark: SparkSession, root: str) -> DataFrame:
     """Relational plays per weekday, Monday 0 first."""
-    return plays_by_weekday_of(_relational_facts(spark, root))
+    return plays_by_weekday_of(_relational_plays(spark, root))
 
 
 def plays_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Relational plays per UTC hour of day."""
-    return plays_by_hour_of(_relational_facts(spark, root))
+    return plays_by_hour_of(_relational_plays(spark, root))
 
 
 def catalogue_match_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day: relational plays, those that found their song, and the share."""
-    return catalogue_match_rate_of(_relational_facts(spark, root))
+    return catalogue_match_rate_of(_relational_matches(spark, root, *rel.loaded_dimensions(spark, root)))
 
 
 def unmatched_top_songs(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -163,27 +169,27 @@ def top_songs_of_warehouse(facts: DataFrame, songs: DataFrame, k: int = 10) -> D
 
 def top_browsers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k non-null user agents with the most plays in the warehouse star."""
-    return top_browsers_of(wh.warehouse_songplays(spark, root), k)
+    return top_browsers_of(wh.plays_without_ids(spark, root), k)
 
 
 def plays_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Warehouse plays per month number, busiest first."""
-    return plays_by_month_of(wh.warehouse_songplays(spark, root))
+    return plays_by_month_of(wh.plays_without_ids(spark, root))
 
 
 def top_artists(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k artist names with the most warehouse plays."""
-    return top_artists_of(wh.warehouse_songplays(spark, root), wh.warehouse_artists(spark, root), k)
+    return top_artists_of(wh.plays_without_ids(spark, root), wh.warehouse_artists(spark, root), k)
 
 
 def most_active_users(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k 'last,first' labels with the most warehouse plays."""
-    return most_active_users_of(wh.warehouse_songplays(spark, root), wh.warehouse_users(spark, root), k)
+    return most_active_users_of(wh.plays_without_ids(spark, root), wh.warehouse_users(spark, root), k)
 
 
 def warehouse_top_songs(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k song titles with the most warehouse plays, joined on song id."""
-    return top_songs_of_warehouse(wh.warehouse_songplays(spark, root), wh.warehouse_songs(spark, root), k)
+    return top_songs_of_warehouse(wh.plays_without_ids(spark, root), wh.warehouse_songs(spark, root), k)
 
 
 # --- raw log ---------------------------------------------------------------------------

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tunestar import schemas
 from tunestar.functions import as_int, calendar_parts, ms_to_timestamp, weekday_index
 from tunestar.operators.checks import ConstraintViolation, null_counts, repeated_keys
-from tunestar.operators.joins import lookup_first, salted_join
+from tunestar.operators.joins import lookup_first, lookup_join
 from tunestar.operators.merge import arrival, first_per_key, insert_ignore, upsert_first_last
 from tunestar.operators.sequence import with_sequence_id
 from tunestar.session import checkpointed, output_root
@@ -112,14 +112,18 @@ def first_match_lookup(songs: DataFrame, artists: DataFrame) -> DataFrame:
 
 def match_plays_with(play_rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """``match_plays`` against a lookup already reduced to one row per key."""
-    return salted_join(play_rows, lookup, ["song", "artist", "length"], ["title", "name", "duration"], how="left")
+    return lookup_join(play_rows, lookup, ["song", "artist", "length"], ["title", "name", "duration"])
+
+
+def play_columns(rows: DataFrame, *extra: str) -> DataFrame:
+    """Plays under the fact table's names and types: ``extra`` columns, then all that need no lookup."""
+    return rows.select(
+        *extra, ms_to_timestamp(F.col("ts")).alias("start_time"), as_int(F.col("userId")).alias("user_id"),
+        "level", F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent"))
 
 
 def fact_columns(matched: DataFrame) -> DataFrame:
-    return matched.select(
-        "songplay_id", ms_to_timestamp(F.col("ts")).alias("start_time"),
-        as_int(F.col("userId")).alias("user_id"), "level", "song_id", "artist_id",
-        F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent"))
+    return play_columns(matched, "songplay_id", "song_id", "artist_id").select(*schemas.SONGPLAYS.fieldNames())
 
 
 def build_songplays(play_rows: DataFrame, songs: DataFrame, artists: DataFrame,

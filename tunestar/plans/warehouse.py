@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tunestar import schemas
 from tunestar.functions import as_int, calendar_parts, ms_to_second, weekday_index
 from tunestar.operators.checks import null_counts, repeated_keys
-from tunestar.operators.joins import salted_join
+from tunestar.operators.joins import lookup_join
 from tunestar.operators.merge import insert_new_distinct, latest_per_key
 from tunestar.operators.sequence import with_sequence_id
 from tunestar.session import output_root
@@ -97,21 +97,25 @@ def time_rows(start_time: DataFrame, literal: bool = False) -> DataFrame:
     return start_time.select("start_time", *calendar_parts(t), weekday.alias("weekday"))
 
 
-def build_songplays(staging_events: DataFrame, staging_songs: DataFrame, start: int = 1) -> DataFrame:
-    """Fact rows: each play joined to every song record with equal title and artist name.
-
-    Ids follow the play's arrival, then the song record's.  The join is salted so that the
-    plays of the most played song spread over many tasks.
-    """
-    play_rows = staging_events.where(F.col("page") == "NextSong")
+def matched_plays(staging_events: DataFrame, staging_songs: DataFrame) -> DataFrame:
+    """Each play joined to every song record with equal title and artist name."""
     song_rows = staging_songs.select(
         "title", "artist_name", "song_id", "artist_id",
         F.col("src_file").alias("song_file"), F.col("src_line").alias("song_line"))
-    joined = salted_join(play_rows, song_rows, ["song", "artist"], ["title", "artist_name"], how="inner")
-    numbered = with_sequence_id(joined, "songplay_id", tiebreak=["song_file", "song_line"], start=start)
-    return numbered.select(
-        "songplay_id", ms_to_second(F.col("ts")).alias("start_time"), "user_id", "level", "song_id",
-        "artist_id", "session_id", "location", "user_agent")
+    return lookup_join(staging_events.where(F.col("page") == "NextSong"), song_rows,
+                       ["song", "artist"], ["title", "artist_name"], how="inner")
+
+
+def fact_columns(matched: DataFrame, *ids: str) -> DataFrame:
+    return matched.select(*ids, ms_to_second(F.col("ts")).alias("start_time"), "user_id", "level", "song_id",
+                          "artist_id", "session_id", "location", "user_agent")
+
+
+def build_songplays(staging_events: DataFrame, staging_songs: DataFrame, start: int = 1) -> DataFrame:
+    """Fact rows: ``matched_plays`` with ids that follow the play's arrival, then the song record's."""
+    numbered = with_sequence_id(matched_plays(staging_events, staging_songs), "songplay_id",
+                                tiebreak=["song_file", "song_line"], start=start)
+    return fact_columns(numbered, "songplay_id")
 
 
 # ---------------------------------------------------------------------------------------
@@ -256,6 +260,11 @@ def warehouse_songplays(spark: SparkSession, root: str) -> DataFrame:
     return build_songplays(se, ss)
 
 
+def plays_without_ids(spark: SparkSession, root: str) -> DataFrame:
+    """The fact rows of a first load without songplay_id, which takes a second pass to number."""
+    return fact_columns(matched_plays(*_staged(spark, root)))
+
+
 def warehouse_load(spark: SparkSession, root: str, out: str | None = None, db: str = "warehouse") -> DataFrame:
     """Clean load; one row per table (staging included) with its size after the load."""
     out = out or output_root(spark, "warehouse_load")
