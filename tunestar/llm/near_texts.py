@@ -10,10 +10,11 @@ Documents with equal sets collapse to their smallest id first.  In each band buc
 are compared with few chosen ones and not with each other: in the first pass each document
 with its most frequent bucket leader, later with more and more members of buckets that still
 hold several components.  A bucket is done when it holds one component or all its pairs were
-compared, so no link between components is lost and large groups of copies cost one
+looked at, so no link between components is lost and large groups of copies cost one
 comparison a document.  Crowded buckets that the first pass leaves open come from passages
-that many unlike documents share; a second common band splits them, which two documents at
-the wanted similarity lack once in 12,000 pairs and closer ones far less often.
+that many unlike documents share.  There, documents meet again by their rarest shingles only:
+two sets at the wanted similarity must share one of these, early enough in both for the rest
+to suffice, which a common passage alone does not bring about.
 """
 
 from collections import defaultdict
@@ -163,21 +164,22 @@ def near_duplicates(docs: DataFrame, percent: int = 75, size: int = 5, id_col: s
     members = stored(members.join(heads, "band").select("band", "id", "a"), "bands")
     pairs = (members.where("id != a").groupBy("id", "a").count().groupBy(F.col("id").alias("b"))
              .agg(F.max_by("a", F.struct("count", -F.col("a"))).alias("a")))
-    links, done = None, 0
+    parts, done = None, 0
     for turn in count():
         pairs = stored(plausible(pairs, leaders, percent), "pairs")
-        if links is None or not pairs.isEmpty():
-            new = confirmed(pairs, docs, percent, size)
-            links = stored(new if links is None else links.union(new), "near")
-            parts = components(links)
+        if parts is None or not pairs.isEmpty():
+            links = stored(confirmed(pairs, docs, percent, size), "near")
+            if parts is None or not links.isEmpty():
+                parts = components(links if parts is None else links.union(parts))
         if turn == 0:
-            members = stored(split_crowded(members, leaders, parts), "bands")
-        ranked = open_buckets(members, parts, done)
-        if ranked.isEmpty():
+            members = stored(split_crowded(members, leaders, docs, parts, percent, size), "bands")
+        members = open_buckets(members, parts, done)
+        if members.isEmpty():
             break
-        done, step = (4 * done or 1), done
-        pairs = (ranked.alias("x").where((F.col("rank") > step) & (F.col("rank") <= done))
-                 .join(ranked.alias("y"), "band").where("y.rank > x.rank and x.component != y.component")
+        done, step = (16 * done or 1), done
+        enough = (100 + percent) * F.least("x.rest", "y.rest") >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles"))
+        pairs = (members.alias("x").where((F.col("rank") > step) & (F.col("rank") <= done))
+                 .join(members.alias("y"), "band").where("y.rank > x.rank and x.component != y.component").where(enough)
                  .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
     whole = first.join(parts.withColumnRenamed("node", "first"), "first", "left")
     whole = whole.select(*same, F.coalesce("component", "first").alias("component"))
@@ -195,27 +197,63 @@ def plausible(pairs: DataFrame, leaders: DataFrame, percent: int) -> DataFrame:
 
 def with_components(members: DataFrame, parts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``members`` with their component, and the size n of each band that has several components."""
-    named = members.join(parts.withColumnRenamed("node", "id"), "id", "left").select(
-        "band", "id", F.coalesce("component", "id").alias("component"))
+    named = members.join(parts.withColumnRenamed("node", "id"), "id", "left").withColumn(
+        "component", F.coalesce("component", "id"))
     several = named.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
                                         F.count(F.lit(1)).alias("n")).where("lo != hi")
     return named, several.select("band", "n")
 
 
-def split_crowded(members: DataFrame, leaders: DataFrame, parts: DataFrame, crowd: int = 32) -> DataFrame:
-    """(band, id) of the buckets with several components; those of more than ``crowd`` members
-    become one bucket for each further band that members share."""
+def cell(shingles: np.ndarray) -> np.ndarray:
+    """The cell of each shingle in a table of 2**18 counts."""
+    return (shingles >> np.uint64(46)).astype(np.int64)
+
+
+def cell_counts(docs: DataFrame, size: int) -> np.ndarray:
+    """How many shingles of all documents fall into each cell; the table's size is fixed."""
+    def count_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(2**18, np.int64)
+        for texts in rounds(b["text"] for b in batches):
+            total += np.bincount(cell(np.concatenate(shingle_sets(texts, size))), minlength=len(total))
+        used = np.flatnonzero(total)
+        yield pd.DataFrame({"cell": used, "n": total[used]})
+    rows = docs.select("text").mapInPandas(count_cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    total = np.zeros(2**18, np.int64)
+    total[rows["cell"]] = rows["n"]
+    return total
+
+
+def rarest(text: Column, counts: np.ndarray, percent: int, size: int) -> Column:
+    """The rarest shingles of ``text``, rarest first, of which any text at ``percent`` similarity
+    has at least one.  All texts must use the same ``counts``; these set the order only."""
+    @F.pandas_udf("array<long>")
+    def make(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in rounds(batches):
+            yield pd.Series([s[np.argsort(counts[cell(s)], kind="stable")][:len(s) * (100 - percent) // 100 + 1].view(np.int64)
+                             for s in shingle_sets(texts, size)])
+    return make(text)
+
+
+def split_crowded(members: DataFrame, leaders: DataFrame, docs: DataFrame, parts: DataFrame, percent: int,
+                  size: int, crowd: int = 32) -> DataFrame:
+    """(band, id, n_shingles, rest) of the buckets with several components.
+
+    Members of buckets with more than ``crowd`` members get one bucket for each of their rarest
+    shingles instead; ``rest`` is how many of their shingles are not rarer than that one.
+    """
     named, several = with_components(members, parts)
-    left = stored(named.join(several, "band").select("band", "id", "n"), "left")
-    other = left.where(F.col("n") > crowd).join(leaders.select("id", F.explode("bands").alias("other")), "id")
-    both = F.xxhash64(F.least("band", "other"), F.greatest("band", "other"))
-    return left.where(F.col("n") <= crowd).select("band", "id").union(
-        other.where("band != other").select(both.alias("band"), "id").distinct())
+    left = named.join(several, "band").select("band", "id", "n").join(leaders.select("id", "n_shingles"), "id")
+    left = stored(left, "left")
+    crowded = broadcast_if_small(stored(left.where(F.col("n") > crowd).select("id", "n_shingles").distinct(), "crowded"))
+    texts = docs.join(crowded, "id")
+    rare = texts.select("id", "n_shingles", F.posexplode(rarest(F.col("text"), cell_counts(texts, size), percent, size)))
+    return left.where(F.col("n") <= crowd).select("band", "id", "n_shingles", F.col("n_shingles").alias("rest")).union(
+        rare.select(F.col("col").alias("band"), "id", "n_shingles", F.col("n_shingles") - F.col("pos")))
 
 
 def open_buckets(members: DataFrame, parts: DataFrame, done: int) -> DataFrame:
-    """(band, id, component, rank) of buckets with several components and members beyond the
-    first ``done`` that were not yet compared with the rest."""
-    named, several = with_components(members, parts)
+    """``members`` of buckets with several components and members beyond the first ``done`` that
+    were not yet compared with the rest, with their component and their rank in the bucket."""
+    named, several = with_components(members.select("band", "id", "n_shingles", "rest"), parts)
     ranked = named.join(several.where(F.col("n") > done + 1), "band", "left_semi")
     return stored(ranked.withColumn("rank", F.row_number().over(Window.partitionBy("band").orderBy("id"))), "open")
