@@ -2,9 +2,11 @@
 
 A suffix matters only through its first ``DEPTH`` bytes.  Suffixes are dealt out by an anchor,
 the 24 bytes with the smallest hash inside that depth, which equal windows share wherever they
-stand; windows whose anchor occurs in one document only are dropped there.  Each bucket then
-sorts its suffixes by eight bytes at a time, most significant first, and goes on only with
-groups that are still equal.  The groups left at full depth are exactly the repeated windows.
+stand.  Neighbouring windows with one anchor form a run.  Runs with equal text need no sorting:
+all but those of the smallest id go.  One run of each text is sorted if its anchor also has
+other texts.  Each bucket sorts these suffixes by eight bytes at a time, most significant first,
+and goes on only with groups that are still equal.  The groups left at full depth are exactly
+the repeated windows.
 """
 
 import uuid
@@ -38,9 +40,11 @@ def pack(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
         yield block(rows)
 
 
-def runs(text: bytes, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring windows with one anchor: first and last start, anchor hash, document."""
-    n, none = len(text) - DEPTH + 1, (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64), np.empty(0, np.int64))
+def runs(text: bytes, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of neighbouring windows with one anchor: start and end of their text, anchor hash,
+    document, and a digest of the text."""
+    whole, hashes = np.empty(0, np.int64), np.empty(0, np.uint64)
+    n, none = len(text) - DEPTH + 1, (whole, whole, hashes, whole, hashes)
     if n <= 0:
         return none
     word = np.ndarray((len(text) - 7,), "<u8", text, strides=(1,))
@@ -57,61 +61,84 @@ def runs(text: bytes, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nda
         return none
     low, doc = low[start], doc[start]
     first = np.flatnonzero(np.r_[True, (low[1:] != low[:-1]) | (doc[1:] != doc[:-1])])
-    return start[first], start[np.r_[first[1:], len(start)] - 1], gram[low[first]], doc[first]
+    begin, end = start[first], start[np.r_[first[1:], len(start)] - 1] + DEPTH
+    digest = (end - begin).astype(np.uint64)
+    for at in (begin, begin + GRAM, end - 2 * GRAM, end - GRAM):  # covers the longest run, 76 bytes
+        digest = mixed(digest * ODD + gram[at])
+    return begin, end, gram[low[first]], doc[first], digest
 
 
 def bucket_of(keys: np.ndarray, parts: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
+def changes(*keys: np.ndarray) -> np.ndarray:
+    """Where any of the sorted ``keys`` differs from the value before."""
+    return np.r_[True, np.logical_or.reduce([k[1:] != k[:-1] for k in keys])]
+
+
+ASKED = "bucket int, block long, keys binary, digests binary, ids binary"
+
+
 def ask(batches: Iterator[pd.DataFrame], parts: int) -> Iterator[pd.DataFrame]:
-    """Each block's distinct anchors for every bucket, and whether several of its documents have one."""
+    """Each block's distinct run texts for every bucket, with the smallest id that has them."""
     for batch in batches:
         for _, row in batch.iterrows():
-            _, _, key, doc = runs(row["text"], np.asarray(row["sizes"], np.int64))
-            names, where = np.unique(key, return_inverse=True)
-            most, least = np.zeros(len(names), np.int64), np.full(len(names), len(row["ids"]))
-            np.maximum.at(most, where, doc)
-            np.minimum.at(least, where, doc)
-            cuts = np.searchsorted(bucket_of(names, parts), np.arange(1, parts))
-            yield pd.DataFrame([(b, row["block"], k.tobytes(), np.packbits(s).tobytes()) for b, (k, s) in enumerate(
-                zip(np.split(names, cuts), np.split(most > least, cuts))) if len(k)], columns=["bucket", "block", "keys", "several"])
+            _, _, key, doc, digest = runs(row["text"], np.asarray(row["sizes"], np.int64))
+            order = np.lexsort((doc, digest, key))
+            if len(order):
+                order = order[changes(key[order], digest[order])]
+            cuts = np.searchsorted(bucket_of(key[order], parts), np.arange(1, parts))
+            columns = [np.split(x, cuts) for x in (key[order], digest[order], np.asarray(row["ids"], np.int64)[doc[order]])]
+            yield pd.DataFrame([(b, row["block"], *(x.tobytes() for x in some)) for b, some in enumerate(zip(*columns)) if len(some[0])],
+                               columns=["bucket", "block", "keys", "digests", "ids"])
 
 
 def shared(keys: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    """The anchors of each block that occur in more than one document."""
-    each = [np.frombuffer(k, np.uint64) for k in rows["keys"]]
-    several = np.concatenate([np.unpackbits(np.frombuffer(s, np.uint8), count=len(k)) for s, k in zip(rows["several"], each)])
-    _, where = np.unique(np.concatenate(each), return_inverse=True)
-    common = (np.bincount(where) + np.bincount(where, several) > 1)[where]
-    return pd.DataFrame({"block": rows["block"], "keys": [
-        k[c].tobytes() for k, c in zip(each, np.split(common, np.cumsum([len(k) for k in each])[:-1]))]})
+    """For each block, the digests of texts that a smaller id of another block has (gone), and of
+    those that must be sorted, as their anchor has other texts too (open)."""
+    key, digest = (np.frombuffer(b"".join(rows[c]), np.uint64) for c in ("keys", "digests"))
+    owner = np.frombuffer(b"".join(rows["ids"]), np.int64)
+    order = np.lexsort((owner, digest, key))
+    anchor, text = changes(key[order]), changes(key[order], digest[order])
+    least = owner[order][text]
+    heads = np.flatnonzero(anchor[text])
+    mixed_owners = np.maximum.reduceat(least, heads) > np.minimum.reduceat(least, heads)
+    which = np.empty(len(order), np.int64)
+    which[order] = np.cumsum(text) - 1
+    gone = least[which] < owner
+    to_sort = ~gone & mixed_owners[np.cumsum(anchor[text]) - 1][which]
+    cuts = np.cumsum([len(k) // 8 for k in rows["keys"]])[:-1]
+    return pd.DataFrame([(b, d[g].tobytes(), d[o].tobytes()) for b, d, g, o in zip(
+        rows["block"], *(np.split(x, cuts) for x in (digest, gone, to_sort))) if g.any() or o.any()], columns=["block", "gone", "open"])
 
 
 WINDOWS = "bucket int, block long, ids binary, starts binary, sizes binary, text binary"
 
 
 def windows(block: pd.DataFrame, common: pd.DataFrame, parts: int) -> pd.DataFrame:
-    """The text of all runs with a shared anchor, for the anchor's bucket.
-
-    A run that an earlier document of the block has too is settled here: it goes on without text.
-    """
+    """The runs to sort, for the buckets of their anchors, and the ranges that are settled as a
+    smaller id has the same run; these go on without text."""
     row = block.iloc[0]
     text, ids = row["text"], np.asarray(row["ids"], np.int64)
-    first, last, key, doc = runs(text, np.asarray(row["sizes"], np.int64))
-    keep = np.isin(key, np.concatenate([np.frombuffer(k, np.uint64) for k in common["keys"]] or [np.empty(0, np.uint64)]))
-    first, size, bucket, owner = first[keep], (last - first)[keep] + DEPTH, bucket_of(key[keep], parts), ids[doc[keep]]
-    seen: dict[bytes, int] = {}
-    pieces = [text[a:a + n] for a, n in zip(first.tolist(), size.tolist())]
-    settled = np.array([seen.setdefault(p, i) < i for p, i in zip(pieces, owner.tolist())], bool)
+    begin, end, key, doc, digest = runs(text, np.asarray(row["sizes"], np.int64))
+    gone, to_sort = (np.isin(digest, np.frombuffer(b"".join(common[c]), np.uint64)) for c in ("gone", "open"))
+    names, which = np.unique(digest, return_inverse=True)
+    owner, least = ids[doc], np.full(len(names), np.iinfo(np.int64).max)
+    np.minimum.at(least, which, owner)
+    gone |= least[which] < owner
     out = []
-    for done in (True, False):
-        mine = np.flatnonzero(settled == done)
-        mine = mine[np.argsort(bucket[mine], kind="stable")]
-        for part in np.split(mine, np.flatnonzero(np.diff(bucket[mine])) + 1):
-            if len(part):
-                out.append((bucket[part[0]], row["block"], owner[part].tobytes(), first[part].astype("<u4").tobytes(),
-                            size[part].astype("<u4").tobytes(), b"" if done else b"".join(pieces[i] for i in part)))
+    if gone.any():
+        a, b = begin[gone], end[gone]
+        cut_at = np.flatnonzero(a[1:] > b[:-1])
+        a, b = a[np.r_[0, cut_at + 1]], b[np.r_[cut_at, len(b) - 1]]
+        out.append((row["block"] % parts, row["block"], b"", a.astype("<u4").tobytes(), (b - a).astype("<u4").tobytes(), b""))
+    mine, bucket = np.flatnonzero(to_sort & ~gone), bucket_of(key, parts)
+    mine = mine[np.argsort(bucket[mine], kind="stable")]
+    for part in np.split(mine, np.flatnonzero(np.diff(bucket[mine])) + 1):
+        if len(part):
+            out.append((bucket[part[0]], row["block"], owner[part].tobytes(), begin[part].astype("<u4").tobytes(),
+                        (end - begin)[part].astype("<u4").tobytes(), b"".join(text[i:j] for i, j in zip(begin[part].tolist(), end[part].tolist()))))
     return pd.DataFrame(out, columns=["bucket", "block", "ids", "starts", "sizes", "text"])
 
 
@@ -187,8 +214,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     parts = buckets(docs)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     blocks = stored(rows.mapInPandas(lambda b: pack(b, block_bytes), "block long, ids array<long>, sizes array<int>, text binary"), "texts")
-    asked = blocks.mapInPandas(lambda b: ask(b, parts), "bucket int, block long, keys binary, several binary")
-    common = asked.groupBy("bucket").applyInPandas(shared, "block long, keys binary")
+    asked = blocks.mapInPandas(lambda b: ask(b, parts), ASKED)
+    common = asked.groupBy("bucket").applyInPandas(shared, "block long, gone binary, open binary")
 
     def send(keys: tuple, block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         return windows(block, found, parts) if len(block) else pd.DataFrame(columns=["bucket", "block", "ids", "starts", "sizes", "text"])
