@@ -81,7 +81,10 @@ ASKED = "bucket int, block long, keys binary, digests binary, ids binary"
 
 
 def ask(batches: Iterator[pd.DataFrame], parts: int) -> Iterator[pd.DataFrame]:
-    """Each block's distinct run texts for every bucket, with the smallest id that has them."""
+    """Each block's distinct run texts for every bucket, with the smallest id that has them.
+
+    Half of an anchor's hash is enough here: a chance match only sorts some texts more.
+    """
     for batch in batches:
         for _, row in batch.iterrows():
             _, _, key, doc, digest = runs(row["text"], np.asarray(row["sizes"], np.int64))
@@ -89,7 +92,7 @@ def ask(batches: Iterator[pd.DataFrame], parts: int) -> Iterator[pd.DataFrame]:
             if len(order):
                 order = order[changes(key[order], digest[order])]
             cuts = np.searchsorted(bucket_of(key[order], parts), np.arange(1, parts))
-            columns = [np.split(x, cuts) for x in (key[order], digest[order], np.asarray(row["ids"], np.int64)[doc[order]])]
+            columns = [np.split(x, cuts) for x in (key[order].astype("<u4"), digest[order], np.asarray(row["ids"], np.int64)[doc[order]])]
             yield pd.DataFrame([(b, row["block"], *(x.tobytes() for x in some)) for b, some in enumerate(zip(*columns)) if len(some[0])],
                                columns=["bucket", "block", "keys", "digests", "ids"])
 
@@ -97,7 +100,7 @@ def ask(batches: Iterator[pd.DataFrame], parts: int) -> Iterator[pd.DataFrame]:
 def shared(keys: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     """For each block, the digests of texts that a smaller id of another block has (gone), and of
     those that must be sorted, as their anchor has other texts too (open)."""
-    key, digest = (np.frombuffer(b"".join(rows[c]), np.uint64) for c in ("keys", "digests"))
+    key, digest = np.frombuffer(b"".join(rows["keys"]), "<u4"), np.frombuffer(b"".join(rows["digests"]), np.uint64)
     owner = np.frombuffer(b"".join(rows["ids"]), np.int64)
     order = np.lexsort((owner, digest, key))
     anchor, text = changes(key[order]), changes(key[order], digest[order])
@@ -108,7 +111,7 @@ def shared(keys: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     which[order] = np.cumsum(text) - 1
     gone = least[which] < owner
     to_sort = ~gone & mixed_owners[np.cumsum(anchor[text]) - 1][which]
-    cuts = np.cumsum([len(k) // 8 for k in rows["keys"]])[:-1]
+    cuts = np.cumsum([len(k) // 4 for k in rows["keys"]])[:-1]
     return pd.DataFrame([(b, d[g].tobytes(), d[o].tobytes()) for b, d, g, o in zip(
         rows["block"], *(np.split(x, cuts) for x in (digest, gone, to_sort))) if g.any() or o.any()], columns=["block", "gone", "open"])
 
