@@ -9,7 +9,7 @@ Layout:
 
 * ``sources``   -- readers with declared schemas, file scans and sinks (Parquet, CSV, JSON, catalog).
 * ``functions`` -- column expressions: epoch conversions, calendar parts, strict casts, labels.
-* ``operators`` -- reusable DataFrame operators: merges, dense sequence ids, salted joins,
+* ``operators`` -- reusable DataFrame operators: merges, dense sequence ids, lookup joins,
   constraint checks and top-k.
 * ``plans``     -- table builders and end-to-end loads per star profile, plus analytic,
   data-quality and approximate queries.

@@ -1 +1 @@
-"""Reusable DataFrame operators: keyed merges, dense ids, salted joins, checks and top-k."""
+"""Reusable DataFrame operators: keyed merges, dense ids, lookup joins, checks and top-k."""
