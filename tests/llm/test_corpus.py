@@ -36,16 +36,30 @@ def nothing(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_near_texts_equal_all_pairs(docs, texts):
+def groups(texts):
+    """The smallest id that each text reaches by links, from all pairs."""
     sets = {i: set(s.tolist()) for i, s in zip(texts, near_texts.shingle_sets(list(texts.values())))}
     group = {i: i for i in texts}
+    links = [(a, b) for a in texts for b in texts if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
     for _ in texts:
-        for a in texts:
-            for b in texts:
-                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-                    group[a] = min(group[a], group[b])
-    found = {r[0]: r[2] for r in near_texts.near_duplicates(docs).collect()}
-    assert found == group
+        for a, b in links:
+            group[a] = min(group[a], group[b])
+    return group
+
+
+def test_near_texts_equal_all_pairs(docs, texts):
+    assert {r[0]: r[2] for r in near_texts.near_duplicates(docs).collect()} == groups(texts)
+
+
+def test_near_texts_that_share_one_long_passage(spark):
+    """Made-up texts with a common passage: alike, but only those with equal own words link."""
+    passage, own = [f"p{i}" for i in range(100)], [[f"d{k}w{i}" for i in range(22)] for k in range(120)]
+    texts = {k: " ".join(passage + own[k]) for k in range(120)}
+    texts |= {200 + k: " ".join(passage + own[k][:18] + ["x", str(k)]) for k in range(0, 120, 4)}
+    want = groups(texts)
+    assert 1 < len(set(want.values())) < len(texts)
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r[0]: r[2] for r in near_texts.near_duplicates(rows).collect()} == want
 
 
 def test_repeats_equal_a_scan_of_all_windows(docs, texts):
