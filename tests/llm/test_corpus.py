@@ -133,6 +133,19 @@ def test_licenses_and_secrets(spark):
     assert [spans[i][0]["live"] for i in (5, 6, 7)] == [False] * 3 and not spans[8] and not spans[3]
 
 
+def license_labels(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [[d["label"] for d in r["detections"]] for r in licenses.scan_licenses(docs).orderBy("doc_id").collect()]
+
+
+def test_short_license_notices(spark):
+    notices = {"(c) 2020 Someone. All rights reserved.": "proprietary", "Confidential and proprietary": "proprietary",
+               "CC BY-SA 4.0": "cc-by-sa", "CC0 1.0": "cc0-1.0", "under the GNU GPL v3": "gpl", "a BSD 2-clause project": "bsd-2-clause",
+               "released to the public\ndomain": "public-domain",
+               "Creative-Commons Attribution": "cc-by", "Altered source versions must be plainly marked as such": "zlib"}
+    assert license_labels(spark, notices) == [[label] if label else [] for label in notices.values()]
+
+
 def test_language_and_toxicity_learn():
     rng = random.Random(1)
     langs = {"aa": "abcd", "bb": "cdef"}

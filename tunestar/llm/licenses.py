@@ -1,6 +1,6 @@
 """License mentions in texts, by ordered signature rules in Spark's own functions.
 
-Texts become lower-case words joined by single blanks.  A text that has none of the general
+Texts become lower-case words joined by single blanks.  A text that has none of the rules'
 keywords is done; otherwise a rule runs only where its own keyword occurs.  Rules are ordered:
 full license texts first, then identifiers, grants, notices and bare names.  A detection that
 lies inside another one is dropped if the other is longer or comes from an earlier rule.
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-GATE = r"(?i)licen[cs]e|licencia|lizenz|spdx|copyright|public domain|permission|redistribut|warranty|creative commons"
 
 # Phrases whose every occurrence counts, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -118,6 +117,7 @@ USES = [
 
 @dataclass(frozen=True)
 class Rule:
+    """A signature; each of its matches has ``keyword``, from the start of a word on."""
     order: int
     label: str
     keyword: str
@@ -132,6 +132,11 @@ def rules() -> list[Rule]:
     return [Rule(i, label, keyword, f"(?<= )({pattern})(?= )", sure) for i, (label, keyword, pattern, sure) in enumerate(found)]
 
 
+def gate(signatures: list[Rule]) -> str:
+    """A pattern that every text has in its words if a rule or a base phrase can match there."""
+    return f" ({'|'.join(sorted({r.keyword for r in signatures} | set(PHRASES)))})"
+
+
 def starts_and_ends(words: Column, pattern: Column) -> Column:
     """Word ranges (end exclusive) of a pattern in blank-separated ``words`` with outer blanks."""
     marked = F.split(F.trim(F.regexp_replace(words, pattern, F.lit("\x01$0\x02"))), " ")
@@ -146,7 +151,7 @@ DETECTION = "struct<start:int,end:int,rule:int,label:string,sure:double>"
 
 def detections(words: Column, signatures: list[Rule]) -> Column:
     """Every rule's matches, gated by the rule's keyword."""
-    table = F.array(*[F.struct(F.lit(r.order).alias("rule"), F.lit(r.label).alias("label"), F.lit(r.keyword).alias("keyword"),
+    table = F.array(*[F.struct(F.lit(r.order).alias("rule"), F.lit(r.label).alias("label"), F.lit(f" {r.keyword}").alias("keyword"),
                                F.lit(r.pattern).alias("pattern"), F.lit(r.sure).alias("sure")) for r in signatures])
     gated = F.filter(table, lambda r: F.contains(words, r["keyword"]) & F.regexp_like(words, r["pattern"]))
     return F.flatten(F.transform(gated, lambda r: F.transform(starts_and_ends(words, r["pattern"]), lambda s: F.struct(
@@ -172,10 +177,11 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rules' word ranges that are left after suppression.  NULL and empty texts have no words and
     nothing found.  Each row is judged alone, so repeated rows repeat their result.
     """
+    signatures = signatures or rules()
     text = F.coalesce(F.col(text_col), F.lit(""))
-    docs = docs.select(F.col(id_col), text.alias("_text"), text.rlike(GATE).alias("_open"))
-    words = F.concat(F.lit(" "), F.trim(F.translate(F.regexp_replace("_text", SEPARATORS, " "), UPPER, LOWER)), F.lit(" "))
-    docs = docs.select(id_col, F.regexp_count("_text", F.lit(WORD)).cast("long").alias("n_words"), F.when(F.col("_open"), words).alias("_words"))
+    words = F.concat(F.lit(" "), F.trim(F.translate(F.regexp_replace(text, SEPARATORS, " "), UPPER, LOWER)), F.lit(" "))
+    docs = docs.select(id_col, F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"), words.alias("_words"))
+    docs = docs.select(id_col, "n_words", F.when(F.col("_words").rlike(gate(signatures)), F.col("_words")).alias("_words"))
     w = F.col("_words")
     none = F.expr("cast(array() as array<struct<start:int,label:string>>)")
 
@@ -186,4 +192,4 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     phrases = F.flatten(F.array(*[places(p, label) for p, label in PHRASES.items()]))
     return docs.select(
         id_col, "n_words", F.when(w.isNotNull(), phrases).otherwise(none).alias("phrases"),
-        F.when(w.isNotNull(), outermost(detections(w, signatures or rules()))).otherwise(F.expr(f"cast(array() as array<{DETECTION}>)")).alias("detections"))
+        F.when(w.isNotNull(), outermost(detections(w, signatures))).otherwise(F.expr(f"cast(array() as array<{DETECTION}>)")).alias("detections"))
