@@ -146,6 +146,14 @@ def test_short_license_notices(spark):
     assert license_labels(spark, notices) == [[label] if label else [] for label in notices.values()]
 
 
+def test_spdx_lines(spark):
+    lines = {"MIT": ["mit"], "MIT-0": ["mit-0"], "Apache-2.0": ["apache-2.0"], "GPL-3.0-only": ["gpl-3.0"], "GPL-2.0+": ["gpl-2.0"],
+             "LGPL-2.1": ["lgpl-2.1"], "MPL-2.0": ["mpl-2.0"], "ISC": ["isc"], "BSD-3-Clause": ["bsd-3-clause"], "CC-BY-SA-4.0": ["cc-by-sa"],
+             "(MIT OR Apache-2.0) AND ISC": ["mit", "apache-2.0", "isc"],
+             "GPL-2.0-or-later WITH Classpath-exception-2.0 OR EPL-2.0": ["gpl-2.0", "epl-2.0"], "CC-BY-3.0-DE OR CC-BY-SA-4.0 OR MIT": ["cc-by", "cc-by-sa", "mit"], "Unheard-1.0": []}
+    assert license_labels(spark, [f"/* SPDX-License-Identifier: {x} */ int main() and isc" for x in lines]) == list(lines.values())
+
+
 def test_language_and_toxicity_learn():
     rng = random.Random(1)
     langs = {"aa": "abcd", "bb": "cdef"}

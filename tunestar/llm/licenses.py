@@ -84,6 +84,27 @@ NAMES = [
     ("cc-by", "commons", "creative commons attribution"),
 ]
 
+MARK = "\x03"  # stands before the identifiers of SPDX lines
+LATER = "( only| or later)?"
+
+# Label and SPDX identifier, as a pattern over lower-case words.
+IDENTIFIERS = [
+    ("mit", "mit"), ("mit-0", "mit 0"), ("apache-1.1", "apache 1 1"), ("apache-2.0", "apache 2 0"),
+    ("gpl-1.0", f"gpl 1 0{LATER}"), ("gpl-2.0", f"gpl 2 0{LATER}"), ("gpl-3.0", f"gpl 3 0{LATER}"),
+    ("lgpl-2.0", f"lgpl 2 0{LATER}"), ("lgpl-2.1", f"lgpl 2 1{LATER}"), ("lgpl-3.0", f"lgpl 3 0{LATER}"),
+    ("agpl-1.0", f"agpl 1 0{LATER}"), ("agpl-3.0", f"agpl 3 0{LATER}"), ("gfdl", f"gfdl 1 [1-3]( no invariants| invariants)?{LATER}"),
+    ("0bsd", "0bsd"), ("bsd-1-clause", "bsd 1 clause"), ("bsd-2-clause", "bsd 2 clause( patent| views)?"),
+    ("bsd-3-clause", "bsd 3 clause( clear| attribution| lbnl)?"), ("bsd-4-clause", "bsd 4 clause( uc)?"), ("isc", "isc"),
+    ("mpl-1.0", "mpl 1 0"), ("mpl-1.1", "mpl 1 1"), ("mpl-2.0", "mpl 2 0( no copyleft exception)?"), ("epl-1.0", "epl 1 0"), ("epl-2.0", "epl 2 0"),
+    ("cddl", "cddl 1 [01]"), ("cpl-1.0", "cpl 1 0"), ("eupl", "eupl 1 [0-2]"), ("artistic", "artistic 1 0( perl| cl8)?"),
+    ("artistic-2.0", "artistic 2 0"), ("boost-1.0", "bsl 1 0"), ("zlib", "zlib( acknowledgement)?"), ("unlicense", "unlicense"),
+    ("wtfpl", "wtfpl"), ("psf-2.0", "(psf|python) 2 0"), ("php", "php 3 01?"), ("ruby", "ruby"), ("postgresql", "postgresql"),
+    ("openssl", "openssl"), ("ofl-1.1", "ofl 1 1( no rfn| rfn)?"), ("odbl-1.0", "odbl 1 0"), ("odc-by", "odc by 1 0"), ("ms-pl", "ms pl"),
+    ("ms-rl", "ms rl"), ("ncsa", "ncsa"), ("busl-1.1", "busl 1 1"), ("sspl-1.0", "sspl 1 0"), ("elastic-2.0", "elastic 2 0"),
+    ("cc0-1.0", "cc0 1 0"), *[(f"cc-{kind}", f"cc {kind.replace('-', ' ')} [1-4] [05]( (?!and |or )[a-z]{{2,3}})?")
+                              for kind in ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")],
+]
+
 # Sentences of the license texts themselves.
 TEXTS = [
     ("mit", "permission", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
@@ -125,9 +146,21 @@ class Rule:
     sure: float
 
 
+def with_identifiers_marked(words: Column) -> Column:
+    """``words`` with a mark in place of the word before each identifier of an SPDX line.
+
+    That word is the last one of the line's tag, or the "and" or "or" between identifiers.
+    """
+    names = "|".join(sorted((name for _, name in IDENTIFIERS), key=len, reverse=True))
+    exception = "( with [a-z]+( exception| syscall note)( [0-9])*)?"
+    line = f"((?<= )spdx license (?=identifier )|\\G)(?:identifier|and|or) (({names}){exception} )"
+    return F.when(F.contains(words, F.lit(" spdx ")), F.regexp_replace(words, line, f"$1{MARK} $2")).otherwise(words)
+
+
 def rules() -> list[Rule]:
-    """All rules in order: license texts, then each use of every name."""
+    """All rules in order: license texts, SPDX identifiers, then each use of every name."""
     found = [(label, keyword, text, 1.0) for label, keyword, text in TEXTS]
+    found += [(label, "spdx license", f"(spdx license )?{MARK} ({name})", 1.0) for label, name in IDENTIFIERS]
     found += [(label, keyword, use.format(f"({name})"), sure) for use, sure in USES for label, keyword, name in NAMES]
     return [Rule(i, label, keyword, f"(?<= )({pattern})(?= )", sure) for i, (label, keyword, pattern, sure) in enumerate(found)]
 
@@ -181,7 +214,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     text = F.coalesce(F.col(text_col), F.lit(""))
     words = F.concat(F.lit(" "), F.trim(F.translate(F.regexp_replace(text, SEPARATORS, " "), UPPER, LOWER)), F.lit(" "))
     docs = docs.select(id_col, F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"), words.alias("_words"))
-    docs = docs.select(id_col, "n_words", F.when(F.col("_words").rlike(gate(signatures)), F.col("_words")).alias("_words"))
+    docs = docs.select(id_col, "n_words", F.when(F.col("_words").rlike(gate(signatures)), with_identifiers_marked(F.col("_words"))).alias("_words"))
     w = F.col("_words")
     none = F.expr("cast(array() as array<struct<start:int,label:string>>)")
 
