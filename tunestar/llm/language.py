@@ -20,6 +20,7 @@ from tunestar.llm.common import LETTERS, rounds
 
 PART = 32  # longer words are scored in parts of this many letters
 UNKNOWN = "und"
+FAR, FAR_SHORT = 1.5, 8.0  # how far below the usual log-probability per letter a text may lie
 
 
 def vocabulary(path: str, longest: int = 8) -> list[str]:
@@ -50,6 +51,7 @@ class Pieces:
         self.key, self.child = step[:, 0].copy(), step[:, 1].copy()
         self.piece = np.zeros(len(nodes), np.int64)  # 0: a node inside longer pieces only
         self.piece[[nodes[p] for p in pieces]] = np.arange(1, self.size)
+        self.single = np.array([True, *(len(p) == 1 for p in pieces)])
 
     def places(self, letters: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(place, length, piece) of all pieces that start at a letter and end within its word.
@@ -117,17 +119,47 @@ class Model:
     pieces: Pieces
     prob: np.ndarray  # language x piece
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """Most probable language of each text and its posterior under equal priors."""
+    def totals(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Log-probability of each text in each language, and its number of letters."""
         number: dict[str, int] = defaultdict(count().__next__)
         docs = [np.fromiter(map(number.__getitem__, parts(t)), np.int64) for t in texts]
-        size = np.array([len(d) for d in docs])
         lattice = Lattice(list(number), self.pieces)
-        flat, owner = np.concatenate([*docs, np.empty(0, np.int64)]), np.repeat(np.arange(len(docs)), size)
+        flat, owner = np.concatenate([*docs, np.empty(0, np.int64)]), np.repeat(np.arange(len(docs)), [len(d) for d in docs])
         total = np.stack([np.bincount(owner, lattice.log_probability(p)[flat], len(docs)) for p in self.prob], 1)
+        return total, np.bincount(owner, lattice.length[flat], len(docs))
+
+    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+        """Most probable language of each text and its posterior under equal priors."""
+        total, letters = self.totals(texts)
         best = total.argmax(1)
         score = 1 / np.exp(total - total.max(1, keepdims=True)).sum(1)
-        return ([self.languages[b] if n else UNKNOWN for b, n in zip(best, size)], np.where(size > 0, score, 0.0))
+        return ([self.languages[b] if n else UNKNOWN for b, n in zip(best, letters)], np.where(letters > 0, score, 0.0))
+
+    def of_seen_pieces(self) -> "Model":
+        """The same model without longer pieces that its texts never had.
+
+        The half count of such a piece makes a strange word cheap for its length, which does
+        not matter between languages but hides that a text is in none of them.
+        """
+        seen = self.prob > self.prob.min(1, keepdims=True) * (1 + 1e-9)
+        return Model(self.languages, self.pieces, np.where(seen | self.pieces.single, self.prob, 0))
+
+    def usual(self, texts: list[str | None]) -> np.ndarray:
+        """For each language, the median log-probability per letter of the texts closest to it;
+        that of all texts for a language without any."""
+        total, letters = self.totals(texts)
+        total, letters = total[letters > 0], letters[letters > 0]
+        each, best = total.max(1) / letters, total.argmax(1)
+        return np.array([np.median(each[best == k] if (best == k).any() else each) for k in range(len(self.languages))])
+
+    def fits(self, texts: list[str | None], usual: np.ndarray) -> np.ndarray:
+        """Whether each text has letters about as probable as is ``usual`` in its best language.
+
+        The mean over few letters strays further, so short texts are given more room.
+        """
+        total, letters = self.totals(texts)
+        n = np.maximum(letters, 1)
+        return (letters > 0) & (total.max(1) / n >= usual[total.argmax(1)] - FAR - FAR_SHORT / np.sqrt(n))
 
 
 def fit(counts: dict[str, Counter], pieces: list[str], rounds: int = 6) -> Model:
@@ -178,3 +210,25 @@ def language(text: Column, model: Model) -> Column:
             known = model.predict(texts) if model.languages else ([UNKNOWN] * len(texts), 0.0)
             yield pd.DataFrame({"lang_pred": known[0], "score": known[1]})
     return predict(text)
+
+
+def recognised(docs: DataFrame, pieces: list[str], per_language: int = 100, id_col: str = "doc_id", text_col: str = "text",
+               lang_col: str = "lang") -> Column:
+    """Whether a text is in one of the languages that ``docs`` has labelled texts of.
+
+    Four fifths of the ids teach the model; about ``per_language`` labelled texts of each
+    language from the rest show how probable its texts usually are.  Texts without letters are
+    never recognised; without labelled texts in both parts, all others are.
+    """
+    held_out = F.pmod(F.xxhash64(F.lit("usual"), id_col), F.lit(5)) == 0
+    model = train(docs.where(~held_out), pieces, id_col=id_col, text_col=text_col, lang_col=lang_col)
+    model = model.of_seen_pieces() if model.languages else model
+    rest = labelled_sample(docs.where(held_out), per_language, id_col, lang_col).select(text_col)
+    known = [r[0] for r in rest.collect() if parts(r[0])] if model.languages else []
+    usual = model.usual(known) if known else None
+
+    @F.pandas_udf("boolean")
+    def test(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in rounds(batches, 8_000_000):
+            yield pd.Series([bool(LETTERS.search(t)) for t in texts] if usual is None else model.fits(texts, usual), dtype=bool)
+    return test(text_col)
