@@ -19,12 +19,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunestar.llm.common import LETTERS, rounds
+from tunestar.llm.common import LETTERS, broadcast_if_small, rounds, stored
 from tunestar.llm.language import labelled_sample
 
 ROWS, DIM, FILTERS, WIDTHS = 1 << 17, 12, 6, (1, 2, 3)
 TAPS = [(w, k) for w in WIDTHS for k in range(w)]
 THRESHOLD = 0.7  # scores are shifted so that each language decides here
+BINS = 20  # of scores, for each unit of the net's scale
 
 
 def hashed(word: str) -> tuple[int, int, int, int]:
@@ -155,28 +156,43 @@ class Classifier:
         each = self.language[w.rows[:, 0]][w.flat]
         return np.add.reduceat(each, w.start).argmax(1)
 
-    def score(self, texts: list[str | None]) -> np.ndarray:
+    def judge(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Guessed language of each text and its score on the net's scale."""
         w = Words(texts)
-        z = self.net.logit(self.net.pooled(w)[0]) - self.threshold[self.guess(w)]
+        return self.guess(w), self.net.logit(self.net.pooled(w)[0])
+
+    def score(self, texts: list[str | None]) -> np.ndarray:
+        guess, z = self.judge(texts)
+        z = z - self.threshold[guess]
         return 1 / (1 + np.exp(-np.clip(z + np.log(THRESHOLD / (1 - THRESHOLD)), -30, 30)))
 
 
-def best_threshold(z: np.ndarray, labels: np.ndarray) -> float:
-    """The cut with the fewest errors; of equally good ones, the middle of the widest gap."""
-    order = np.argsort(z)
-    z, y = z[order], labels[order]
+def best_threshold(z: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> float:
+    """The cut with the least weight of errors; of equally good ones, the middle of the widest gap."""
+    z, where = np.unique(z, return_inverse=True)
+    toxic, clean = np.bincount(where, weight * labels), np.bincount(where, weight * (1 - labels))
     cuts = np.r_[z[0] - 2, (z[1:] + z[:-1]) / 2, z[-1] + 2]
     gaps = np.r_[4, np.diff(z), 4]
-    errors = np.r_[0, np.cumsum(y)] + np.r_[np.cumsum((1 - y)[::-1])[::-1], 0]
-    return float(cuts[np.lexsort((-gaps, errors))[0]])
+    errors = np.r_[0, np.cumsum(toxic)] + np.r_[np.cumsum(clean[::-1])[::-1], 0]
+    return float(cuts[np.lexsort((-gaps, np.round(errors, 6)))[0]])
 
 
-def fit(texts: list[str | None], labels: list[int], langs: list[str | None]) -> Classifier:
-    """Four fifths of the rows train the net, the rest set the thresholds.
+def thresholds(languages: int, guess: np.ndarray, z: np.ndarray, labels: np.ndarray, rows: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Each language's threshold from groups of ``rows`` texts with equal guess, score and label.
 
-    A language with under 40 calibration rows, or with one class only, takes the common
-    threshold.
+    A language with under 40 texts, or with one class only, takes the common threshold.
     """
+    found = np.full(languages, best_threshold(z, labels, rows * weight))
+    for k in range(languages):
+        own = guess == k
+        if rows[own].sum() >= 40 and 0 < labels[own].sum() < own.sum():
+            found[k] = best_threshold(z[own], labels[own], (rows * weight)[own])
+    return found
+
+
+def fit(texts: list[str | None], labels: list[int], langs: list[str | None], every: int = 5) -> Classifier:
+    """One of ``every`` rows sets the thresholds, the rest train the net; with 0, all train it
+    and the thresholds are left at 0."""
     y = np.array(labels, np.float64)
     names = sorted({x for x in langs if x is not None}) or [""]
     counts = np.full((ROWS, len(names)), 0.01, np.float32)
@@ -185,33 +201,55 @@ def fit(texts: list[str | None], labels: list[int], langs: list[str | None]) ->
             w = Words([text])
             np.add.at(counts, (w.rows[w.flat, 0], names.index(lang)), 1)
     language = np.log(counts / counts.sum(0))
-    held = np.arange(len(texts)) % 5 == 4
+    held = np.arange(len(texts)) % every == every - 1 if every else np.zeros(len(texts), bool)
     net = train_net([t for t, h in zip(texts, held) if not h], y[~held])
     model = Classifier(net, language, np.zeros(len(names)))
     if held.any():
-        w = Words([t for t, h in zip(texts, held) if h])
-        z, guess, yh = net.logit(net.pooled(w)[0]), model.guess(w), y[held]
-        common = best_threshold(z, yh)
-        for k in range(len(names)):
-            own = guess == k
-            known = own.sum() >= 40 and 0 < yh[own].sum() < own.sum()
-            model.threshold[k] = best_threshold(z[own], yh[own]) if known else common
+        guess, z = model.judge([t for t, h in zip(texts, held) if h])
+        model.threshold = thresholds(len(names), guess, z, y[held], np.ones(len(z)), np.ones(len(z)))
     return model
 
 
+def score_counts(docs: DataFrame, labels: DataFrame, model: Classifier, id_col: str, text_col: str, label_col: str) -> pd.DataFrame:
+    """(guess, bin, label, n): how many labelled texts of each guessed language and class have
+    a score in each bin of the net's scale."""
+    @F.pandas_udf("guess int, bin int")
+    def place(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in rounds(batches, 2_000_000):
+            guess, z = model.judge(texts)
+            yield pd.DataFrame({"guess": guess, "bin": np.round(np.clip(z, -50, 50) * BINS)})
+    found = docs.select(id_col, text_col).join(broadcast_if_small(labels), id_col)
+    return (found.select(place(text_col).alias("p"), F.col(label_col).cast("int").alias("label")).groupBy("p.guess", "p.bin", "label")
+            .agg(F.count(F.lit(1)).alias("n")).toPandas())
+
+
 def train(docs: DataFrame, labels: DataFrame, per_class: int = 2_000, id_col: str = "doc_id", text_col: str = "text",
           lang_col: str = "lang", label_col: str = "toxic") -> Classifier | None:
-    """A classifier from about ``per_class`` labelled whole texts of each class.
+    """A classifier whose net learns from about ``per_class`` labelled whole texts of each class,
+    and whose thresholds come from all other labelled texts.
 
     The sample is chosen from the labels alone, by a hash of the id, and only then meets the
-    texts.  Rows without a label teach nothing; with fewer than two classes there is no model.
+    texts; a fifth of the ids never enter it.  The other texts count so that each class has its
+    share of all labelled texts: thresholds do not depend on the size of the table.  Rows
+    without a label teach nothing; with fewer than two classes there is no model.
     """
-    sample = labelled_sample(labels.select(id_col, label_col), per_class, id_col, label_col)
+    labels = labels.select(id_col, label_col).where(F.col(label_col).isNotNull())
+    spare = F.pmod(F.xxhash64(F.lit("thresholds"), id_col), F.lit(5)) == 0
+    sample = stored(labelled_sample(labels.where(~spare), per_class, id_col, label_col), "sample")
     rows = (docs.select(id_col, text_col, lang_col).join(F.broadcast(sample), id_col)
             .orderBy(F.xxhash64(id_col), id_col).select(text_col, label_col, lang_col).collect())
     if len({r[1] for r in rows}) < 2:
         return None
-    return fit(*map(list, zip(*rows)))
+    texts, known, langs = map(list, zip(*rows))
+    model = fit(texts, known, langs, every=0)
+    rest = score_counts(docs, labels.join(F.broadcast(sample.select(id_col)), id_col, "left_anti"), model, id_col, text_col, label_col)
+    y, n = rest["label"].to_numpy(float), rest["n"].to_numpy(float)
+    outside = np.array([n[y == 0].sum(), n[y == 1].sum()])
+    if not outside.all():  # too few labelled texts to spare any
+        return fit(texts, known, langs)
+    share = (outside + np.bincount(np.array(known, int), minlength=2)) / outside
+    model.threshold = thresholds(len(model.threshold), rest["guess"].to_numpy(), rest["bin"].to_numpy() / BINS, y, n, share[y.astype(int)])
+    return model
 
 
 def toxicity(text: Column, model: Classifier | None) -> Column:
