@@ -151,7 +151,7 @@ def learn(bins: np.ndarray, weight: np.ndarray, chance: float, rounds: int = 100
     return mix
 
 
-def score_texts(docs: DataFrame, train: Column, order: int = 2, id_col: str = "doc_id", text_col: str = "text",
+def score_texts(docs: DataFrame, train: Column, order: int = 3, id_col: str = "doc_id", text_col: str = "text",
                 block_chars: int = 4_000_000) -> DataFrame:
     """(id, n_tokens, n_known, train_tokens, base_score, score) of every document.
 
