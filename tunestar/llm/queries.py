@@ -9,7 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.llm import bpe, language, licenses, near_texts, near_vectors, ngrams, passages, repeats, secrets, toxicity
+from tunestar.llm import (bpe, exact_texts, language, licenses, near_texts, near_vectors, ngrams, passages, repeats, resampling,
+                          secrets, toxicity)
 from tunestar.llm.common import fold, table
 
 HELD_OUT = 1  # the remainder of the id's checksum that marks held-out documents
@@ -104,3 +105,14 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def exact_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that are equal but for white space; the longest original is kept."""
+    found = exact_texts.exact_copies(table(spark, root, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
+    return resampling.resample(table(spark, root, "documents"), table(spark, root, "benchmark"))
