@@ -122,7 +122,8 @@ def test_licenses_and_secrets(spark):
     # Made-up credentials.
     rows = [(1, "Released under the MIT License.", "a"), (2, "GNU Lesser General Public License, version 3", "a"), (3, None, None),
             (4, "é token = 'abcdefghijkl1'", "a"), (5, 'PASSWORD="shared-example-1"', "a"), (6, 'x password="shared-example-1"', "b"),
-            (7, "password=shared-example-1", "c"), (8, "token=short", "c")]
+            (7, "password=shared-example-1", "c"), (8, "token=short", "c"),
+            (9, "see https://" + "u" * 90 + ":" + "p" * 400 + "@host", "c")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     found = {r["doc_id"]: r for r in licenses.scan_licenses(docs).collect()}
     assert [d["label"] for d in found[1]["detections"]] == ["mit"] and found[1]["phrases"][0]["start"] == 3
@@ -131,6 +132,7 @@ def test_licenses_and_secrets(spark):
     spans = {r["doc_id"]: r["spans"] for r in secrets.find_secrets(docs).collect()}
     assert [(s["start"], s["end"], s["live"]) for s in spans[4]] == [(2, 24, True)]
     assert [spans[i][0]["live"] for i in (5, 6, 7)] == [False] * 3 and not spans[8] and not spans[3]
+    assert [(s["kind"], s["start"], s["end"]) for s in spans[9]] == [("url", 4, 504)]
 
 
 def license_labels(spark, texts):

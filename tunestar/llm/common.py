@@ -1,9 +1,9 @@
 """What the corpus operators share: table access, document folds, materialised steps, words."""
 
-import re
 from collections.abc import Iterator
 
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,7 +59,7 @@ def blank_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 
 
 def rounds(batches: Iterator[pd.Series], chars: int = 4_000_000) -> Iterator[list[str]]:

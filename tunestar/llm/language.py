@@ -18,24 +18,21 @@ from pyspark.sql import functions as F
 
 from tunestar.llm.common import LETTERS, rounds
 
-PART = 32  # longer words are scored in parts of this many letters
 UNKNOWN = "und"
 FAR, FAR_SHORT = 1.5, 8.0  # how far below the usual log-probability per letter a text may lie
 
 
-def vocabulary(path: str, longest: int = 8) -> list[str]:
-    """Letter pieces of a sentencepiece model file, lower-cased, up to ``longest`` letters."""
+def vocabulary(path: str) -> list[str]:
+    """Letter pieces of a sentencepiece model file, lower-cased."""
     import sentencepiece
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = {model.id_to_piece(i).lstrip("▁").lower() for i in range(model.get_piece_size())}
-    return sorted(p for p in pieces if len(p) <= longest and LETTERS.fullmatch(p))
+    return sorted(p for p in pieces if LETTERS.fullmatch(p))
 
 
 def parts(text: str | None) -> list[str]:
-    words = LETTERS.findall((text or "").lower())
-    if any(len(w) > PART for w in words):
-        words = [w[i:i + PART] for w in words for i in range(0, len(w), PART)]
-    return words
+    """The words of a text: runs of letters, however long."""
+    return LETTERS.findall((text or "").lower())
 
 
 class Pieces:
@@ -73,44 +70,62 @@ class Pieces:
         return tuple(np.concatenate(x) for x in zip(*out)) if out else (np.empty(0, np.int64),) * 3
 
 
+class Sweep:
+    """Adds up all cuts of many words from one end, place by place for all words at once.
+
+    Sums are kept as logarithms, so words of any length keep their precision.
+    """
+
+    def __init__(self, piece: np.ndarray, known: np.ndarray, found: np.ndarray, depth: np.ndarray, step: int):
+        """Each piece leads from place ``known`` to place ``found``, ``depth`` letters from the end
+        that the sweep starts at; ``found - step`` is the place one letter before."""
+        order = np.lexsort((found, depth))
+        self.piece, self.known, found, depth = piece[order], known[order], found[order], depth[order]
+        self.start = np.flatnonzero(np.r_[True, found[1:] != found[:-1]][:len(found)])
+        self.found, self.step = found[self.start], step
+        each = np.arange(1, depth.max(initial=0) + 2)
+        self.pieces, self.places = np.searchsorted(depth, each), np.searchsorted(depth[self.start], each)
+
+    def run(self, prob: np.ndarray, places: int) -> np.ndarray:
+        """Place x column: log of the summed probability of all ways to it, for each column of ``prob``."""
+        total = np.zeros((places, prob.shape[1]))
+        for i in range(len(self.pieces) - 1):
+            p, g = slice(self.pieces[i], self.pieces[i + 1]), slice(self.places[i], self.places[i + 1])
+            start = self.start[g] - self.pieces[i]
+            before = total[self.found[g] - self.step]
+            ways = np.exp(total[self.known[p]] - np.repeat(before, np.diff(start, append=p.stop - p.start), 0)) * prob[self.piece[p]]
+            total[self.found[g]] = before + np.log(np.add.reduceat(ways, start))
+        return total
+
+
 class Lattice:
-    """Every piece at every place of the given words, ordered by where it ends."""
+    """Every piece at every place of the given words.
+
+    A word of n letters has n + 1 places, from before its first letter to after its last.
+    """
 
     def __init__(self, words: list[str], pieces: Pieces):
-        self.words, self.length = len(words), np.array([len(w) for w in words], np.int64)
+        self.length = np.array([len(w) for w in words], np.int64)
         letters = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
-        word = np.repeat(np.arange(self.words), self.length)
-        start = np.arange(len(letters)) - np.repeat(np.cumsum(self.length) - self.length, self.length)
-        place, size, piece = pieces.places(letters, self.length[word] - start)
-        end = start[place] + size
-        order = np.argsort(end.astype(np.int16), kind="stable")
-        self.at, self.piece, self.start = word[place][order], piece[order], start[place][order]
-        self.cuts = np.searchsorted(end[order], np.arange(1, self.length.max(initial=0) + 2))
-
-    def forward(self, prob: np.ndarray) -> np.ndarray:
-        """alpha[i, w]: the probability of the first i letters of word w, all cuts summed."""
-        alpha = np.zeros((len(self.cuts), self.words))
-        alpha[0] = 1
-        for i in range(1, len(self.cuts)):
-            e = slice(self.cuts[i - 1], self.cuts[i])
-            alpha[i] = np.bincount(self.at[e], alpha[self.start[e], self.at[e]] * prob[self.piece[e]], self.words)
-        return alpha
+        word = np.repeat(np.arange(len(words)), self.length)
+        at = np.arange(len(letters)) - np.repeat(np.cumsum(self.length) - self.length, self.length)
+        place, size, self.piece = pieces.places(letters, self.length[word] - at)
+        self.word, self.at, self.size = word[place], at[place], size
+        self.left = place + self.word
+        self.last = np.cumsum(self.length + 1) - 1
+        self.forward = Sweep(self.piece, self.left, self.left + size, self.at + size, 1)
 
     def log_probability(self, prob: np.ndarray) -> np.ndarray:
-        return np.log(self.forward(prob)[self.length, np.arange(self.words)])
+        """Word x column: the probability of each word, all cuts summed, for each column of ``prob``."""
+        return self.forward.run(prob, self.length.sum() + len(self.length))[self.last]
 
     def expected(self, prob: np.ndarray, weight: np.ndarray) -> np.ndarray:
         """How often each piece is used in the words, weighted, over all cuts."""
-        alpha, beta = self.forward(prob), np.zeros((len(self.cuts), self.words))
-        word = np.arange(self.words)
-        beta[self.length, word] = weight / alpha[self.length, word]
-        used = np.zeros(len(prob))
-        for i in range(len(self.cuts) - 1, 0, -1):
-            e = slice(self.cuts[i - 1], self.cuts[i])
-            through = prob[self.piece[e]] * beta[i, self.at[e]]
-            np.add.at(beta, (self.start[e], self.at[e]), through)
-            used += np.bincount(self.piece[e], alpha[self.start[e], self.at[e]] * through, len(prob))
-        return used
+        right, places = self.left + self.size, self.length.sum() + len(self.length)
+        before = self.forward.run(prob[:, None], places)[:, 0]
+        after = Sweep(self.piece, right, self.left, self.length[self.word] - self.at, -1).run(prob[:, None], places)[:, 0]
+        share = np.exp(before[self.left] + after[right] - before[self.last][self.word]) * prob[self.piece]
+        return np.bincount(self.piece, share * weight[self.word], len(prob))
 
 
 @dataclass
@@ -125,7 +140,8 @@ class Model:
         docs = [np.fromiter(map(number.__getitem__, parts(t)), np.int64) for t in texts]
         lattice = Lattice(list(number), self.pieces)
         flat, owner = np.concatenate([*docs, np.empty(0, np.int64)]), np.repeat(np.arange(len(docs)), [len(d) for d in docs])
-        total = np.stack([np.bincount(owner, lattice.log_probability(p)[flat], len(docs)) for p in self.prob], 1)
+        each = lattice.log_probability(self.prob.T.copy())
+        total = np.stack([np.bincount(owner, own[flat], len(docs)) for own in each.T], 1)
         return total, np.bincount(owner, lattice.length[flat], len(docs))
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
@@ -206,7 +222,7 @@ def language(text: Column, model: Model) -> Column:
     """``text`` as struct(lang_pred, score): ``und`` with score 0 for NULL or no letters."""
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in rounds(batches, 8_000_000):
+        for texts in rounds(batches, 2_000_000):
             known = model.predict(texts) if model.languages else ([UNKNOWN] * len(texts), 0.0)
             yield pd.DataFrame({"lang_pred": known[0], "score": known[1]})
     return predict(text)
@@ -229,6 +245,6 @@ def recognised(docs: DataFrame, pieces: list[str], per_language: int = 100, id_c
 
     @F.pandas_udf("boolean")
     def test(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in rounds(batches, 8_000_000):
+        for texts in rounds(batches, 2_000_000):
             yield pd.Series([bool(LETTERS.search(t)) for t in texts] if usual is None else model.fits(texts, usual), dtype=bool)
     return test(text_col)

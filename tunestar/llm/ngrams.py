@@ -1,8 +1,9 @@
 """Language-model scores by deleted interpolation over all training documents.
 
 N-gram counts of every order are turned into maximum-likelihood estimates and mixed, together
-with an even chance for any word.  The mixture weights depend on how often the context was
-seen; expectation-maximisation learns them on the counts of documents deleted from training.
+with an even chance for any word.  The mixture weights depend on the longest context seen in
+training and on how often it was; estimates for longer ones have none, so the chances of all
+next words add up to one.  Expectation-maximisation learns them on the counts of documents deleted from training.
 
 The count table is as large as the corpus, so no task holds it.  Documents are packed into
 blocks of word numbers.  Each block sends its distinct n-grams, sorted, to hash buckets; a
@@ -17,6 +18,7 @@ from itertools import count
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,17 +27,18 @@ from tunestar.llm.near_texts import ODD, mixed
 
 TRAIN, WEIGHTS, SCORE = 0, 1, 2  # what a document is for: counts, mixture weights, nothing
 START, END = np.uint64(1), np.uint64(2)  # marks around a text; words hash to values beyond
+STEPS = 65  # context frequencies fall into one bucket for each power of two
 FINE = 4  # log-probabilities are binned in quarters of a power of two to learn the weights
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Integers byte plane by byte plane, so that unused high bytes compress to nothing."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    """Integers byte plane by byte plane, compressed: unused high bytes cost nothing."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
 
 
 def unpacked(data: bytes, kind: str) -> np.ndarray:
     width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).reshape(-1)
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(width, -1).T).view(kind).reshape(-1)
 
 
 def pack_blocks(batches: Iterator[pd.DataFrame], chars: int) -> Iterator[pd.DataFrame]:
@@ -121,9 +124,18 @@ def answers(keys: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     return out[["gram", "bucket", "block", "role", "counts", "kept", "types", "tokens", "kept_types", "kept_tokens"]]
 
 
+def context_bucket(seen: np.ndarray) -> np.ndarray:
+    """The bucket of each token (column) by its longest context seen and by how often that was.
+
+    Row k of ``seen`` has the count of the context of k words; longer ones are never more frequent.
+    """
+    longest = np.maximum((seen > 0).sum(0) - 1, 0)
+    return longest * STEPS + np.ceil(np.log2(np.take_along_axis(seen, longest[None], 0)[0] + 1)).astype(np.int64)
+
+
 def estimates(grams: Grams, replies: pd.DataFrame, column: str, tokens: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every token: how often each order's n-gram was seen, its maximum-likelihood
-    estimates, and the bucket of its longest context's frequency."""
+    """For every token: how often it was seen, the maximum-likelihood estimate of each order, and
+    the bucket of its context."""
     seen = []
     for k, keys in enumerate(grams.keys):
         names, where = np.unique(keys[keys > 0], return_inverse=True)
@@ -132,25 +144,37 @@ def estimates(grams: Grams, replies: pd.DataFrame, column: str, tokens: int) ->
         all_places = np.zeros(len(keys))
         all_places[keys > 0] = counts[where]
         seen.append(all_places)
-    context = [np.full(len(seen[0]), float(tokens))] + [np.r_[0, s[:-1]] for s in seen[:-1]]
-    ratio = np.stack([np.divide(s, c, out=np.zeros_like(s), where=c > 0) for s, c in zip(seen, context)])[:, grams.token]
-    return seen[0][grams.token], np.minimum(ratio, 1), np.ceil(np.log2(context[-1][grams.token] + 1)).astype(np.int64)
+    context = np.stack([np.full(len(seen[0]), float(tokens))] + [np.r_[0, s[:-1]] for s in seen[:-1]])[:, grams.token]
+    seen = np.stack(seen)[:, grams.token]
+    return seen[0], np.divide(seen, context, out=np.zeros_like(seen), where=context > 0), context_bucket(context)
 
 
 def learn(bins: np.ndarray, weight: np.ndarray, chance: float, rounds: int = 100) -> np.ndarray:
     """Mixture weights by expectation-maximisation: for each context bucket (row), one for each
-    order and a last one for the even chance.  Buckets never seen take the average weights."""
+    order and a last one for the even chance.
+
+    Orders whose context was not seen have the weight 0.  Buckets with few tokens lean towards
+    the average weights of the orders that they have.
+    """
     context, prob = bins[:, 0], np.where(bins[:, 1:] < 0, 0.0, 2.0 ** (-bins[:, 1:] / FINE))
-    prob = np.c_[prob, np.full(len(prob), chance)]
-    mix = np.full((65, prob.shape[1]), 1 / prob.shape[1])
+    mix = even_mixture(prob.shape[1])
+    prob, usable = np.c_[prob, np.full(len(prob), chance)], mix > 0
     for _ in range(rounds):
         share = mix[context] * prob
         share *= (weight / share.sum(1))[:, None]
-        total = np.stack([np.bincount(context, s, 65) for s in share.T], 1)
-        mix = (total + total.sum(0) / total.sum() + 1e-9) / (total.sum(1, keepdims=True) + 1 + 1e-9 * prob.shape[1])
+        total = np.stack([np.bincount(context, s, len(mix)) for s in share.T], 1)
+        average = usable * (total.sum(0) / total.sum() + 1e-9)
+        mix = total + average / average.sum(1, keepdims=True)
+        mix /= mix.sum(1, keepdims=True)
     return mix
 
 
+def even_mixture(order: int) -> np.ndarray:
+    """For each context bucket, equal weights for the orders whose context was seen and the even chance."""
+    usable = np.repeat(np.c_[np.tri(order), np.ones(order)], STEPS, 0)
+    return usable / usable.sum(1, keepdims=True)
+
+
 def score_texts(docs: DataFrame, train: Column, order: int = 3, id_col: str = "doc_id", text_col: str = "text",
                 block_chars: int = 4_000_000) -> DataFrame:
     """(id, n_tokens, n_known, train_tokens, base_score, score) of every document.
@@ -163,11 +187,13 @@ def score_texts(docs: DataFrame, train: Column, order: int = 3, id_col: str = "d
     """
     role = F.when(~F.coalesce(train, F.lit(False)), SCORE).when(F.pmod(F.xxhash64(F.lit("weights"), id_col), F.lit(10)) == 0, WEIGHTS).otherwise(TRAIN)
     rows = docs.select(F.col(id_col).alias("id"), role.alias("role"), F.col(text_col).alias("text"))
-    parts = buckets(docs)
     blocks = stored(rows.mapInPandas(lambda b: pack_blocks(b, block_chars),
                                      "block long, role int, ids array<long>, sizes array<int>, words binary, hashes binary"), "blocks")
+    # Buckets and tasks grow with the texts, so that no task does.
+    parts = max(buckets(docs), blocks.count() // 16)
+    tasks = parts // 4
     asked = blocks.mapInPandas(lambda b: questions(b, order, parts), "gram int, bucket int, block long, role int, keys binary, counts binary")
-    told = stored(asked.groupBy("gram", "bucket").applyInPandas(answers, ANSWER), "ngrams")
+    told = stored(asked.repartition(tasks, "gram", "bucket").groupBy("gram", "bucket").applyInPandas(answers, ANSWER), "ngrams")
     sums = told.where("block is null").agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("types", "tokens", "kept_types", "kept_tokens")]).first()
     types, tokens, kept_types, kept_tokens = map(int, sums)
 
@@ -179,13 +205,13 @@ def score_texts(docs: DataFrame, train: Column, order: int = 3, id_col: str = "d
         return pd.DataFrame({"bin": bins.tolist(), "n": n})
 
     def of_role(df: DataFrame, test: str) -> object:
-        return df.where(test).groupBy("block")
+        return df.where(test).repartition(tasks, "block").groupBy("block")
     bins = (of_role(blocks, f"role = {WEIGHTS}").cogroup(of_role(told, f"block is not null and role = {WEIGHTS}"))
             .applyInPandas(bin_tokens, "bin array<long>, n long").groupBy("bin").agg(F.sum("n").alias("n")).toPandas())
     if len(bins):
         mix = learn(np.stack(bins["bin"]), bins["n"].to_numpy(float), 1 / (kept_types + 1))
     else:
-        mix = np.full((65, order + 1), 1 / (order + 1))
+        mix = even_mixture(order)
 
     def score(keys: tuple, block: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
         grams = Grams(block.iloc[0], order)

@@ -15,13 +15,13 @@ KINDS = [
     ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     ("access", r"AKIA[A-Z0-9]+", 0, 18),
     ("hex", r"[0-9a-f]{16,}", 0, 16),
-    ("pem", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----[^-]*", 0, 40),
+    ("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*", 0, 40),
     ("github", r"\bgh[pousr]_[A-Za-z0-9]{36,}", 0, 40),
     ("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}", 0, 15),
     ("google", r"\bAIza[A-Za-z0-9_-]{35,}", 0, 39),
     ("stripe", r"\b[rs]k_live_[A-Za-z0-9]{16,}", 0, 24),
     ("jwt", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 30),
-    ("url", r"\b[a-z][a-z0-9+.-]{1,20}://[^\s/:@]{1,64}:([^\s/:@]{6,128})@", 1, 6),
+    ("url", r"\b[a-z][a-z0-9+.-]{1,20}://[^\s/:@]++:([^\s/:@]{6,}+)@", 1, 6),
 ]
 BASE_KINDS = 3
 SPAN = "struct<start:int,rank:int,end:int,kind:string,value_hash:string>"
