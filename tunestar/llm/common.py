@@ -62,7 +62,7 @@ def blank_words(text: str | None) -> list[bytes]:
 LETTERS = regex.compile(r"\p{L}+")
 
 
-def rounds(batches: Iterator[pd.Series], chars: int = 4_000_000) -> Iterator[list[str]]:
+def rounds(batches: Iterator[pd.Series], chars: int = 2_000_000) -> Iterator[list[str]]:
     """The texts of all batches in lists of about ``chars`` characters, NULL as an empty text.
 
     Tasks work on one list at a time, so their memory does not depend on how many rows or how

@@ -80,7 +80,7 @@ class Sweep:
         """Each piece leads from place ``known`` to place ``found``, ``depth`` letters from the end
         that the sweep starts at; ``found - step`` is the place one letter before."""
         order = np.lexsort((found, depth))
-        self.piece, self.known, found, depth = piece[order], known[order], found[order], depth[order]
+        self.piece, self.known, found, depth = (x[order].astype(np.int32) for x in (piece, known, found, depth))
         self.start = np.flatnonzero(np.r_[True, found[1:] != found[:-1]][:len(found)])
         self.found, self.step = found[self.start], step
         each = np.arange(1, depth.max(initial=0) + 2)
@@ -222,7 +222,7 @@ def language(text: Column, model: Model) -> Column:
     """``text`` as struct(lang_pred, score): ``und`` with score 0 for NULL or no letters."""
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in rounds(batches, 2_000_000):
+        for texts in rounds(batches, 1_000_000):
             known = model.predict(texts) if model.languages else ([UNKNOWN] * len(texts), 0.0)
             yield pd.DataFrame({"lang_pred": known[0], "score": known[1]})
     return predict(text)
@@ -245,6 +245,6 @@ def recognised(docs: DataFrame, pieces: list[str], per_language: int = 100, id_c
 
     @F.pandas_udf("boolean")
     def test(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in rounds(batches, 2_000_000):
+        for texts in rounds(batches, 1_000_000):
             yield pd.Series([bool(LETTERS.search(t)) for t in texts] if usual is None else model.fits(texts, usual), dtype=bool)
     return test(text_col)

@@ -209,18 +209,26 @@ def cell(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(46)).astype(np.int64)
 
 
-def cell_counts(docs: DataFrame, size: int) -> np.ndarray:
-    """How many shingles of all documents fall into each cell; the table's size is fixed."""
+def cell_counts(docs: DataFrame, size: int, slices: int = 16) -> np.ndarray:
+    """How many shingles of all documents fall into each cell; the table's size is fixed.
+
+    Each task returns its table in ``slices`` rows, which are added up slice by slice.
+    """
     def count_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(2**18, np.int64)
         for texts in rounds(b["text"] for b in batches):
             total += np.bincount(cell(np.concatenate(shingle_sets(texts, size))), minlength=len(total))
-        used = np.flatnonzero(total)
-        yield pd.DataFrame({"cell": used, "n": total[used]})
-    rows = docs.select("text").mapInPandas(count_cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    total = np.zeros(2**18, np.int64)
-    total[rows["cell"]] = rows["n"]
-    return total
+        if total.any():
+            yield pd.DataFrame({"slice": range(slices), "n": [part.tobytes() for part in np.split(total, slices)]})
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"slice": rows["slice"][:1], "n": [sum(np.frombuffer(n, np.int64) for n in rows["n"]).tobytes()]})
+    kind = "slice int, n binary"
+    rows = docs.select("text").mapInPandas(count_cells, kind).groupBy("slice").applyInPandas(add, kind).collect()
+    total = np.zeros((slices, 2**18 // slices), np.int64)
+    for part, n in rows:
+        total[part] = np.frombuffer(n, np.int64)
+    return total.reshape(-1)
 
 
 def rarest(text: Column, counts: np.ndarray, percent: int, size: int) -> Column:
