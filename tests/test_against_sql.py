@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
-from tunestar.plans import (analytics, analytics_sql, lake, lake_sql, quality, quality_sql, relational,
+from tunestar.plans import (analytics, analytics_sql, history, history_sql, lake, lake_sql, listening, listening_sql, quality, quality_sql, relational,
                             relational_sql, serving, serving_sql, warehouse, warehouse_sql)
 from tunestar.sources import tables
 from tunestar.streaming import jobs as stream_jobs
@@ -70,6 +70,11 @@ CASES = {
     "song_at_session_item": (serving.song_at_session_item_query, serving_sql.SONG_AT_SESSION_ITEM),
     "user_session_playlist": (serving.user_session_playlist_query, serving_sql.USER_SESSION_PLAYLIST),
     "song_listeners": (serving.song_listeners_query, serving_sql.SONG_LISTENERS),
+    "erase_users": (warehouse.erase_users, warehouse_sql.ERASE_USERS),
+    "song_listening_time": (listening.song_listening_time, listening_sql.SONG_LISTENING_TIME),
+    "complete_songplays": (listening.complete_songplays, listening_sql.COMPLETE_SONGPLAYS),
+    "user_history_load": (history.user_history_load, history_sql.USER_HISTORY),
+    "listening_cube": (listening.listening_cube, listening_sql.LISTENING_CUBE),
     "serving_load": (serving.serving_load, serving_sql.SERVING_LOAD_SIZES),
     "play_ingest_stream": (stream_jobs.play_ingest_stream, jobs_sql.PLAY_INGEST_STREAM),
     "user_dimension_stream": (stream_jobs.user_dimension_stream, jobs_sql.USER_DIMENSION_STREAM),

@@ -13,6 +13,7 @@ A load checks NOT NULL columns and primary keys of the tables it is about to wri
 writes nothing when any check fails.
 """
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -142,6 +143,9 @@ def build_songplays(play_rows: DataFrame, songs: DataFrame, artists: DataFrame,
 
 
 TABLES = ["songs", "artists", "users", "time", "songplays"]
+# What a load has done: a row when a batch is about to write facts with ids from ``first_id``
+# to ``last_id``, one when its merged users are stored in ``users_next``, and one when it is done.
+JOURNAL = schemas.struct(("batch", schemas.S), ("step", schemas.S), ("first_id", schemas.L), ("last_id", schemas.L))
 
 
 def seed_users(known_users: DataFrame) -> DataFrame:
@@ -150,11 +154,30 @@ def seed_users(known_users: DataFrame) -> DataFrame:
 
 
 def reset(spark: SparkSession, db: str, root: str, known_users: DataFrame) -> None:
-    """Drops and recreates the five tables; users starts as ``known_users``."""
+    """Drops and recreates the five tables and the journal; users starts as ``known_users``."""
     catalog.use_namespace(spark, db, f"{root}/_catalog")
+    spark.sql(f"DROP TABLE IF EXISTS `{db}`.`load_journal`")  # last to come back: a stopped reset starts anew
     for t in TABLES:
         catalog.reset_table(spark, db, t, schemas.STAR[t], f"{root}/{t}")
-    seed_users(known_users).write.mode("append").insertInto(f"{db}.users")
+    catalog.reset_table(spark, db, "users_next", schemas.USERS, f"{root}/users_next")
+    append(seed_users(known_users), f"{db}.users")
+    catalog.reset_table(spark, db, "load_journal", JOURNAL, f"{root}/load_journal")
+
+
+def append(rows: DataFrame, table: str, overwrite: bool = False) -> None:
+    rows.write.insertInto(table, overwrite=overwrite)
+
+
+def journal(spark: SparkSession, db: str, batch: str) -> dict[str, int]:
+    """The steps that ``batch`` has done, each with the first fact id of the batch."""
+    return {r["step"]: r["first_id"] for r in spark.table(f"{db}.load_journal").where(F.col("batch") == batch).collect()}
+
+
+def next_id(spark: SparkSession, db: str) -> int:
+    """The id after all stored facts and after those that a stopped batch may still write."""
+    stored = spark.table(f"{db}.songplays").agg(F.max("songplay_id")).first()[0]
+    reserved = spark.table(f"{db}.load_journal").agg(F.max("last_id")).first()[0]
+    return max(stored or 0, reserved or 0) + 1
 
 
 def violations(tables_after: dict[str, DataFrame]) -> DataFrame:
@@ -179,15 +202,23 @@ def check(tables_after: dict[str, DataFrame]) -> list[tuple[str, str, int]]:
 
 
 def load(spark: SparkSession, records: DataFrame, log: DataFrame, known_users: DataFrame,
-         db: str, root: str, clean: bool = False) -> dict[str, int]:
+         db: str, root: str, clean: bool = False, batch: str | None = None) -> dict[str, int]:
     """Loads songs, then the log, into the five tables of ``db`` stored under ``root``.
 
     Dimensions are merged into their targets, facts appended with ids after the current
     maximum.  The rows to be written are materialised and checked before anything is
     written; a NOT NULL or primary-key violation raises ``ConstraintViolation`` and leaves
     every table as it was.  Returns the row count of each table after the load.
+
+    A load that was stopped anywhere is completed by running it again with the same input and
+    the same ``batch`` name: facts already stored are not added twice, and a batch that was done
+    changes nothing.  Without a name every call loads its input as new.
     """
-    fresh = clean or not all(catalog.table_exists(spark, db, t) for t in TABLES)
+    fresh = clean or not all(catalog.table_exists(spark, db, t) for t in [*TABLES, "load_journal"])
+    batch = batch or uuid.uuid4().hex
+    steps = {} if fresh else journal(spark, db, batch)
+    if "done" in steps:
+        return {t: spark.table(f"{db}.{t}").count() for t in TABLES}
     if fresh:
         target = {t: empty(spark, t) for t in TABLES} | {"users": seed_users(known_users)}
     else:
@@ -199,10 +230,14 @@ def load(spark: SparkSession, records: DataFrame, log: DataFrame, known_users: D
     artists_all = target["artists"].unionByName(new_artists)
 
     play_rows = plays(log)
-    users_all = checkpointed(build_users(play_rows, target["users"]))
+    users_all = spark.table(f"{db}.users_next") if "users" in steps else checkpointed(build_users(play_rows, target["users"]))
     new_time = checkpointed(build_time(play_rows, target["time"]))
-    top = target["songplays"].agg(F.max("songplay_id")).first()[0] or 0
-    new_facts = checkpointed(build_songplays(play_rows, songs_all, artists_all, start=top + 1))
+    first_id = steps.get("facts") or (1 if fresh else next_id(spark, db))
+    new_facts = build_songplays(play_rows, songs_all, artists_all, start=first_id)
+    if "facts" in steps:
+        stored = target["songplays"].where(F.col("songplay_id") >= first_id).select("songplay_id")
+        new_facts = new_facts.join(stored, "songplay_id", "left_anti")
+    new_facts = checkpointed(new_facts)
 
     # Only rows about to be written can break a constraint: new dimension rows are
     # anti-joined against their targets and new fact ids start above the current maximum,
@@ -215,24 +250,35 @@ def load(spark: SparkSession, records: DataFrame, log: DataFrame, known_users: D
     if fresh:  # only now, so a refused load leaves earlier tables alone
         reset(spark, db, root, known_users)
 
-    new_songs.write.insertInto(f"{db}.songs")
-    new_artists.write.insertInto(f"{db}.artists")
-    new_time.write.insertInto(f"{db}.time")
-    new_facts.write.insertInto(f"{db}.songplays")
-    # users was read to build users_all; the checkpoint cut that lineage, so overwriting is safe.
-    users_all.write.insertInto(f"{db}.users", overwrite=True)
+    last_id = new_facts.agg(F.max("songplay_id")).first()[0] or first_id - 1
+
+    def note(step: str) -> None:
+        if step not in steps:
+            append(spark.createDataFrame([(batch, step, first_id, last_id)], JOURNAL), f"{db}.load_journal")
+
+    append(new_songs, f"{db}.songs")
+    append(new_artists, f"{db}.artists")
+    append(new_time, f"{db}.time")
+    note("facts")
+    append(new_facts, f"{db}.songplays")
+    # Users are replaced as a whole, so the new table is stored beside the old one first.
+    if "users" not in steps:
+        append(users_all, f"{db}.users_next", overwrite=True)
+        note("users")
+    append(spark.table(f"{db}.users_next"), f"{db}.users", overwrite=True)
+    note("done")
     return {t: spark.table(f"{db}.{t}").count() for t in TABLES}
 
 
 def load_from_files(spark: SparkSession, song_root: str, log_root: str, known_users: DataFrame,
-                    db: str, root: str, clean: bool = False) -> dict[str, int]:
+                    db: str, root: str, clean: bool = False, batch: str | None = None) -> dict[str, int]:
     """The relational load straight from delivered JSON files: song records and log files.
 
     Arrival order is (file path, line in file), as for the tables.
     """
     records = files.scan_delivered_json(spark, song_root, schemas.struct(*schemas.SONG_FIELDS))
     log = files.scan_delivered_json(spark, log_root, schemas.struct(*schemas.EVENT_FIELDS))
-    return load(spark, records, log, known_users, db=db, root=root, clean=clean)
+    return load(spark, records, log, known_users, db=db, root=root, clean=clean, batch=batch)
 
 
 def report(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
@@ -292,11 +338,14 @@ def split_by_file_date(log: DataFrame, last_day: str) -> tuple[DataFrame, DataFr
     return log.where(first), log.where(~first | d.isNull())
 
 
-def relational_incremental_load(spark: SparkSession, root: str, out: str | None = None,
-                                db: str = "relational_incremental", last_day: str = "2018-11-15") -> DataFrame:
-    """Two batches by file date into the same tables; ends equal to one full load."""
+def relational_incremental_load(spark: SparkSession, root: str, out: str | None = None, db: str = "relational_incremental",
+                                last_day: str = "2018-11-15", resume: bool = False) -> DataFrame:
+    """Two batches by file date into the same tables; ends equal to one full load.
+
+    With ``resume`` a stopped run goes on where it was; otherwise the tables start anew.
+    """
     out = out or output_root(spark, "relational_incremental_load")
     records, log, known = _inputs(spark, root)
     one, two = split_by_file_date(log, last_day)
-    load(spark, records, one, known, db=db, root=out, clean=True)
-    return report(spark, load(spark, records, two, known, db=db, root=out))
+    load(spark, records, one, known, db=db, root=out, clean=not resume, batch=f"files up to {last_day}")
+    return report(spark, load(spark, records, two, known, db=db, root=out, batch=f"files after {last_day}"))

@@ -106,7 +106,7 @@ def write_extract_csv(extract: DataFrame, path: str) -> None:
 
 def read_extract_csv(spark: SparkSession, path: str) -> DataFrame:
     schema = schemas.struct(*[(c, schemas.S) for c in schemas.EXTRACT_COLUMNS])
-    return files.scan_csv(spark, path, schema)
+    return files.scan_csv(spark, path, schema, multiline=True)
 
 
 BUILDERS = {"by_session": build_by_session, "by_user_session": build_by_user_session, "by_song": build_by_song}
@@ -126,7 +126,7 @@ def load(spark: SparkSession, events: DataFrame, db: str, root: str, buckets: in
         key = KEYS[t]
         catalog.reset_table(spark, db, t, SCHEMAS[t], f"{root}/{t}", buckets=(buckets, key[:1], key))
         rows = build(typed_extract).select(*SCHEMAS[t].fieldNames())
-        rows.write.insertInto(f"{db}.{t}")
+        sinks.insert_bucketed(rows, f"{db}.{t}", buckets, key[:1])
         counts[t] = spark.table(f"{db}.{t}").count()
     return counts
 

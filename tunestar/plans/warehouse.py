@@ -26,8 +26,8 @@ from tunestar.operators.checks import null_counts, repeated_keys
 from tunestar.operators.joins import lookup_join
 from tunestar.operators.merge import insert_new_distinct, latest_per_key
 from tunestar.operators.sequence import with_sequence_id
-from tunestar.session import output_root
-from tunestar.sources import catalog, files, tables
+from tunestar.session import checkpointed, output_root
+from tunestar.sources import catalog, files, sinks, tables
 
 EVENT_RENAMES = {
     "firstName": "first_name", "itemInSession": "item_in_session", "lastName": "last_name",
@@ -138,6 +138,17 @@ def reset(spark: SparkSession, db: str, root: str, known_users: DataFrame, bucke
     seed.sortWithinPartitions("user_id").write.mode("append").insertInto(f"{db}.users")
 
 
+def store(rows: DataFrame, db: str, table: str, overwrite: bool = False) -> None:
+    """Inserts into a stored table in that table's own layout: bucketed, sorted or plain."""
+    name = f"{db}.{table}"
+    if table in BUCKETED:
+        layout = rows.sparkSession.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Num Buckets'").first()
+        sinks.insert_bucketed(rows, name, int(layout["data_type"]), ["song_id"], overwrite=overwrite)
+    else:
+        ordered = rows.sortWithinPartitions(*SORT[table]) if table in SORT else rows
+        ordered.write.insertInto(name, overwrite=overwrite)
+
+
 def constraint_report(tables_now: dict[str, DataFrame], first_new_fact: int = 1) -> DataFrame | None:
     """NULLs in NOT NULL columns and repeated keys; reported, never fatal, in this profile.
 
@@ -177,11 +188,11 @@ def load(spark: SparkSession, records: DataFrame, log: DataFrame, known_users: D
 
     top = spark.table(f"{db}.songplays").agg(F.max("songplay_id")).first()[0] or 0
     facts = build_songplays(se, ss, start=top + 1)
-    facts.sortWithinPartitions(*SORT["songplays"]).write.insertInto(f"{db}.songplays")
+    store(facts, db, "songplays")
     for t, build in (("users", build_users), ("songs", build_songs), ("artists", build_artists)):
         rows = build(se if t == "users" else ss, spark.table(f"{db}.{t}"))
-        rows.sortWithinPartitions(*SORT[t]).write.insertInto(f"{db}.{t}")
-    build_time(se, spark.table(f"{db}.time")).sortWithinPartitions("start_time").write.insertInto(f"{db}.time")
+        store(rows, db, t)
+    store(build_time(se, spark.table(f"{db}.time")), db, "time")
 
     report_rows = constraint_report({t: spark.table(f"{db}.{t}") for t in STAR_TABLES}, first_new_fact=top + 1)
     (report_rows.write.mode("overwrite").format("parquet").option("path", f"{root}/constraint_report")
@@ -189,6 +200,29 @@ def load(spark: SparkSession, records: DataFrame, log: DataFrame, known_users: D
     return {t: spark.table(f"{db}.{t}").count() for t in TABLES}
 
 
+ERASED = ["staging_events", "songplays", "users"]
+
+
+def erase(spark: SparkSession, db: str, user_ids: list[int]) -> dict[str, tuple[int, int]]:
+    """Removes every row of the given users from the stored tables; rows without a user stay.
+
+    A table that holds such rows is replaced by its other rows, in the same layout, so no file of
+    it keeps an erased row; other tables are not written.  The rows that stay are stored in the
+    checkpoint folder first: a stop in between loses nothing, and a rerun erases the rest.
+    Returns (rows removed, rows left) of each table.
+    """
+    found = {}
+    for t in ERASED:
+        table = spark.table(f"{db}.{t}")
+        gone = F.coalesce(F.col("user_id").isin(list(user_ids)), F.lit(False))
+        removed = table.where(gone).count()
+        if removed:
+            store(checkpointed(table.where(~gone)), db, t, overwrite=True)
+            spark.catalog.refreshTable(f"{db}.{t}")
+        found[t] = (removed, spark.table(f"{db}.{t}").count())
+    return found
+
+
 def load_from_files(spark: SparkSession, song_root: str, log_root: str, known_users: DataFrame,
                     db: str, root: str, clean: bool = False, buckets: int | None = None) -> dict[str, int]:
     """The warehouse load straight from delivered JSON files: song records and log files."""
@@ -272,6 +306,14 @@ def warehouse_load(spark: SparkSession, root: str, out: str | None = None, db: s
     return report(spark, load(spark, *args, db=db, root=out, clean=True))
 
 
+def erase_users(spark: SparkSession, root: str, user_ids: tuple[int, ...] = (10, 49), out: str | None = None,
+                db: str = "warehouse_erasure") -> DataFrame:
+    """Loads the warehouse, then erases users on their request; rows removed and left by table."""
+    warehouse_load(spark, root, out or output_root(spark, "erase_users"), db)
+    return spark.createDataFrame([(t, *n) for t, n in erase(spark, db, list(user_ids)).items()],
+                                 "table_name string, rows_removed bigint, rows_left bigint")
+
+
 def warehouse_repeat_load(spark: SparkSession, root: str, out: str | None = None,
                           db: str = "warehouse_repeat") -> DataFrame:
     """The load run twice on the same input without clearing targets; sizes after the second."""

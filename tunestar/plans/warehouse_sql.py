@@ -29,3 +29,10 @@ WAREHOUSE_LOAD_SIZES = warehouse(counts(_SIZES))
 WAREHOUSE_REPEAT_LOAD_SIZES = warehouse(counts(
     [p if p[0] != "songplays" else ("songplays", "(SELECT * FROM wh_facts UNION ALL SELECT * FROM wh_facts)")
      for p in _SIZES]))
+
+ERASE_USERS = warehouse("""SELECT * FROM (
+  SELECT 'staging_events' AS table_name, {count} FROM (SELECT {uid} AS user_id FROM play_log)
+  UNION ALL SELECT 'songplays', {count} FROM wh_facts
+  UNION ALL SELECT 'users', {count} FROM wh_users)""".format(
+    uid=uid("userId"), count="count(*) FILTER (WHERE user_id IN (10, 49)) AS rows_removed, "
+                             "count(*) FILTER (WHERE user_id NOT IN (10, 49) OR user_id IS NULL) AS rows_left"))

@@ -1,6 +1,7 @@
 """Writers: Parquet (plain and partitioned), quoted CSV, JSON lines and bucketed tables."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -11,20 +12,24 @@ def write_partitioned(df: DataFrame, path: str, by: list[str], spread: list[str]
                       tasks: int | None = None, mode: str = "overwrite") -> None:
     """Parquet table partitioned into folders by ``by``, replacing earlier content.
 
-    Rows are range-partitioned on ``by`` plus the ``spread`` columns and sorted by ``by``
-    within each task.  Each task then writes a contiguous run of folders one after the
-    other, and many tasks write at once, which matters when there are thousands of small
-    folders.  Because the range also covers ``spread``, one very large folder (year 0, a
-    busy month) is cut across several tasks instead of landing in one.  Overwriting removes
-    all earlier partitions, whatever mode the session prefers.
+    Rows are range-partitioned on ``by`` plus the ``spread`` columns and sorted by them within
+    each task.  Each task then writes a contiguous run of folders one after the other.  Because
+    the range also covers ``spread``, one very large folder (year 0, a busy month) is cut across
+    several tasks instead of landing in one.  Adaptive execution merges small ranges; ``tasks``
+    fixes their number instead, which pays where thousands of folders take longer to create than
+    to fill.  Overwriting removes all earlier partitions, whatever mode the session prefers.
     """
-    spark = df.sparkSession
-    n = tasks or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                     4 * spark.sparkContext.defaultParallelism)
-    ranged = df.repartitionByRange(n, *by, *(spread or [])).sortWithinPartitions(*by)
+    order = [*by, *(spread or [])]
+    ranged = df.repartitionByRange(*([tasks] if tasks else []), *order).sortWithinPartitions(*order)
     ranged.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*by).parquet(path)
 
 
+def folder_tasks(df: DataFrame) -> int:
+    """How many tasks should write a table of thousands of small folders."""
+    spark = df.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+
+
 def write_csv_quoted(df: DataFrame, path: str, order: list[str] | None = None) -> None:
     """CSV with a header, every field in double quotes and embedded quotes doubled.
 
@@ -60,6 +65,18 @@ def save_bucketed(df: DataFrame, table: str, path: str, buckets: int, key: list[
      .bucketBy(buckets, *key).sortBy(*sort).saveAsTable(table))
 
 
+def insert_bucketed(df: DataFrame, table: str, buckets: int, key: list[str], spread: int = 4, overwrite: bool = False) -> None:
+    """Inserts into a bucketed table with at most ``spread`` files for each bucket.
+
+    Rows meet by their bucket and one of ``spread`` numbers before they are written.  Without
+    that, each task would write a file for every bucket it holds.  A key with very many rows is
+    written by up to ``spread`` tasks.
+    """
+    columns = df.columns
+    placed = df.withColumn("_bucket", F.pmod(F.hash(*key), F.lit(buckets))).withColumn("_part", F.pmod(F.xxhash64(*columns), F.lit(spread)))
+    placed.repartition("_bucket", "_part").select(*columns).write.insertInto(table, overwrite=overwrite)
+
+
 def save_sorted(df: DataFrame, table: str, path: str, sort: list[str], mode: str = "append") -> None:
     """Catalog table at ``path`` whose files are sorted by ``sort`` (min/max skipping on read)."""
     out = df.sortWithinPartitions(*sort) if sort else df

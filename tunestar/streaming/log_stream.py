@@ -39,8 +39,11 @@ def deliver(log: DataFrame, landing: str, delivery: str) -> None:
 
 
 def read_deliveries(spark: SparkSession, landing: str, max_files_per_trigger: int) -> DataFrame:
-    """A stream of log rows from every JSON file landing anywhere under ``landing``."""
-    return (spark.readStream.schema(schemas.PLAY_LOG).option("recursiveFileLookup", "true")
+    """A stream of log rows from every JSON file landing anywhere under ``landing``.
+
+    A malformed line stops the stream, as it stops a batch load.
+    """
+    return (spark.readStream.schema(schemas.PLAY_LOG).option("mode", "FAILFAST").option("recursiveFileLookup", "true")
             .option("maxFilesPerTrigger", max_files_per_trigger).json(landing))
 
 
