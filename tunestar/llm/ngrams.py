@@ -27,13 +27,16 @@ from tunestar.llm.near_texts import ODD, mixed
 
 TRAIN, WEIGHTS, SCORE = 0, 1, 2  # what a document is for: counts, mixture weights, nothing
 START, END = np.uint64(1), np.uint64(2)  # marks around a text; words hash to values beyond
+# Runs of words keep 55 bits of their hash: of a trillion runs, one in 36,000 shares its key.  The
+# empty low byte is not stored when runs travel.
+HIGH, NOT_ZERO = np.uint64(2**64 - 256), np.uint64(256)
 STEPS = 65  # context frequencies fall into one bucket for each power of two
 FINE = 4  # log-probabilities are binned in quarters of a power of two to learn the weights
 
 
 def packed(values: np.ndarray) -> bytes:
     """Integers byte plane by byte plane, compressed: unused high bytes cost nothing."""
-    return zstandard.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), 3)
 
 
 def unpacked(data: bytes, kind: str) -> np.ndarray:
@@ -81,7 +84,7 @@ class Grams:
         self.keys = [seq]
         for k in range(1, order):
             longer = np.zeros(len(seq), np.uint64)
-            longer[k:] = mixed(self.keys[-1][:-1][k - 1:] * ODD + seq[k:] + np.uint64(k)) | np.uint64(4)
+            longer[k:] = mixed(self.keys[-1][:-1][k - 1:] * ODD + seq[k:] + np.uint64(k)) & HIGH | NOT_ZERO
             self.keys.append(np.where(at >= k, longer, 0))
 
 
