@@ -1,6 +1,6 @@
 """Every job by name, for the command line: ``python -m tunestar run <job> <root>``."""
 
-from tunestar.plans import analytics, approx, history, lake, listening, quality, recommendations, relational, serving, warehouse
+from tunestar.plans import absence, analytics, approx, history, lake, late_songs, listening, quality, recommendations, relational, serving, warehouse
 from tunestar.streaming import jobs as streams
 
 JOBS = {
@@ -25,7 +25,7 @@ JOBS = {
         analytics.daily_active_users, analytics.users_on_both_levels, analytics.session_playlists,
         analytics.user_engagement, analytics.level_changes, analytics.session_gaps,
         recommendations.song_recommendations, listening.song_listening_time, listening.complete_songplays,
-        listening.listening_cube, history.user_history_load,
+        listening.listening_cube, history.user_history_load, late_songs.late_songs_load, absence.absence_forecast,
         quality.late_arrival_report, quality.duplicate_events_report, quality.shared_sessions,
         quality.event_quarantine, quality.input_file_manifest, quality.artist_location_conflicts,
         quality.song_record_conflicts, quality.star_not_null_check, quality.star_key_conflicts,
