@@ -118,6 +118,13 @@ def test_vectors_link_within_a_label_only(spark):
     assert {r[0]: (r[1], r[2]) for r in found} == {1: (3, 1), 2: (3, 1), 8: (3, 1), 9: (3, 1), **{i: (0, i) for i in (3, 4, 5, 6, 7, 10)}}
 
 
+@pytest.mark.parametrize("kind,one,two", [("string", "news", "code"), ("long", 2 ** 40, 2 ** 40 + 1)])
+def test_labels_of_any_type(spark, kind, one, two):
+    rows = [(1, [1.0, 0.0], one), (2, [1.0, 0.1], one), (3, [1.0, 0.0], two), (4, [1.0, 0.05], two)]
+    found = near_vectors.near_vectors(spark.createDataFrame(rows, f"vec_id long, embedding array<float>, label {kind}")).collect()
+    assert {r[0]: (r[1], r[2]) for r in found} == {1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3)}
+
+
 def test_licenses_and_secrets(spark):
     # Made-up credentials.
     rows = [(1, "Released under the MIT License.", "a"), (2, "GNU Lesser General Public License, version 3", "a"), (3, None, None),

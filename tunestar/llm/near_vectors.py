@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tunestar.llm.common import stored
 from tunestar.llm.components import components
@@ -140,7 +141,7 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.93, recall: float = 0
     Vectors without label or direction link with nothing.  Equal vectors of a label count as
     links to each other and are compared once for all.  Cells with many vectors or visitors
     are split into blocks of about ``block`` each way.  Ids must be distinct whole numbers; rows
-    with a NULL id stay as they are, without links.  Vectors of one label must have one length.
+    with a NULL id stay as they are, without links.  Labels are of any type that Spark can group by.  Vectors of one label must have one length.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"),
                           F.col(vector_col).alias("vector"))
@@ -160,7 +161,8 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.93, recall: float = 0
             if len(b):
                 x = unit(np.stack(b["vector"]))
                 yield b.assign(cell=index.cell(x), visits=index.visited(x))
-    filed = stored(leaders.mapInPandas(file, "id long, label int, copies long, vector array<double>, cell long, visits array<long>"), "cells")
+    places = T.StructType([*leaders.schema, T.StructField("cell", T.LongType()), T.StructField("visits", T.ArrayType(T.LongType()))])
+    filed = stored(leaders.mapInPandas(file, places), "cells")
     homes = filed.select("id", "label", "copies", "vector", "cell", F.lit(True).alias("home"))
     guests = filed.select("id", "label", "copies", "vector", F.explode("visits").alias("cell"), F.lit(False).alias("home"))
     sizes = (homes.groupBy("label", "cell").agg(F.ceil(F.count(F.lit(1)) / block).alias("nh"))
