@@ -2,11 +2,12 @@
 
 A suffix matters only through its first ``DEPTH`` bytes.  Suffixes are dealt out by an anchor,
 the 24 bytes with the smallest hash inside that depth, which equal windows share wherever they
-stand.  Neighbouring windows with one anchor form a run.  Runs with equal text need no sorting:
-all but those of the smallest id go.  One run of each text is sorted if its anchor also has
-other texts.  Each bucket sorts these suffixes by eight bytes at a time, most significant first,
-and goes on only with groups that are still equal.  The groups left at full depth are exactly
-the repeated windows.
+stand.  Neighbouring windows with one anchor form a run.  Blocks of documents first learn which
+of their anchors others have too; only runs with such anchors travel, each distinct text of a
+block once.  Hashes just bring runs together, and sorting decides: eight bytes at a time, most
+significant first, going on only with groups that are still equal.  Whole runs are sorted
+first, as copies agree in them, then the windows of those that differ.  The groups left at full
+depth are exactly the repeated windows.
 """
 
 import uuid
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,11 +42,11 @@ def pack(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
         yield block(rows)
 
 
-def runs(text: bytes, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring windows with one anchor: start and end of their text, anchor hash,
-    document, and a digest of the text."""
-    whole, hashes = np.empty(0, np.int64), np.empty(0, np.uint64)
-    n, none = len(text) - DEPTH + 1, (whole, whole, hashes, whole, hashes)
+def runs(text: bytes, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of neighbouring windows with one anchor: start and size of their text, anchor hash and
+    document, in the order of the text."""
+    whole, n = np.empty(0, np.int64), len(text) - DEPTH + 1
+    none = whole, whole, np.empty(0, np.uint64), whole
     if n <= 0:
         return none
     word = np.ndarray((len(text) - 7,), "<u8", text, strides=(1,))
@@ -60,132 +62,148 @@ def runs(text: bytes, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nda
     if not len(start):
         return none
     low, doc = low[start], doc[start]
-    first = np.flatnonzero(np.r_[True, (low[1:] != low[:-1]) | (doc[1:] != doc[:-1])])
-    begin, end = start[first], start[np.r_[first[1:], len(start)] - 1] + DEPTH
-    digest = (end - begin).astype(np.uint64)
-    for at in (begin, begin + GRAM, end - 2 * GRAM, end - GRAM):  # covers the longest run, 76 bytes
-        digest = mixed(digest * ODD + gram[at])
-    return begin, end, gram[low[first]], doc[first], digest
+    first = np.flatnonzero(changes(low, doc))
+    begin, last = start[first], start[np.r_[first[1:], len(start)] - 1]
+    return begin, last + DEPTH - begin, gram[low[first]], doc[first]
 
 
-def bucket_of(keys: np.ndarray, parts: int) -> np.ndarray:
-    return ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+def changes(*keys: np.ndarray) -> np.ndarray:
+    """Where any of the ``keys`` differs from the value before."""
+    return np.r_[True, np.logical_or.reduce([k[1:] != k[:-1] for k in keys])][:len(keys[0])]
 
 
-def changes(*keys: np.ndarray) -> np.ndarray:
-    """Where any of the sorted ``keys`` differs from the value before."""
-    return np.r_[True, np.logical_or.reduce([k[1:] != k[:-1] for k in keys])]
+def placed(anchors: np.ndarray, parts: int) -> np.ndarray:
+    """Anchors as their bucket, in the high half, and half of their hash.
+
+    That half is enough: anchors that share it by chance only sort some texts more.
+    """
+    bucket = (anchors >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+    return bucket << np.uint64(32) | anchors & np.uint64(2**32 - 1)
 
 
-ASKED = "bucket int, block long, keys binary, digests binary, ids binary"
+def bucket_edges(keys: np.ndarray, parts: int) -> np.ndarray:
+    """Where each bucket begins in sorted ``keys``, and the end of the last one."""
+    return np.searchsorted(keys, np.arange(parts + 1, dtype=np.uint64) << np.uint64(32))
 
 
 def ask(batches: Iterator[pd.DataFrame], parts: int) -> Iterator[pd.DataFrame]:
-    """Each block's distinct run texts for every bucket, with the smallest id that has them.
-
-    Half of an anchor's hash is enough here: a chance match only sorts some texts more.
-    """
+    """Each block's distinct anchors for every bucket."""
     for batch in batches:
         for _, row in batch.iterrows():
-            _, _, key, doc, digest = runs(row["text"], np.asarray(row["sizes"], np.int64))
-            order = np.lexsort((doc, digest, key))
-            if len(order):
-                order = order[changes(key[order], digest[order])]
-            cuts = np.searchsorted(bucket_of(key[order], parts), np.arange(1, parts))
-            columns = [np.split(x, cuts) for x in (key[order].astype("<u4"), digest[order], np.asarray(row["ids"], np.int64)[doc[order]])]
-            yield pd.DataFrame([(b, row["block"], *(x.tobytes() for x in some)) for b, some in enumerate(zip(*columns)) if len(some[0])],
-                               columns=["bucket", "block", "keys", "digests", "ids"])
-
-
-def shared(keys: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    """For each block, the digests of texts that a smaller id of another block has (gone), and of
-    those that must be sorted, as their anchor has other texts too (open)."""
-    key, digest = np.frombuffer(b"".join(rows["keys"]), "<u4"), np.frombuffer(b"".join(rows["digests"]), np.uint64)
-    owner = np.frombuffer(b"".join(rows["ids"]), np.int64)
-    order = np.lexsort((owner, digest, key))
-    anchor, text = changes(key[order]), changes(key[order], digest[order])
-    least = owner[order][text]
-    heads = np.flatnonzero(anchor[text])
-    mixed_owners = np.maximum.reduceat(least, heads) > np.minimum.reduceat(least, heads)
-    which = np.empty(len(order), np.int64)
-    which[order] = np.cumsum(text) - 1
-    gone = least[which] < owner
-    to_sort = ~gone & mixed_owners[np.cumsum(anchor[text]) - 1][which]
-    cuts = np.cumsum([len(k) // 4 for k in rows["keys"]])[:-1]
-    return pd.DataFrame([(b, d[g].tobytes(), d[o].tobytes()) for b, d, g, o in zip(
-        rows["block"], *(np.split(x, cuts) for x in (digest, gone, to_sort))) if g.any() or o.any()], columns=["block", "gone", "open"])
-
-
-WINDOWS = "bucket int, block long, ids binary, starts binary, sizes binary, text binary"
-
-
-def windows(block: pd.DataFrame, common: pd.DataFrame, parts: int) -> pd.DataFrame:
-    """The runs to sort, for the buckets of their anchors, and the ranges that are settled as a
-    smaller id has the same run; these go on without text."""
-    row = block.iloc[0]
-    text, ids = row["text"], np.asarray(row["ids"], np.int64)
-    begin, end, key, doc, digest = runs(text, np.asarray(row["sizes"], np.int64))
-    gone, to_sort = (np.isin(digest, np.frombuffer(b"".join(common[c]), np.uint64)) for c in ("gone", "open"))
-    names, which = np.unique(digest, return_inverse=True)
-    owner, least = ids[doc], np.full(len(names), np.iinfo(np.int64).max)
-    np.minimum.at(least, which, owner)
-    gone |= least[which] < owner
-    out = []
-    if gone.any():
-        a, b = begin[gone], end[gone]
-        cut_at = np.flatnonzero(a[1:] > b[:-1])
-        a, b = a[np.r_[0, cut_at + 1]], b[np.r_[cut_at, len(b) - 1]]
-        out.append((row["block"] % parts, row["block"], b"", a.astype("<u4").tobytes(), (b - a).astype("<u4").tobytes(), b""))
-    mine, bucket = np.flatnonzero(to_sort & ~gone), bucket_of(key, parts)
-    mine = mine[np.argsort(bucket[mine], kind="stable")]
-    for part in np.split(mine, np.flatnonzero(np.diff(bucket[mine])) + 1):
-        if len(part):
-            out.append((bucket[part[0]], row["block"], owner[part].tobytes(), begin[part].astype("<u4").tobytes(),
-                        (end - begin)[part].astype("<u4").tobytes(), b"".join(text[i:j] for i, j in zip(begin[part].tolist(), end[part].tolist()))))
-    return pd.DataFrame(out, columns=["bucket", "block", "ids", "starts", "sizes", "text"])
-
-
-def repeated(text: bytes, at: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """Which of the windows at ``at`` an owner with a smaller id has too."""
+            keys = np.unique(placed(runs(row["text"], np.asarray(row["sizes"], np.int64))[2], parts))
+            edge = bucket_edges(keys, parts)
+            yield pd.DataFrame([(b, row["block"], keys[edge[b]:edge[b + 1]].astype("<u4").tobytes()) for b in np.flatnonzero(np.diff(edge))],
+                               columns=["bucket", "block", "keys"])
+
+
+def shared(rows: pd.DataFrame) -> pd.DataFrame:
+    """For each block of one bucket, a bit for every anchor: whether another block has it too."""
+    _, which, n = np.unique(np.frombuffer(b"".join(rows["keys"]), "<u4"), return_inverse=True, return_counts=True)
+    bits = np.split(n[which] > 1, np.cumsum([len(k) // 4 for k in rows["keys"]])[:-1])
+    return pd.DataFrame({"block": rows["block"], "bucket": rows["bucket"], "bits": [np.packbits(b).tobytes() for b in bits]})
+
+
+def first_equal(text: bytes, at: np.ndarray, size: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """For each of the strings at ``at``, the number of the first one that equals it.
+
+    Only strings of one ``group`` are compared, and these must have one size.
+    """
     word = np.ndarray((len(text) + 1,), ">u8", text + bytes(8), strides=(1,))
-    found, live, group = np.zeros(len(at), bool), np.arange(len(at)), np.zeros(len(at), np.int64)
-    for depth in range(0, DEPTH, 8):
-        digit = word[at[live] + depth].astype(np.uint64) >> np.uint64(8 * max(0, depth + 8 - DEPTH))
+    first = live = np.arange(len(at))
+    first = first.copy()
+    for depth in range(0, int(size.max(initial=0)), 8):
+        left = size[live] - depth
+        digit = word[np.minimum(at[live] + depth, len(text))].astype(np.uint64) >> (8 * np.clip(8 - left, 0, 7)).astype(np.uint64)
+        digit[left <= 0] = 0
         order = np.lexsort((digit, group))
         live, group, digit = live[order], group[order], digit[order]
-        new = np.r_[True, (group[1:] != group[:-1]) | (digit[1:] != digit[:-1])]
-        group = np.cumsum(new) - 1
+        group = np.cumsum(changes(group, digit)) - 1
         keep = np.bincount(group)[group] > 1
         live, group = live[keep], group[keep]
         if not len(live):
-            return found
-    least = np.full(group.max() + 1, np.iinfo(np.int64).max)
-    np.minimum.at(least, group, owner[live])
-    found[live] = least[group] < owner[live]
-    return found
+            return first
+    first[live] = live[np.flatnonzero(changes(group))][np.cumsum(changes(group)) - 1]
+    return first
+
+
+SENT = "bucket int, block long, ids binary, keys binary, sizes binary, places binary, starts binary, text binary"
 
 
-def sort_bucket(keys: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+def send(block: pd.DataFrame, common: pd.DataFrame, parts: int) -> pd.DataFrame:
+    """The distinct texts of runs with shared anchors, for the buckets of these, with all their
+    places in the document of the smallest id.
+
+    Places in other documents of the block are settled; they go on as ranges without text.
+    """
+    row = block.iloc[0]
+    text, ids = row["text"], np.asarray(row["ids"], np.int64)
+    begin, size, anchor, doc = runs(text, np.asarray(row["sizes"], np.int64))
+    owner, (names, which) = ids[doc], np.unique(placed(anchor, parts), return_inverse=True)
+    edge, meets = bucket_edges(names, parts), np.zeros(len(names), bool)
+    for b, bits in zip(common["bucket"], common["bits"]):
+        meets[edge[b]:edge[b + 1]] = np.unpackbits(np.frombuffer(bits, np.uint8), count=edge[b + 1] - edge[b])
+    earliest = np.full(len(names), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, which, owner)
+    meets[which[owner > earliest[which]]] = True
+    mine = np.flatnonzero(meets[which])
+    begin, size, owner, key = begin[mine], size[mine], owner[mine], names[which[mine]]
+    first = first_equal(text, begin, size, key << np.uint64(7) | size.astype(np.uint64))  # runs have 76 bytes at most
+    gone, out = owner[first] < owner, []
+    if gone.any():
+        out.append((row["block"] % parts, row["block"], b"", b"", size[gone].astype("<u4").tobytes(), b"", begin[gone].astype("<u4").tobytes(), b""))
+    here = np.flatnonzero(~gone)
+    here = here[np.lexsort((first[here], key[here]))]
+    head = np.flatnonzero(changes(first[here]))
+    places, one = np.diff(np.r_[head, len(here)]), here[head]
+    edge, place = bucket_edges(key[one], parts), np.r_[head, len(here)]
+    for b in np.flatnonzero(np.diff(edge)):
+        i, j = edge[b], edge[b + 1]
+        some = one[i:j]
+        texts = b"".join(text[x:y] for x, y in zip(begin[some].tolist(), (begin + size)[some].tolist()))
+        out.append((b, row["block"], owner[some].tobytes(), key[some].astype("<u4").tobytes(), size[some].astype("<u4").tobytes(),
+                    places[i:j].astype("<u4").tobytes(), begin[here[place[i]:place[j]]].astype("<u4").tobytes(), zstandard.compress(texts)))
+    return pd.DataFrame(out, columns=["bucket", "block", "ids", "keys", "sizes", "places", "starts", "text"])
+
+
+def repeated(text: bytes, size: np.ndarray, key: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ranges of the given runs, which stand one after another in ``text``, that an owner with a
+    smaller id has too: number of the run, start and end within it."""
+    by_owner = np.argsort(owner, kind="stable")
+    at, size, key, owner = (np.cumsum(size) - size)[by_owner], size[by_owner], key[by_owner], owner[by_owner]
+    first = first_equal(text, at, size, key << np.uint64(7) | size.astype(np.uint64))
+    gone = owner[first] < owner
+    whole, rest = np.flatnonzero(gone), np.flatnonzero(~gone)
+    _, which, n = np.unique(key[rest], return_inverse=True, return_counts=True)
+    rest = rest[n[which] > 1]
+    windows = size[rest] - DEPTH + 1
+    run = np.repeat(rest, windows)
+    inner = np.arange(len(run)) - np.repeat(np.cumsum(windows) - windows, windows)
+    first = first_equal(text, at[run] + inner, np.full(len(run), DEPTH), key[run])
+    hit = np.flatnonzero(owner[run[first]] < owner[run])
+    run, inner = run[hit], inner[hit]
+    head = np.flatnonzero(changes(run, inner - np.arange(len(inner))))
+    tail = np.r_[head[1:], len(run)][:len(head)] - 1
+    return (by_owner[np.r_[whole, run[head]]], np.r_[np.zeros(len(whole), np.int64), inner[head]],
+            np.r_[size[whole], inner[tail] + DEPTH])
+
+
+def sort_bucket(rows: pd.DataFrame) -> pd.DataFrame:
     """The byte ranges of each block that repeat earlier documents."""
-    rows = rows.reset_index(drop=True)
-    starts, sizes = ([np.frombuffer(x, "<u4").astype(np.int64) for x in rows[c]] for c in ("starts", "sizes"))
-    out = [(b, s.astype("<u4").tobytes(), (s + n).astype("<u4").tobytes()) for b, t, s, n in zip(rows["block"], rows["text"], starts, sizes) if not t]
-    open_rows = [i for i, t in enumerate(rows["text"]) if t]
-    if open_rows:
-        size = np.concatenate([sizes[i] for i in open_rows])
-        count, base = size - DEPTH + 1, np.cumsum(size) - size
-        inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        owner = np.repeat(np.concatenate([np.frombuffer(rows["ids"][i], np.int64) for i in open_rows]), count)
-        hit = repeated(b"".join(rows["text"][i] for i in open_rows), np.repeat(base, count) + inner, owner)
-        block = np.repeat(np.repeat(rows["block"].to_numpy()[open_rows], [len(sizes[i]) for i in open_rows]), count)[hit]
-        start = (np.repeat(np.concatenate([starts[i] for i in open_rows]), count) + inner)[hit]
-        if len(start):
-            edge = np.r_[True, (block[1:] != block[:-1]) | (start[1:] != start[:-1] + 1)]
-            head = np.flatnonzero(edge)
-            tail = np.r_[head[1:], len(start)] - 1
-            block, start, end = block[head], start[head], start[tail] + DEPTH
-            for b in np.unique(block):
-                out.append((b, start[block == b].astype("<u4").tobytes(), end[block == b].astype("<u4").tobytes()))
+    settled = rows[rows["text"].str.len() == 0]
+    out = [(b, s, (np.frombuffer(s, "<u4") + np.frombuffer(n, "<u4")).tobytes()) for b, s, n in zip(settled["block"], settled["starts"], settled["sizes"])]
+    rows = rows[rows["text"].str.len() > 0]
+    if len(rows):
+        size, places, starts = (np.frombuffer(b"".join(rows[c]), "<u4").astype(np.int64) for c in ("sizes", "places", "starts"))
+        key, owner = np.frombuffer(b"".join(rows["keys"]), "<u4").astype(np.uint64), np.frombuffer(b"".join(rows["ids"]), np.int64)
+        block = np.repeat(np.arange(len(rows)), [len(n) // 4 for n in rows["sizes"]])
+        run, start, end = repeated(b"".join(map(zstandard.decompress, rows["text"])), size, key, owner)
+        order = np.argsort(run, kind="stable")
+        run, start, end = run[order], start[order], end[order]
+        n = places[run]  # a range is removed at every place of its run
+        at = starts[np.repeat((np.cumsum(places) - places)[run] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        start, end, edge = at + np.repeat(start, n), at + np.repeat(end, n), np.searchsorted(np.repeat(block[run], n), np.arange(len(rows) + 1))
+        out += [(b, start[i:j].astype("<u4").tobytes(), end[i:j].astype("<u4").tobytes())
+                for b, i, j in zip(rows["block"], edge[:-1], edge[1:]) if j > i]
     return pd.DataFrame(out, columns=["block", "starts", "ends"])
 
 
@@ -214,15 +232,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     input.  NULL texts are empty; rows that share an id never remove each other's text; rows
     without an id are left out.
     """
-    parts = buckets(docs)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     blocks = stored(rows.mapInPandas(lambda b: pack(b, block_bytes), "block long, ids array<long>, sizes array<int>, text binary"), "texts")
-    asked = blocks.mapInPandas(lambda b: ask(b, parts), ASKED)
-    common = asked.groupBy("bucket").applyInPandas(shared, "block long, gone binary, open binary")
+    parts = max(buckets(docs), blocks.count() // 2)  # buckets grow in number with the texts, not in size
+    asked = blocks.mapInPandas(lambda b: ask(b, parts), "bucket int, block long, keys binary")
+    common = asked.groupBy("bucket").applyInPandas(shared, "block long, bucket int, bits binary")
 
-    def send(keys: tuple, block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        return windows(block, found, parts) if len(block) else pd.DataFrame(columns=["bucket", "block", "ids", "starts", "sizes", "text"])
-    sent = blocks.groupBy("block").cogroup(common.groupBy("block")).applyInPandas(send, WINDOWS)
+    def meet(keys: tuple, block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        return send(block, found, parts)
+    sent = blocks.groupBy("block").cogroup(common.groupBy("block")).applyInPandas(meet, SENT)
     found = sent.groupBy("bucket").applyInPandas(sort_bucket, "block long, starts binary, ends binary")
 
     def finish(keys: tuple, block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
