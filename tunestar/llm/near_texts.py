@@ -259,9 +259,17 @@ def split_crowded(members: DataFrame, leaders: DataFrame, docs: DataFrame, parts
         rare.select(F.col("col").alias("band"), "id", "n_shingles", F.col("n_shingles") - F.col("pos")))
 
 
-def open_buckets(members: DataFrame, parts: DataFrame, done: int) -> DataFrame:
+def open_buckets(members: DataFrame, parts: DataFrame, done: int, share: int = 1000) -> DataFrame:
     """``members`` of buckets with several components and members beyond the first ``done`` that
-    were not yet compared with the rest, with their component and their rank in the bucket."""
+    were not yet compared with the rest, with their component and their rank in the bucket.
+
+    Tasks rank shares of a bucket with about ``share`` members each, one share after the other.
+    """
     named, several = with_components(members.select("band", "id", "n_shingles", "rest"), parts)
-    ranked = named.join(several.where(F.col("n") > done + 1), "band", "left_semi")
-    return stored(ranked.withColumn("rank", F.row_number().over(Window.partitionBy("band").orderBy("id"))), "open")
+    ranked = named.join(several.where(F.col("n") > done + 1), "band")
+    ranked = ranked.withColumn("share", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / share)))
+    before = F.sum("size").over(Window.partitionBy("band").orderBy("share")) - F.col("size")
+    sizes = ranked.where(F.col("n") > share).groupBy("band", "share").agg(F.count(F.lit(1)).alias("size")).select("band", "share", before.alias("before"))
+    rank = F.row_number().over(Window.partitionBy("band", "share").orderBy("id"))
+    ranked = ranked.withColumn("rank", rank).join(sizes, ["band", "share"], "left")
+    return stored(ranked.withColumn("rank", F.col("rank") + F.coalesce("before", F.lit(0))).drop("n", "share", "before"), "open")
