@@ -1,6 +1,6 @@
 """What the corpus operators share: table access, document folds, materialised steps, words."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 import regex
@@ -44,6 +44,23 @@ def buckets(df: DataFrame) -> int:
     return 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def gathered(items: Column, state: Column, none: Column, step: Callable[[Column, Column], tuple[Column, Column]], chunk: int = 128) -> Column:
+    """The lists that ``step`` gives for each of ``items``, joined into one.
+
+    ``step`` takes a running state and an item and returns the next state and a list.  Every
+    ``chunk`` items share a short list of their own, so that the long one is copied seldom.
+    """
+    def add(acc: Column, item: Column) -> Column:
+        after, some = step(acc["state"], item)
+        return F.struct(after.alias("state"), F.concat(acc["out"], some).alias("out"))
+
+    def add_chunk(acc: Column, begin: Column) -> Column:
+        part = F.aggregate(F.slice(items, begin, chunk), F.struct(acc["state"].alias("state"), none.alias("out")), add)
+        return F.transform(F.array(part), lambda p: F.struct(p["state"].alias("state"), F.concat(acc["out"], p["out"]).alias("out")))[0]
+    begins = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(chunk))
+    return F.aggregate(begins, F.struct(state.alias("state"), none.alias("out")), add_chunk, lambda acc: acc["out"])
+
+
 # Bytes that separate ASCII words (everything below 0x80 but digits and letters), as blanks;
 # capital letters become small.  Bytes of other characters stay, so they belong to words.
 ALNUM = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))

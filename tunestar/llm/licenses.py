@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunestar.llm.common import gathered
+
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -198,9 +200,9 @@ def outermost(found: Column) -> Column:
     exactly if it does not end beyond all of them.
     """
     ordered = F.array_sort(F.transform(found, lambda d: F.struct(d["start"].alias("start"), (-d["end"]).alias("back"), d["rule"].alias("rule"), d.alias("d"))))
-    start = F.struct(F.lit(0).alias("reach"), F.expr(f"cast(array() as array<{DETECTION}>)").alias("kept"))
-    return F.aggregate(ordered, start, lambda acc, x: F.when(x["d"]["end"] > acc["reach"], F.struct(
-        x["d"]["end"].alias("reach"), F.concat(acc["kept"], F.array(x["d"])).alias("kept"))).otherwise(acc), lambda acc: acc["kept"])
+    none = F.expr(f"cast(array() as array<{DETECTION}>)")
+    return gathered(ordered, F.lit(0), none, lambda reach, x: (
+        F.greatest(reach, x["d"]["end"]), F.when(x["d"]["end"] > reach, F.array(x["d"])).otherwise(none)))
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", signatures: list[Rule] | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ copied example, one that stays with its owner looks live.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunestar.llm.common import stored
+from tunestar.llm.common import gathered, stored
 
 # Kind, pattern, group that holds the value, and the least length of that value.
 KINDS = [
@@ -33,16 +33,14 @@ def matches(text: Column, rank: int) -> Column:
     none = F.expr(f"cast(array() as array<{SPAN}>)")
     whole, value = (F.regexp_extract_all(text, F.lit(pattern), F.lit(g)) for g in (0, group))
     parts = F.arrays_zip(F.slice(F.split(text, pattern, -1), 1, F.size(whole)).alias("before"), whole.alias("whole"), value.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
 
-    def add(acc: Column, m: Column) -> Column:
-        begin = acc["at"] + F.length(m["before"])
+    def add(at: Column, m: Column) -> tuple[Column, Column]:
+        begin = at + F.length(m["before"])
         end = begin + F.length(m["whole"])
         span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"),
                         F.sha2(m["value"], 256).alias("value_hash"))
-        return F.struct(end.alias("at"), F.when(F.length(m["value"]) >= least, F.concat(acc["found"], F.array(span)))
-                        .otherwise(acc["found"]).alias("found"))
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, add, lambda acc: acc["found"])).otherwise(none)
+        return end, F.when(F.length(m["value"]) >= least, F.array(span)).otherwise(none)
+    return F.when(text.rlike(pattern), gathered(parts, F.lit(0), none, add)).otherwise(none)
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source",
