@@ -54,11 +54,13 @@ def gathered(items: Column, state: Column, none: Column, step: Callable[[Column,
         after, some = step(acc["state"], item)
         return F.struct(after.alias("state"), F.concat(acc["out"], some).alias("out"))
 
-    def add_chunk(acc: Column, begin: Column) -> Column:
-        part = F.aggregate(F.slice(items, begin, chunk), F.struct(acc["state"].alias("state"), none.alias("out")), add)
-        return F.transform(F.array(part), lambda p: F.struct(p["state"].alias("state"), F.concat(acc["out"], p["out"]).alias("out")))[0]
-    begins = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(chunk))
-    return F.aggregate(begins, F.struct(state.alias("state"), none.alias("out")), add_chunk, lambda acc: acc["out"])
+    def joined(known: Column) -> Column:
+        def add_chunk(acc: Column, begin: Column) -> Column:
+            part = F.aggregate(F.slice(known, begin, chunk), F.struct(acc["state"].alias("state"), none.alias("out")), add)
+            return F.transform(F.array(part), lambda p: F.struct(p["state"].alias("state"), F.concat(acc["out"], p["out"]).alias("out")))[0]
+        begins = F.sequence(F.lit(1), F.greatest(F.size(known), F.lit(1)), F.lit(chunk))
+        return F.aggregate(begins, F.struct(state.alias("state"), none.alias("out")), add_chunk, lambda acc: acc["out"])
+    return F.transform(F.array(items), joined)[0]  # items are computed once, not for every chunk
 
 
 # Bytes that separate ASCII words (everything below 0x80 but digits and letters), as blanks;
