@@ -1,6 +1,7 @@
 """Removal of repeated passages, step by step without Spark, on texts made up for the tests."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -50,3 +51,18 @@ def test_bytes_decide_where_all_hashes_clash(texts, monkeypatch):
     monkeypatch.setattr(repeats, "mixed", lambda x: np.zeros_like(x))
     monkeypatch.setattr(repeats, "ODD", np.uint64(0))
     assert kept_by_steps(texts) == kept_by_scan(texts)
+
+
+def test_windows_sorted_in_parts_equal_a_scan(texts, monkeypatch):
+    monkeypatch.setattr(repeats, "WINDOWS", 50)
+    assert kept_by_steps(texts) == kept_by_scan(texts)
+
+
+def test_memory_of_a_large_bucket_is_bounded():
+    runs, size = 150_000, 76
+    text = np.random.default_rng(4).integers(97, 123, runs * size, np.uint8).tobytes()
+    tracemalloc.start()
+    found = repeats.repeated(text, np.full(runs, size), np.arange(runs, dtype=np.uint64) // 2, np.arange(runs))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert not len(found[0]) and peak < 200e6

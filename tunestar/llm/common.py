@@ -19,16 +19,20 @@ def fold(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+LONG_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 4}
+
+
+def stored(df: DataFrame, name: str, long_rows: bool = False) -> DataFrame:
     """``df`` written once as Parquet in the shared checkpoint folder and read back.
 
     Cuts lineage: later steps and retries after a lost executor read the files.  Sessions
     without ``spark.checkpoint.dir`` use a folder under their warehouse, which is shared too.
+    ``long_rows`` is for rows of megabytes: tasks write and read few of them at a time.
     """
     spark = df.sparkSession
     base = spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse_root(spark)}/checkpoints"
     path = fresh_folder(base, name)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.options(compression="zstd", **(LONG_ROWS if long_rows else {})).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

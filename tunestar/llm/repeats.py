@@ -11,7 +11,7 @@ depth are exactly the repeated windows.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,6 +23,7 @@ from tunestar.llm.common import buckets, stored
 from tunestar.llm.near_texts import ODD, mixed
 
 DEPTH, GRAM = 50, 24
+WINDOWS = 1_000_000  # windows that a task sorts at once
 
 
 def pack(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
@@ -165,6 +166,23 @@ def send(block: pd.DataFrame, common: pd.DataFrame, parts: int) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["bucket", "block", "ids", "keys", "sizes", "places", "starts", "text"])
 
 
+def window_parts(text: bytes, start: Callable[[np.ndarray], np.ndarray], total: int) -> Iterator[np.ndarray]:
+    """The numbers of ``total`` windows in parts of about ``WINDOWS``; equal windows share a part.
+
+    ``start`` gives the places of numbered windows in ``text``.
+    """
+    parts = -(-total // WINDOWS)
+    if parts < 2:
+        yield np.arange(total)
+        return
+    word, part = np.ndarray((len(text) - 7,), "<u8", text, strides=(1,)), np.empty(total, np.uint16)
+    for i in range(0, total, WINDOWS):
+        at = start(np.arange(i, min(i + WINDOWS, total)))
+        part[i:i + WINDOWS] = mixed(mixed(word[at] * ODD) + word[at + DEPTH // 2] * ODD ^ mixed(word[at + DEPTH - 8] + ODD)) % np.uint64(parts)
+    for p in range(parts):
+        yield np.flatnonzero(part == p)
+
+
 def repeated(text: bytes, size: np.ndarray, key: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ranges of the given runs, which stand one after another in ``text``, that an owner with a
     smaller id has too: number of the run, start and end within it."""
@@ -175,12 +193,22 @@ def repeated(text: bytes, size: np.ndarray, key: np.ndarray, owner: np.ndarray)
     whole, rest = np.flatnonzero(gone), np.flatnonzero(~gone)
     _, which, n = np.unique(key[rest], return_inverse=True, return_counts=True)
     rest = rest[n[which] > 1]
+    hits = [np.empty(0, np.int64)]
     windows = size[rest] - DEPTH + 1
-    run = np.repeat(rest, windows)
-    inner = np.arange(len(run)) - np.repeat(np.cumsum(windows) - windows, windows)
-    first = first_equal(text, at[run] + inner, np.full(len(run), DEPTH), key[run])
-    hit = np.flatnonzero(owner[run[first]] < owner[run])
-    run, inner = run[hit], inner[hit]
+    before = np.cumsum(windows) - windows
+
+    def places(number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        i = np.searchsorted(before, number, "right") - 1
+        return rest[i], number - before[i]
+
+    def start(number: np.ndarray) -> np.ndarray:
+        run, inner = places(number)
+        return at[run] + inner
+    for number in window_parts(text, start, int(windows.sum())):
+        run, inner = places(number)
+        first = first_equal(text, at[run] + inner, np.full(len(run), DEPTH), key[run])
+        hits.append(number[owner[run[first]] < owner[run]])
+    run, inner = places(np.sort(np.concatenate(hits)))
     head = np.flatnonzero(changes(run, inner - np.arange(len(inner))))
     tail = np.r_[head[1:], len(run)][:len(head)] - 1
     return (by_owner[np.r_[whole, run[head]]], np.r_[np.zeros(len(whole), np.int64), inner[head]],
@@ -233,7 +261,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     without an id are left out.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    blocks = stored(rows.mapInPandas(lambda b: pack(b, block_bytes), "block long, ids array<long>, sizes array<int>, text binary"), "texts")
+    blocks = stored(rows.mapInPandas(lambda b: pack(b, block_bytes), "block long, ids array<long>, sizes array<int>, text binary"), "texts", long_rows=True)
     parts = max(buckets(docs), blocks.count() // 2)  # buckets grow in number with the texts, not in size
     asked = blocks.mapInPandas(lambda b: ask(b, parts), "bucket int, block long, keys binary")
     common = asked.groupBy("bucket").applyInPandas(shared, "block long, bucket int, bits binary")
