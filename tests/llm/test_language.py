@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -40,8 +41,26 @@ def test_sums_all_segmentations_of_long_words():
 
 def test_very_long_words_and_texts_without_letters():
     rng = random.Random(1)
-    from collections import Counter
     counts = {k: Counter("".join(rng.choices(letters, k=6)) for _ in range(50)) for k, letters in {"aa": "abcd", "bb": "cdef"}.items()}
     model = language.fit(counts, [*"abcdef", "ab", "ef"])
     pred, score = model.predict(["abcd" * 5000, "fedc" * 5000, "½ ² ① 12 _", "", None, "漢字" * 300])
     assert pred[:5] == ["aa", "bb", "und", "und", "und"] and np.isfinite(score).all() and pred[5] in counts
+
+
+def test_every_labelled_text_teaches(spark):
+    rows = [("ab abc", "xx")] * 900 + [("ba", "yy"), ("cc b", "yy")] * 3 + [(None, "yy"), ("ab", None), ("12", "zz")]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string")
+    pieces = ["a", "ab", "b", "c"]
+    model = language.train(docs, pieces)
+    want = language.fit({"xx": Counter({"ab": 900, "abc": 900}), "yy": Counter(["ba", "cc", "b"] * 3)}, pieces)
+    assert model.languages == want.languages and model.prob == pytest.approx(want.prob)
+    once = language.train(docs.union(spark.createDataFrame([(-1, "ccccccccc", "yy")], docs.schema)), pieces)
+    assert once.prob[1, 4] > model.prob[1, 4] + 0.1
+
+
+def test_usual_probability_is_the_median_of_all_texts(spark):
+    model = language.fit({"xx": Counter({"ab": 9, "a": 1}), "yy": Counter({"cd": 5})}, list("abcd"))
+    texts = ["a", "b", "ab ab a", "aab", "12", None] * 200 + ["cxd"]
+    best, each = model.closest(texts)
+    found = language.usual(spark.createDataFrame([(t,) for t in texts], "text string"), model)
+    assert found == pytest.approx([np.median(each[best == k]) for k in (0, 1)], abs=1e-3)

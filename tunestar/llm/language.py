@@ -3,12 +3,14 @@
 A word's probability in a language is the sum, over all ways to cut it into pieces of a fixed
 public vocabulary, of the product of the pieces' probabilities.  The forward algorithm adds
 those up, for all distinct words of a batch at once.  Piece probabilities of each language
-come from expectation-maximisation on a bounded sample of labelled texts.
+come from expectation-maximisation on the words of all labelled texts: tasks add up how often
+each piece is used in their share of the distinct words, and only these sums are gathered.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -16,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunestar.llm.common import LETTERS, rounds
+from tunestar.llm.common import LETTERS, rounds, stored
 
 UNKNOWN = "und"
 FAR, FAR_SHORT = 1.5, 8.0  # how far below the usual log-probability per letter a text may lie
@@ -160,13 +162,12 @@ class Model:
         seen = self.prob > self.prob.min(1, keepdims=True) * (1 + 1e-9)
         return Model(self.languages, self.pieces, np.where(seen | self.pieces.single, self.prob, 0))
 
-    def usual(self, texts: list[str | None]) -> np.ndarray:
-        """For each language, the median log-probability per letter of the texts closest to it;
-        that of all texts for a language without any."""
+    def closest(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """For each text with letters, the number of its best language and its log-probability
+        per letter there."""
         total, letters = self.totals(texts)
         total, letters = total[letters > 0], letters[letters > 0]
-        each, best = total.max(1) / letters, total.argmax(1)
-        return np.array([np.median(each[best == k] if (best == k).any() else each) for k in range(len(self.languages))])
+        return total.argmax(1), total.max(1) / letters
 
     def fits(self, texts: list[str | None], usual: np.ndarray) -> np.ndarray:
         """Whether each text has letters about as probable as is ``usual`` in its best language.
@@ -178,23 +179,30 @@ class Model:
         return (letters > 0) & (total.max(1) / n >= usual[total.argmax(1)] - FAR - FAR_SHORT / np.sqrt(n))
 
 
-def fit(counts: dict[str, Counter], pieces: list[str], rounds: int = 6) -> Model:
-    """Piece probabilities from each language's word counts.
+def learn(languages: list[str], tree: Pieces, expected: Callable[[np.ndarray], np.ndarray], rounds: int = 6,
+          start: np.ndarray | None = None) -> Model:
+    """Piece probabilities of each language.
 
-    Each language starts from equal probabilities; half a count for every piece keeps unseen
-    ones possible.
+    ``expected`` tells how often each language's words use each piece under given
+    probabilities.  Each language begins with ``start`` or else with equal ones; half a count
+    for every piece keeps unseen ones possible.
     """
-    tree, languages = Pieces(pieces), sorted(counts)
-    prob = np.full((len(languages), tree.size), 1 / tree.size)
-    for k, lang in enumerate(languages):
-        words = list(counts[lang])
-        lattice, weight = Lattice(words, tree), np.array([counts[lang][w] for w in words], float)
-        for _ in range(rounds):
-            used = lattice.expected(prob[k], weight) + 0.5
-            prob[k] = used / used.sum()
+    prob = np.full((len(languages), tree.size), 1 / tree.size) if start is None else start
+    for _ in range(rounds if languages else 0):
+        used = expected(prob) + 0.5
+        prob = used / used.sum(1, keepdims=True)
     return Model(languages, tree, prob)
 
 
+def fit(counts: dict[str, Counter], pieces: list[str], rounds: int = 6) -> Model:
+    """A model from each language's word counts, for counts that fit in memory."""
+    languages, tree = sorted(counts), Pieces(pieces)
+
+    def expected(prob: np.ndarray) -> np.ndarray:
+        return np.stack([Lattice(list(counts[k]), tree).expected(p, np.array([*counts[k].values()], float)) for k, p in zip(languages, prob)])
+    return learn(languages, tree, expected, rounds)
+
+
 def labelled_sample(docs: DataFrame, per_language: int, key: str, lang_col: str) -> DataFrame:
     """About ``per_language`` rows of each language, chosen by a hash of their key."""
     sizes = {r[0]: r[1] for r in docs.where(F.col(lang_col).isNotNull()).groupBy(lang_col).count().collect()}
@@ -205,17 +213,44 @@ def labelled_sample(docs: DataFrame, per_language: int, key: str, lang_col: str)
     return docs.where(chosen)
 
 
-def train(docs: DataFrame, pieces: list[str], per_language: int = 400, id_col: str = "doc_id",
-          text_col: str = "text", lang_col: str = "lang") -> Model:
-    """A model from about ``per_language`` whole texts of each language in ``docs``.
+def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(lang, word, n) of some texts at a time."""
+    for batch in batches:
+        for lang, some in batch.groupby("lang"):
+            for texts in rounds(iter([some["text"]]), 4_000_000):
+                counts = Counter(w for t in texts for w in parts(t))
+                if counts:
+                    yield pd.DataFrame({"lang": [lang] * len(counts), "word": list(counts), "n": list(counts.values())})
 
-    Rows without text or language teach nothing; without any labelled row the model knows no
-    language and every text gets ``und``.
+
+def train(docs: DataFrame, pieces: list[str], text_col: str = "text", lang_col: str = "lang") -> Model:
+    """A model from all texts of each language in ``docs``.
+
+    The first four rounds find a start from words that occur three times or more; the last two
+    use every word.  Rows without text or language teach nothing; without any labelled row the
+    model knows no language and every text gets ``und``.
     """
-    counts: dict[str, Counter] = defaultdict(Counter)
-    for row in labelled_sample(docs, per_language, id_col, lang_col).select(lang_col, text_col).toLocalIterator():
-        counts[row[0]].update(parts(row[1]))
-    return fit({k: v for k, v in counts.items() if v}, pieces)
+    labelled = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null and text is not null")
+    counts = labelled.mapInPandas(count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    words = stored(counts.repartition(tasks), "words")
+    languages, tree = sorted(r[0] for r in words.select("lang").distinct().collect()), Pieces(pieces)
+
+    def expected(words: DataFrame, prob: np.ndarray) -> np.ndarray:
+        def use(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            used = np.zeros_like(prob)
+            for batch in batches:
+                for lang, some in batch.groupby("lang"):
+                    k = languages.index(lang)
+                    used[k] += Lattice(list(some["word"]), tree).expected(prob[k], some["n"].to_numpy(float))
+            k, piece = np.nonzero(used)
+            yield pd.DataFrame({"k": k, "piece": piece, "used": used[k, piece]})
+        found = words.mapInPandas(use, "k int, piece int, used double").groupBy("k", "piece").agg(F.sum("used").alias("used")).toPandas()
+        total = np.zeros_like(prob)
+        total[found["k"], found["piece"]] = found["used"]
+        return total
+    start = learn(languages, tree, partial(expected, words.where("n > 2")), rounds=4).prob
+    return learn(languages, tree, partial(expected, words), rounds=2, start=start)
 
 
 def language(text: Column, model: Model) -> Column:
@@ -228,23 +263,34 @@ def language(text: Column, model: Model) -> Column:
     return predict(text)
 
 
-def recognised(docs: DataFrame, pieces: list[str], per_language: int = 100, id_col: str = "doc_id", text_col: str = "text",
-               lang_col: str = "lang") -> Column:
+def usual(texts: DataFrame, model: Model) -> np.ndarray | None:
+    """For each language, the median log-probability per letter, to a thousandth, of the texts
+    closest to it; that of all texts for a language without any.  None without texts."""
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for some in rounds((b.iloc[:, 0] for b in batches), 1_000_000):
+            best, each = model.closest(some)
+            yield pd.DataFrame({"k": best, "each": np.round(each, 3)})
+    counts = stored(texts.mapInPandas(place, "k int, each double").groupBy("k", "each").agg(F.count(F.lit(1)).alias("n")), "usual")
+    median = F.percentile("each", F.lit(0.5), F.col("n"))
+    overall = counts.agg(median).first()[0]
+    each = dict(counts.groupBy("k").agg(median).collect())
+    return None if overall is None else np.array([each.get(k, overall) for k in range(len(model.languages))])
+
+
+def recognised(docs: DataFrame, pieces: list[str], id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> Column:
     """Whether a text is in one of the languages that ``docs`` has labelled texts of.
 
-    Four fifths of the ids teach the model; about ``per_language`` labelled texts of each
-    language from the rest show how probable its texts usually are.  Texts without letters are
-    never recognised; without labelled texts in both parts, all others are.
+    Four fifths of the ids teach the model; the labelled texts of the rest show how probable a
+    language's texts usually are.  Texts without letters are never recognised; without labelled
+    texts in both parts, all others are.
     """
     held_out = F.pmod(F.xxhash64(F.lit("usual"), id_col), F.lit(5)) == 0
-    model = train(docs.where(~held_out), pieces, id_col=id_col, text_col=text_col, lang_col=lang_col)
+    model = train(docs.where(~held_out), pieces, text_col=text_col, lang_col=lang_col)
     model = model.of_seen_pieces() if model.languages else model
-    rest = labelled_sample(docs.where(held_out), per_language, id_col, lang_col).select(text_col)
-    known = [r[0] for r in rest.collect() if parts(r[0])] if model.languages else []
-    usual = model.usual(known) if known else None
+    known = usual(docs.where(held_out & F.col(lang_col).isNotNull()).select(text_col), model) if model.languages else None
 
     @F.pandas_udf("boolean")
     def test(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in rounds(batches, 1_000_000):
-            yield pd.Series([bool(LETTERS.search(t)) for t in texts] if usual is None else model.fits(texts, usual), dtype=bool)
+            yield pd.Series([bool(LETTERS.search(t)) for t in texts] if known is None else model.fits(texts, known), dtype=bool)
     return test(text_col)
