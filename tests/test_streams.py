@@ -1,6 +1,7 @@
 """Log streams: results survive stops and restarts and equal the batch results."""
 
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -13,6 +14,19 @@ def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def landed_bytes(folder):
+    return sum(f.stat().st_size for f in Path(folder).rglob("part-*"))
+
+
+def test_deliveries_are_compressed_and_complete(spark, scratch, data_dir):
+    run = tempfile.mkdtemp(prefix="deliver-", dir=scratch)
+    log = tables.play_log(spark, f"{data_dir}/sf0.001")
+    log.write.json(f"{run}/plain")
+    ls.deliver(log, run, "landing")
+    landed = spark.read.schema(log.schema).option("recursiveFileLookup", "true").json(f"{run}/landing")
+    assert _same(landed, log) and landed_bytes(f"{run}/landing") < landed_bytes(f"{run}/plain") / 3
+
+
 def test_ingest_restart_and_rerun_append_each_play_once(spark, scratch, data_dir):
     root = f"{data_dir}/sf0.001"
     run = tempfile.mkdtemp(prefix="ingest-", dir=scratch)

@@ -32,10 +32,10 @@ FACT_COLUMNS = ["src_file", "src_line", "start_time", "user_id", "level", "song_
 
 
 def deliver(log: DataFrame, landing: str, delivery: str) -> None:
-    """Lands log rows in ``landing/<delivery>`` as JSON lines, one file per source file
-    (rows keep their ``src_file`` and ``src_line``)."""
+    """Lands log rows in ``landing/<delivery>`` as gzipped JSON lines, one file per source
+    file (rows keep their ``src_file`` and ``src_line``)."""
     by_file = log.withColumn("delivered_file", F.col("src_file"))
-    sinks.write_json_lines(by_file, f"{landing.rstrip('/')}/{delivery}", by=["delivered_file"])
+    sinks.write_json_lines(by_file, f"{landing.rstrip('/')}/{delivery}", by=["delivered_file"], compression="gzip")
 
 
 def read_deliveries(spark: SparkSession, landing: str, max_files_per_trigger: int) -> DataFrame:
