@@ -64,3 +64,16 @@ def test_usual_probability_is_the_median_of_all_texts(spark):
     best, each = model.closest(texts)
     found = language.usual(spark.createDataFrame([(t,) for t in texts], "text string"), model)
     assert found == pytest.approx([np.median(each[best == k]) for k in (0, 1)], abs=1e-3)
+
+
+def test_words_of_earlier_texts_are_not_worked_out_again(monkeypatch):
+    model = language.fit({"xx": Counter({"ab": 9, "a": 1}), "yy": Counter({"cd": 5})}, list("abcd"))
+    worked_out, lattice = [], language.Lattice
+    monkeypatch.setattr(language, "Lattice", lambda words, pieces: worked_out.extend(words) or lattice(words, pieces))
+    first, second = ["ab cd", "AB, é1ab", None], ["cd dd", "", "ab"]
+    found = [model.totals(first), model.totals(second)]
+    assert worked_out == ["ab", "cd", "é", "dd"]
+    for most in (0, 3):  # forgetting words changes nothing
+        other = language.Model(model.languages, model.pieces, model.prob, language.Words(most))
+        for texts, want in zip([first, second], found):
+            assert all((a == b).all() for a, b in zip(other.totals(texts), want))

@@ -9,9 +9,9 @@ each piece is used in their share of the distinct words, and only these sums are
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pandas as pd
@@ -32,9 +32,16 @@ def vocabulary(path: str) -> list[str]:
     return sorted(p for p in pieces if LETTERS.fullmatch(p))
 
 
+# ASCII letters in lower case, everything else as a blank.
+ASCII_LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 else 32 for c in range(256))
+
+
 def parts(text: str | None) -> list[str]:
     """The words of a text: runs of letters, however long."""
-    return LETTERS.findall((text or "").lower())
+    text = text or ""
+    if text.isascii():
+        return text.encode().translate(ASCII_LETTERS).decode().split()
+    return LETTERS.findall(text.lower())
 
 
 class Pieces:
@@ -130,21 +137,49 @@ class Lattice:
         return np.bincount(self.piece, share * weight[self.word], len(prob))
 
 
+class Words:
+    """Words of the texts so far, numbered, with their log-probability in each language.
+
+    Most words of a text were in earlier ones, so only new words are worked out.  Beyond
+    ``most`` letters all are forgotten, which bounds the memory.
+    """
+
+    def __init__(self, most: int = 2_000_000):
+        self.most = most
+        self._forget()
+
+    def __reduce__(self):
+        return Words, (self.most,)  # models travel to tasks without the words of their texts
+
+    def _forget(self) -> None:
+        self.number: dict[str, int] = defaultdict(count().__next__)
+        self.each, self.length = None, np.empty(0, np.int64)
+
+    def numbered(self, texts: list[str | None], pieces: Pieces, prob: np.ndarray) -> list[np.ndarray]:
+        """The numbers of each text's words, for ``each`` and ``length`` until the next call."""
+        if self.length.sum() > self.most:
+            self._forget()
+        docs = [np.fromiter(map(self.number.__getitem__, parts(t)), np.int64) for t in texts]
+        lattice = Lattice(list(islice(self.number, len(self.length), None)), pieces)
+        each = lattice.log_probability(prob.T.copy())
+        self.each = each if self.each is None else np.concatenate([self.each, each])
+        self.length = np.concatenate([self.length, lattice.length])
+        return docs
+
+
 @dataclass
 class Model:
     languages: list[str]
     pieces: Pieces
     prob: np.ndarray  # language x piece
+    words: Words = field(default_factory=Words, repr=False, compare=False)
 
     def totals(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Log-probability of each text in each language, and its number of letters."""
-        number: dict[str, int] = defaultdict(count().__next__)
-        docs = [np.fromiter(map(number.__getitem__, parts(t)), np.int64) for t in texts]
-        lattice = Lattice(list(number), self.pieces)
+        docs = self.words.numbered(texts, self.pieces, self.prob)
         flat, owner = np.concatenate([*docs, np.empty(0, np.int64)]), np.repeat(np.arange(len(docs)), [len(d) for d in docs])
-        each = lattice.log_probability(self.prob.T.copy())
-        total = np.stack([np.bincount(owner, own[flat], len(docs)) for own in each.T], 1)
-        return total, np.bincount(owner, lattice.length[flat], len(docs))
+        total = np.stack([np.bincount(owner, own[flat], len(docs)) for own in self.words.each.T], 1)
+        return total, np.bincount(owner, self.words.length[flat], len(docs))
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Most probable language of each text and its posterior under equal priors."""
