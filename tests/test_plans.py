@@ -51,3 +51,11 @@ def test_reports_without_lookups_scan_once_and_join_nothing(spark, sf, job):
 @pytest.mark.parametrize("job", [analytics.top_browsers, analytics.plays_by_month])
 def test_warehouse_reports_join_plays_to_songs_once(spark, sf, job):
     assert job(spark, sf)._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
+
+
+def test_events_delivered_once_are_left_out_before_grouping(spark):
+    rows = [("a", None, 1), ("a", None, 2), ("a", "b", 3), (None, "a", 4), ("c", "d", 5), ("c", "d", 6), ("c", "d", 7)]
+    found = quality.perhaps_repeated(spark.createDataFrame(rows, "x string, y string, line int"), ["x", "y"])
+    assert found.columns == ["x", "y", "line"]
+    lines = {r["line"] for r in found.collect()}
+    assert lines >= {1, 2, 5, 6, 7} and 3 not in lines
