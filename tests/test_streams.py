@@ -5,6 +5,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from tests import rows
 from tunestar.plans import relational as rel
 from tunestar.sources import tables
 from tunestar.streaming import log_stream as ls
@@ -27,6 +28,15 @@ def test_deliveries_are_compressed_and_complete(spark, scratch, data_dir):
     assert _same(landed, log) and landed_bytes(f"{run}/landing") < landed_bytes(f"{run}/plain") / 3
 
 
+def test_deliveries_are_cut_into_files_that_one_task_can_read(spark, scratch):
+    run = tempfile.mkdtemp(prefix="deliver-", dir=scratch)
+    log = rows.log(spark, *[{"src_line": i} for i in range(1, 41)]).coalesce(1)  # made up: one long source file
+    ls.deliver(log, run, "landing", max_records=15)
+    landed = spark.read.schema(log.schema).option("recursiveFileLookup", "true").json(f"{run}/landing")
+    assert _same(landed, log)
+    assert sorted(r["count"] for r in landed.groupBy("_metadata.file_path").count().collect()) == [10, 15, 15]
+
+
 def test_ingest_restart_and_rerun_append_each_play_once(spark, scratch, data_dir):
     root = f"{data_dir}/sf0.001"
     run = tempfile.mkdtemp(prefix="ingest-", dir=scratch)
