@@ -2,7 +2,8 @@
 
 import pytest
 
-from tunestar.plans import analytics, lake, quality, relational as rel, serving, warehouse as wh
+from tests import rows
+from tunestar.plans import analytics, history, lake, quality, relational as rel, serving, warehouse as wh
 
 
 def _plan(df):
@@ -54,8 +55,13 @@ def test_warehouse_reports_join_plays_to_songs_once(spark, sf, job):
 
 
 def test_events_delivered_once_are_left_out_before_grouping(spark):
-    rows = [("a", None, 1), ("a", None, 2), ("a", "b", 3), (None, "a", 4), ("c", "d", 5), ("c", "d", 6), ("c", "d", 7)]
-    found = quality.perhaps_repeated(spark.createDataFrame(rows, "x string, y string, line int"), ["x", "y"])
+    events = [("a", None, 1), ("a", None, 2), ("a", "b", 3), (None, "a", 4), ("c", "d", 5), ("c", "d", 6), ("c", "d", 7)]
+    found = quality.perhaps_repeated(spark.createDataFrame(events, "x string, y string, line int"), ["x", "y"])
     assert found.columns == ["x", "y", "line"]
     lines = {r["line"] for r in found.collect()}
     assert lines >= {1, 2, 5, 6, 7} and 3 not in lines
+
+
+def test_history_orders_moments_after_one_shuffle(spark):
+    found = history.runs(history.log_moments(rows.log(spark)).localCheckpoint())
+    assert _plan(found).count("Exchange") == 1

@@ -5,14 +5,14 @@ of the last row that arrived, and how many plays started then.  Moments of all b
 stored, so a later batch, late events included, changes the history as if it had been there from
 the start.  Versions are the runs of equal values along a user's moments.
 
-Moments are ordered in pieces of a day, so a user with very many rows is no larger task.
+Moments are ordered in pieces of a day, so a user with very many rows is no larger task.  Each
+piece is reduced to its own runs first; only those are then followed from day to day.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tunestar.functions import as_int, ms_to_timestamp
-from tunestar.operators.ordered import with_latest, with_previous
 from tunestar.plans.relational import split_by_file_date
 from tunestar.session import output_root
 from tunestar.sources import sinks, tables
@@ -22,6 +22,8 @@ KNOWN = -(1 << 62)  # the time of a row from the known users: before everything
 DAY_MS = 86_400_000
 MOMENTS = ("user_id int, at bigint, first_name string, last_name string, gender string, level string, "
            "arrival struct<src_file:string,src_line:int>, plays bigint")
+VERSION_DAYS = ("user_id int, piece bigint, at bigint, first_name string, last_name string, gender string, level string, "
+                "plays bigint, version int")
 HISTORY = ("user_id int, version int, first_name string, last_name string, gender string, level string, "
            "valid_from timestamp_ntz, valid_to timestamp_ntz, plays bigint")
 
@@ -40,34 +42,61 @@ def known_moments(known_users: DataFrame) -> DataFrame:
                               F.struct(F.lit("").alias("src_file"), F.lit(0).alias("src_line")).alias("arrival"), F.lit(0).cast("long").alias("plays"))
 
 
-def merged(rows: DataFrame) -> DataFrame:
-    """Rows of one user and time as one: the values that arrived last, and all plays."""
+def merged(rows: DataFrame, *within: str) -> DataFrame:
+    """Rows of one user and time as one: the values that arrived last, and all plays.
+
+    Columns of ``within`` depend on user and time, and are kept.
+    """
     last = F.max_by(F.struct(*VALUES, "arrival"), "arrival").alias("v")
-    return rows.groupBy("user_id", "at").agg(last, F.sum("plays").alias("plays")).select("user_id", "at", "v.*", "plays")
+    return rows.groupBy("user_id", *within, "at").agg(last, F.sum("plays").alias("plays")).select("user_id", *within, "at", "v.*", "plays")
+
+
+def changed(order: WindowSpec) -> Column:
+    """Whether a row's values differ from those of the row before; the first row's always do."""
+    values = F.struct(*VALUES)
+    return ~values.eqNullSafe(F.lag(values).over(order))
+
 
+def runs(moments: DataFrame, piece_ms: int = DAY_MS) -> DataFrame:
+    """(user_id, piece, at, values, plays): one row per run of equal values within a piece of time.
 
-def with_version_start(moments: DataFrame, piece_ms: int = DAY_MS) -> DataFrame:
-    """``moments`` with ``start``, the time at which the version valid then began."""
-    piece = F.floor(F.col("at") / piece_ms)
-    seen = with_previous(moments.withColumn("seen", F.lit(True)), ["user_id"], piece, ["at"], [*VALUES, "seen"])
-    same = F.col("prev_seen").isNotNull()
-    for v in VALUES:
-        same = same & F.col(v).eqNullSafe(F.col(f"prev_{v}"))
-    begun = seen.withColumn("begin", F.when(~same, F.col("at"))).select(*moments.columns, "begin")
-    return with_latest(begun, ["user_id"], piece, ["at"], "begin", "start").drop("begin")
+    ``moments`` may hold several rows of one user and time.  All steps work where the rows of a
+    user and piece have met, so they are shuffled once.
+    """
+    met = moments.withColumn("piece", F.floor(F.col("at") / piece_ms)).repartition("user_id", "piece")
+    order = Window.partitionBy("user_id", "piece").orderBy("at")
+    begun = merged(met, "piece").withColumn("begin", F.when(changed(order), F.col("at")))
+    placed = begun.withColumn("begin", F.max("begin").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return placed.groupBy("user_id", "piece", F.col("begin").alias("at"), *VALUES).agg(F.sum("plays").alias("plays"))
+
+
+def numbered(found: DataFrame) -> DataFrame:
+    """``runs`` with the version each belongs to, from 1 for each user."""
+    order = Window.partitionBy("user_id").orderBy("at")
+    begun = found.withColumn("begin", changed(order).cast("int"))
+    return begun.withColumn("version", F.sum("begin").over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("int")).drop("begin")
 
 
-def versions(started: DataFrame) -> DataFrame:
-    """The history: one row per version, numbered from 1 for each user."""
-    each = started.groupBy("user_id", "start").agg(F.min_by(F.struct(*VALUES), "at").alias("v"), F.sum("plays").alias("plays"))
-    order = Window.partitionBy("user_id").orderBy("start")
+def versions(found: DataFrame) -> DataFrame:
+    """The history: one row per version of ``numbered`` runs."""
+    each = found.groupBy("user_id", "version", *VALUES).agg(F.min("at").alias("start"), F.sum("plays").alias("plays"))
+    order = Window.partitionBy("user_id").orderBy("version")
 
     def time(at):
         return F.when(at != KNOWN, ms_to_timestamp(at))
-    return each.select("user_id", F.row_number().over(order).alias("version"), "v.*", time(F.col("start")).alias("valid_from"),
+    return each.select("user_id", "version", *VALUES, time(F.col("start")).alias("valid_from"),
                        time(F.lead("start").over(order)).alias("valid_to"), "plays")
 
 
+def with_version(plays: DataFrame, found: DataFrame, piece_ms: int = DAY_MS) -> DataFrame:
+    """``plays`` with the version of the last of the ``numbered`` runs that began until then."""
+    marks = found.select("user_id", "piece", "at", "version", F.lit(False).alias("is_play"))
+    rows = plays.withColumns({"piece": F.floor(F.col("at") / piece_ms), "is_play": F.lit(True)})
+    so_far = Window.partitionBy("user_id", "piece").orderBy("at", "is_play").rowsBetween(Window.unboundedPreceding, 0)
+    both = rows.unionByName(marks, allowMissingColumns=True)
+    return both.withColumn("version", F.last("version", ignorenulls=True).over(so_far)).where("is_play").drop("piece", "is_play")
+
+
 def load(spark: SparkSession, log: DataFrame, known_users: DataFrame, out: str, batch: str) -> DataFrame:
     """Merges one batch of the log into the history stored under ``out`` and returns that history.
 
@@ -79,18 +108,15 @@ def load(spark: SparkSession, log: DataFrame, known_users: DataFrame, out: str,
     plays = log.where("page = 'NextSong'").select(as_int(F.col("userId")).alias("user_id"), F.col("ts").alias("at"), "song", "artist", "src_file", "src_line")
     sinks.write_parquet(plays.where("user_id IS NOT NULL"), f"{out}/plays/batch={batch}")
 
-    moments = merged(spark.read.schema(f"{MOMENTS}, batch string").parquet(f"{out}/moments").drop("batch"))
-    sinks.write_parquet(with_version_start(moments), f"{out}/versioned_moments")
-    started = spark.read.schema(f"{MOMENTS}, start bigint").parquet(f"{out}/versioned_moments")
-    sinks.write_parquet(versions(started), f"{out}/user_history")
-    history = spark.read.schema(HISTORY).parquet(f"{out}/user_history")
-    numbers = started.select("user_id", "start").distinct().withColumn(
-        "version", F.row_number().over(Window.partitionBy("user_id").orderBy("start")))
+    moments = spark.read.schema(f"{MOMENTS}, batch string").parquet(f"{out}/moments").drop("batch")
+    sinks.write_parquet(numbered(runs(moments)), f"{out}/version_days")
+    found = spark.read.schema(VERSION_DAYS).parquet(f"{out}/version_days")
+    sinks.write_parquet(versions(found), f"{out}/user_history")
     plays = spark.read.schema("user_id int, at bigint, song string, artist string, src_file string, src_line int, batch string").parquet(f"{out}/plays")
-    told = plays.drop("batch").join(started.select("user_id", "at", "start"), ["user_id", "at"], "left").join(numbers, ["user_id", "start"], "left")
+    told = with_version(plays.drop("batch"), found)
     sinks.write_parquet(told.select("src_file", "src_line", "user_id", "version", ms_to_timestamp(F.col("at")).alias("start_time"), "song", "artist"),
                         f"{out}/user_plays")
-    return history
+    return spark.read.schema(HISTORY).parquet(f"{out}/user_history")
 
 
 def user_history_load(spark: SparkSession, root: str, out: str | None = None, last_day: str = "2018-11-15") -> DataFrame:
