@@ -3,7 +3,8 @@
 import pytest
 
 from tests import rows
-from tunestar.plans import analytics, history, lake, quality, relational as rel, serving, warehouse as wh
+from tunestar.plans import analytics, history, lake, listening, quality, relational as rel, serving, warehouse as wh
+from tunestar.sources import tables
 
 
 def _plan(df):
@@ -62,6 +63,12 @@ def test_events_delivered_once_are_left_out_before_grouping(spark):
     assert lines >= {1, 2, 5, 6, 7} and 3 not in lines
 
 
+def test_cube_shuffles_groups_but_not_their_listeners(spark, sf):
+    exchanges = [line for line in _plan(listening.build_cube(tables.play_log(spark, sf))).splitlines() if "Exchange hash" in line]
+    by_group = [line for line in exchanges if "group" in line]
+    assert by_group and not any("user_id" in line for line in by_group)
+
+
 def test_history_orders_moments_after_one_shuffle(spark):
     found = history.runs(history.log_moments(rows.log(spark)).localCheckpoint())
     assert _plan(found).count("Exchange") == 1

@@ -120,16 +120,34 @@ DIMENSIONS = ["day", "level", "location", "artist"]
 CUBE = "grouped_by string, day date, level string, location string, artist string, plays bigint, listeners bigint"
 
 
+def groupings(per_user: DataFrame, always: list[str], free: list[str]) -> DataFrame:
+    """Plays and listeners by ``always`` and each subset of ``free``, from rows of (dimensions, user_id, plays).
+
+    Rows of one user and ``always`` meet in one task.  There each group lists a user once, so
+    only the groups and their counts are shuffled, not their listeners.
+    """
+    met = per_user.repartition(*always, "user_id")
+    subsets = [[d for i, d in enumerate(free) if n >> i & 1] for n in range(1 << len(free))]
+    names = [",".join(d for d in DIMENSIONS if d in [*always, *subset]) for subset in subsets]
+    used = F.explode(F.array(*[F.struct(F.lit(name).alias("grouped_by"), *[F.lit(d in subset).alias(d) for d in free])
+                               for name, subset in zip(names, subsets)]))
+    kept = met.withColumn("_used", used).select("_used.grouped_by", *always, *[F.when(F.col("_used")[d], F.col(d)).alias(d) for d in free], "user_id", "plays")
+    once = kept.groupBy("grouped_by", *always, *free, "user_id").agg(F.sum("plays").alias("plays"))
+    return once.groupBy("grouped_by", *always, *free).agg(F.sum("plays").alias("plays"), F.count("user_id").alias("listeners"))
+
+
 def build_cube(log: DataFrame) -> DataFrame:
     """Plays and distinct listeners for every combination of the dimensions.
 
     ``grouped_by`` names those in use; the others are NULL.  Plays are first added up by all
-    dimensions and user, so the sixteen groupings read that smaller table and not the log.
+    dimensions and user; the groupings without an artist read a still smaller table.
     """
     plays = log.where("page = 'NextSong'").select(utc_date(F.col("ts")).alias("day"), *DIMENSIONS[1:], as_int(F.col("userId")).alias("user_id"))
     per_user = plays.groupBy(*DIMENSIONS, "user_id").agg(F.count(F.lit(1)).alias("plays"))
-    used = F.concat_ws(",", *[F.when(F.grouping(d) == 0, d) for d in DIMENSIONS])
-    return per_user.cube(*DIMENSIONS).agg(used.alias("grouped_by"), F.sum("plays").alias("plays"), F.count_distinct("user_id").alias("listeners"))
+    places = DIMENSIONS[:3]
+    without_artist = per_user.groupBy(*places, "user_id").agg(F.sum("plays").alias("plays"))
+    return groupings(per_user, ["artist"], places).unionByName(
+        groupings(without_artist, [], places).withColumn("artist", F.lit(None).cast("string")))
 
 
 def listening_cube(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
