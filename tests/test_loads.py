@@ -49,6 +49,13 @@ def test_incremental_load_equals_full_load(spark, scratch, sf):
     assert full.count() == 5
 
 
+def test_incremental_load_builds_songs_once(spark, scratch, data_dir, monkeypatch):
+    build, built = rel.build_songs, []
+    monkeypatch.setattr(rel, "build_songs", lambda *args: built.append(1) or build(*args))
+    rel.relational_incremental_load(spark, f"{data_dir}/sf0.001", out=_fresh(scratch, "once"), db="rel_once")
+    assert len(built) == 1
+
+
 def test_warehouse_fact_to_song_join_needs_no_exchange(spark, scratch, sf):
     out = _fresh(scratch, "wh")
     wh.warehouse_load(spark, sf, out=out, db="wh_layout")
