@@ -32,12 +32,13 @@ FACT_COLUMNS = ["src_file", "src_line", "start_time", "user_id", "level", "song_
 
 
 def deliver(log: DataFrame, landing: str, delivery: str, max_records: int = 1_000_000) -> None:
-    """Lands log rows in ``landing/<delivery>`` as files of gzipped JSON lines.
+    """Lands log rows in ``landing/<delivery>`` as gzipped JSON lines, one folder per source file.
 
     Rows keep their ``src_file`` and ``src_line``, so they are written where they are read,
     without a shuffle.  A file holds at most ``max_records``, since one task reads it.
     """
-    sinks.write_json_lines(log, f"{landing.rstrip('/')}/{delivery}", compression="gzip", max_records=max_records)
+    by_file = log.withColumn("delivered_file", F.col("src_file"))
+    sinks.write_json_lines(by_file, f"{landing.rstrip('/')}/{delivery}", by=["delivered_file"], compression="gzip", max_records=max_records, gather=False)
 
 
 def read_deliveries(spark: SparkSession, landing: str, max_files_per_trigger: int) -> DataFrame:
