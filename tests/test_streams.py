@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import rows
 from tunestar.plans import relational as rel
-from tunestar.sources import tables
+from tunestar.sources import sinks, tables
 from tunestar.streaming import log_stream as ls
 
 
@@ -37,6 +37,21 @@ def test_deliveries_are_cut_into_files_that_one_task_can_read(spark, scratch):
     assert sorted(r["count"] for r in landed.groupBy("_metadata.file_path").count().collect()) == [10, 15, 15]
 
 
+def test_deliveries_are_written_without_sorting_the_log(spark, scratch, monkeypatch):
+    key, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    run = tempfile.mkdtemp(prefix="deliver-", dir=scratch)
+    names = ["log_data/a.json", "log_data/b.json", "log_data/c.json"]
+    log = rows.log(spark, *[{"src_file": names[i % 3], "src_line": i} for i in range(40)]).coalesce(1)  # made up: files by turns
+    kind, before = type(log.write), spark.conf.get(key)
+    write = kind.json
+    monkeypatch.setattr(kind, "json", lambda *args, **named: (seen.append(int(spark.conf.get(key))), write(*args, **named)))
+    monkeypatch.setattr(sinks, "OPEN_FILES", 2)  # the third file is sorted
+    ls.deliver(log, run, "landing", max_records=10)
+    landed = spark.read.schema(log.schema).option("recursiveFileLookup", "true").json(f"{run}/landing")
+    assert _same(landed, log) and landed.groupBy("_metadata.file_path").count().where("count > 10").isEmpty()
+    assert seen == [2] and spark.conf.get(key) == before
+
+
 def test_ingest_restart_and_rerun_append_each_play_once(spark, scratch, data_dir):
     root = f"{data_dir}/sf0.001"
     run = tempfile.mkdtemp(prefix="ingest-", dir=scratch)
