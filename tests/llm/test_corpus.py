@@ -3,6 +3,8 @@
 import math
 import os
 import random
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pytest
 from tokenizers import Tokenizer
@@ -111,6 +113,18 @@ def test_bpe_equals_the_tokenizers_library(texts):
         assert ids.tolist() == want.ids and own.decode(ids) == library.decode(want.ids, skip_special_tokens=False)
 
 
+def test_tokens_and_their_text_come_from_one_python_process(spark):
+    docs = spark.createDataFrame([(1, "Two words"), (2, None), (3, "")], "doc_id long, text string")
+    own = bpe.load(spark, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    found = bpe.encode_documents(docs, own)
+    want = own.encode(["Two words"])[0]
+    assert [tuple(r) for r in found.orderBy("doc_id").collect()] == [
+        (1, len(want), want.tobytes(), own.decode(want)), (2, 0, b"", ""), (3, 0, b"", "")]
+    with redirect_stdout(StringIO()) as plan:
+        found.explain("simple")
+    assert plan.getvalue().count("ArrowEvalPython") == 1
+
+
 def test_vectors_link_within_a_label_only(spark):
     rows = [(1, [1.0, 0.0], 1), (2, [1.0, 0.1], 1), (3, [1.0, 0.0], 2), (4, [0.0, 0.0], 1), (5, None, 1), (6, [1.0, None], 1),
             (7, [1.0, 0.0], None), (8, [2.0, 0.0], 1), (9, [1.0, 0.0], 1), (10, [float("nan"), 1.0], 1)]

@@ -160,33 +160,24 @@ def load(spark: SparkSession, path: str) -> Bpe:
         return Bpe(f.read())
 
 
-def encoded(text: Column, bpe: Bpe) -> Column:
-    """``text`` as struct(ids, n_tokens): ids as packed little-endian unsigned 32-bit integers.
+def tokens(text: Column, bpe: Bpe) -> Column:
+    """``text`` as struct(n_tokens, ids, decoded): ids as packed little-endian unsigned 32-bit
+    integers, and the text they decode to.
 
-    NULL counts as an empty text and has no tokens.
+    NULL counts as an empty text and has no tokens.  One function does both, so a task keeps one
+    Python process and one vocabulary.
     """
-    @F.pandas_udf("ids binary, n_tokens long")
+    @F.pandas_udf("n_tokens long, ids binary, decoded string")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in rounds(batches):
             ids = bpe.encode(texts)
-            yield pd.DataFrame({"ids": [i.tobytes() for i in ids], "n_tokens": [len(i) for i in ids]})
+            yield pd.DataFrame({"n_tokens": [len(i) for i in ids], "ids": [i.tobytes() for i in ids], "decoded": pd.Series(map(bpe.decode, ids), dtype=object)})
     return encode(text)
 
 
-def decoded(ids: Column, bpe: Bpe) -> Column:
-    """The text of packed token ids; NULL gives an empty text."""
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            for i in range(0, len(batch), 1_000):
-                yield pd.Series([bpe.decode(np.frombuffer(b or b"", "<u4")) for b in batch[i:i + 1_000]], dtype=object)
-    return decode(ids)
-
-
 def encode_documents(docs: DataFrame, bpe: Bpe, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_tokens, ids, decoded) of every text: its tokens and what they decode to.
 
     Each row gives one row, repeated or not; an empty table gives none.
     """
-    return (docs.select(F.col(id_col), encoded(F.col(text_col), bpe).alias("t"))
-            .select(id_col, "t.n_tokens", "t.ids", decoded(F.col("t.ids"), bpe).alias("decoded")))
+    return docs.select(F.col(id_col), tokens(F.col(text_col), bpe).alias("t")).select(id_col, "t.*")
