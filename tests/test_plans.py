@@ -1,5 +1,9 @@
 """Physical plans: no Python in the hot path, filters and columns reach the scan."""
 
+import datetime
+from collections import defaultdict
+from itertools import product
+
 import pytest
 
 from tests import rows
@@ -69,6 +73,27 @@ def test_cube_shuffles_groups_but_not_their_listeners(spark, sf):
     assert by_group and not any("user_id" in line for line in by_group)
 
 
+def test_cube_tasks_keep_groups_but_not_their_listeners(spark, sf):
+    by_group = [line for line in _plan(listening.build_cube(tables.play_log(spark, sf))).splitlines() if "Aggregate(keys=[group" in line]
+    assert by_group and not any("user_id" in line for line in by_group)
+
+
+def test_cube_counts_plays_and_users_of_every_group(spark):
+    day, places = 86_400_000, ["day", "level", "location", "artist"]
+    plays = [{"ts": ts, "level": level, "location": location, "artist": artist, "userId": user}
+             for ts in (0, day) for level in ("free", "paid") for location in ("Here", None) for artist in ("Band", None)
+             for user in ("1", "2", "", None, "x") if (ts // day + len(level + str(location) + str(artist) + str(user))) % 3]
+    plays += plays[::4]
+    expected = defaultdict(list)
+    for p in plays:
+        values = (datetime.date(1970, 1, 1 + p["ts"] // day), p["level"], p["location"], p["artist"])
+        for used in product([True, False], repeat=4):
+            name = ",".join(d for d, u in zip(places, used) if u)
+            expected[name, *[v if u else None for v, u in zip(values, used)]].append(p["userId"])
+    found = listening.build_cube(rows.log(spark, *plays, {"page": "Home"})).select("grouped_by", *places, "plays", "listeners").collect()
+    assert sorted(map(repr, map(tuple, found))) == sorted(repr((*k, len(v), len({"1", "2"} & {*v}))) for k, v in expected.items())
+
+
 def test_history_orders_moments_after_one_shuffle(spark):
     found = history.runs(history.log_moments(rows.log(spark)).localCheckpoint())
     assert _plan(found).count("Exchange") == 1

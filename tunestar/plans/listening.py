listening_cube: count listeners without a list of users per group

Symptom: listening_cube spilled to disk once a task's share of plays was large, because each task kept every user of every group in memory.
Evidence: 2.4 million log rows in 6 shuffle partitions on 6 cores with 2 GB of heap spilled 384 MB, all while listeners were counted; with 12 partitions that task held up to 352 MB.
Fix: Rows of a user are sorted, and each group counts the user at their first row in it; groups travel under a number instead of their name.
Effect: at 1 GB of input CPU 1140 -> 742 s, shuffle 4.90 -> 5.34 GB, spill 3.59 -> 0.05 GB, read 0.57 -> 0.57 GB, longest task 46 -> 17 s, peak JVM execution memory of a task 2215 -> 1409 MB; at 6 GB of input CPU 5676 -> 4346 s, shuffle 30.79 -> 30.55 GB, spill 29.78 -> 9.96 GB, read 3.61 -> 3.61 GB, longest task 53 -> 34 s, peak JVM execution memory of a task 3053 -> 1711 MB; with hot keys, at 1 GB of input CPU 1118 -> 842 s, shuffle 5.10 -> 5.18 GB, spill 4.44 -> 1.07 GB, read 0.57 -> 0.57 GB, longest task 52 -> 29 s, peak JVM execution memory of a task 2416 -> 1476 MB.

@@ -6,7 +6,9 @@ the catalogue, from a catalogue song of another length, or one inferred from the
 and listeners for dashboards at any depth.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunestar import schemas
@@ -121,19 +123,30 @@ CUBE = "grouped_by string, day date, level string, location string, artist strin
 
 
 def groupings(per_user: DataFrame, always: list[str], free: list[str]) -> DataFrame:
-    """Plays and listeners by ``always`` and each subset of ``free``, from rows of (dimensions, user_id, plays).
+    """Plays and listeners by ``always`` and each subset of ``free`` (three at most), from one row of
+    plays for each combination of dimensions and user.
 
-    Rows of one user and ``always`` meet in one task.  There each group lists a user once, so
-    only the groups and their counts are shuffled, not their listeners.
+    Rows of one user and ``always`` meet in one task.  Sorted there, the first row that a user has in
+    a group is the one that counts them as a listener, so a task keeps groups but no users in
+    memory, and only the groups and their counts are shuffled.
     """
-    met = per_user.repartition(*always, "user_id")
-    subsets = [[d for i, d in enumerate(free) if n >> i & 1] for n in range(1 << len(free))]
-    names = [",".join(d for d in DIMENSIONS if d in [*always, *subset]) for subset in subsets]
-    used = F.explode(F.array(*[F.struct(F.lit(name).alias("grouped_by"), *[F.lit(d in subset).alias(d) for d in free])
-                               for name, subset in zip(names, subsets)]))
-    kept = met.withColumn("_used", used).select("_used.grouped_by", *always, *[F.when(F.col("_used")[d], F.col(d)).alias(d) for d in free], "user_id", "plays")
-    once = kept.groupBy("grouped_by", *always, *free, "user_id").agg(F.sum("plays").alias("plays"))
-    return once.groupBy("grouped_by", *always, *free).agg(F.sum("plays").alias("plays"), F.count("user_id").alias("listeners"))
+    rows = per_user.repartition(*always, "user_id")
+    # By subset: whether the user's row before is in the same group.  Each smaller subset starts one of three orders.
+    counted = {frozenset(free): F.lit(False)}
+    for order in [free[i:] + free[:i] for i in range(len(free))]:
+        before = F.col(f"_before_{order[0]}")
+        rows = rows.withColumn(f"_before_{order[0]}", F.lag(F.struct(*order)).over(Window.partitionBy("user_id", *always).orderBy(*order)))
+        for n in range(len(free)):
+            same = [before[d].eqNullSafe(F.col(d)) for d in order[:n]]
+            counted.setdefault(frozenset(order[:n]), reduce(Column.__and__, same, before.isNotNull()))
+    used = F.explode(F.array(*[F.struct(F.lit(n).alias("group"), again.alias("again"), *[F.lit(d in subset).alias(d) for d in free])
+                               for n, (subset, again) in enumerate(counted.items())]))
+    kept = rows.withColumn("_used", used).select(
+        "_used.group", *always, *[F.when(F.col("_used")[d], F.col(d)).alias(d) for d in free], "plays",
+        (F.col("user_id").isNotNull() & ~F.col("_used.again")).alias("listener"))
+    counts = kept.groupBy("group", *always, *free).agg(F.sum("plays").alias("plays"), F.count_if("listener").alias("listeners"))
+    names = F.array(*[F.lit(",".join(d for d in DIMENSIONS if d in {*always, *subset})) for subset in counted])
+    return counts.select(names[F.col("group")].alias("grouped_by"), *always, *free, "plays", "listeners")
 
 
 def build_cube(log: DataFrame) -> DataFrame:
