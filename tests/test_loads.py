@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import rows
+from tunestar import schemas
 from tunestar.operators.checks import ConstraintViolation
 from tunestar.plans import lake, relational as rel, serving, warehouse as wh
 from tunestar.sources import tables
@@ -136,6 +137,23 @@ def test_warehouse_repeat_load_continues_fact_ids(spark, scratch, sf):
     assert sizes["staging_events"] == tables.play_log(spark, sf).count()
 
 
+def test_warehouse_load_counts_tables_in_the_pass_that_checks_them(spark, scratch, monkeypatch):
+    checked, check = [], wh.constraint_report
+
+    def reported(*args, **how):
+        checked.append(check(*args, **how))
+        return checked[0]
+    monkeypatch.setattr(wh, "constraint_report", reported)
+    songs = rows.songs(spark, {}, {}, {"song_id": "SO2", "src_line": 2}, {"song_id": None, "title": None, "src_line": 3})
+    log = rows.log(spark, *[{"song": "Tune", "artist": "Band", "userId": u, "src_line": n} for n, u in enumerate(["1", "1", "x", None, ""], 1)], {"src_line": 6})
+    sizes = wh.load(spark, songs, log, rows.known(spark), db="wh_once", root=_fresh(scratch, "whonce"), clean=True)
+    assert sizes == {t: spark.table(f"wh_once.{t}").count() for t in wh.TABLES} and sizes["songplays"] == 15
+    assert {r["table_name"]: r["rows"] for r in checked[0].where(F.col("check") == wh.SIZE).collect()} == {t: sizes[t] for t in wh.STAR_TABLES}
+    findings = {(r["table_name"], r["check"]): r["rows"] for r in spark.table("wh_once.constraint_report").collect()}
+    assert findings["songplays", "null user_id"] == 9 and findings["songs", "null title"] == 1 and len(findings) == sum(
+        len(columns) + 1 for columns in schemas.NOT_NULL["warehouse"].values())
+
+
 def test_serving_lookups_on_stored_tables_read_one_bucket(spark, scratch, sf):
     out = _fresh(scratch, "srvlookup")
     serving.load(spark, tables.event_csv(spark, sf), "srv_lookup", out, buckets=8)
