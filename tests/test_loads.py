@@ -154,6 +154,23 @@ def test_warehouse_load_counts_tables_in_the_pass_that_checks_them(spark, scratc
         len(columns) + 1 for columns in schemas.NOT_NULL["warehouse"].values())
 
 
+def test_erasing_users_counts_each_table_in_one_pass(spark, scratch):
+    log = rows.log(spark, *[{"song": "Tune", "artist": "Band", "userId": u, "src_line": n} for n, u in enumerate(["1", "1", "2", None, "x"], 1)])
+    wh.load(spark, rows.songs(spark, {}), log, rows.known(spark), db="wh_erase_once", root=_fresh(scratch, "erase"), clean=True)
+
+    def jobs(name, run):
+        spark.sparkContext.setJobGroup(name, name)
+        try:
+            return run(), len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    _, single = jobs("counts", lambda: [spark.table(f"wh_erase_once.{t}").where("user_id = 9").count() for t in wh.ERASED])
+    found, used = jobs("erasure", lambda: wh.erase(spark, "wh_erase_once", [9]))
+    assert found == {"staging_events": (0, 5), "songplays": (0, 5), "users": (0, 2)} and 0 < used <= single
+    assert wh.erase(spark, "wh_erase_once", [1]) == {"staging_events": (2, 3), "songplays": (2, 3), "users": (1, 1)}
+    assert {t: spark.table(f"wh_erase_once.{t}").count() for t in wh.ERASED} == {"staging_events": 3, "songplays": 3, "users": 1}
+
+
 def test_serving_lookups_on_stored_tables_read_one_bucket(spark, scratch, sf):
     out = _fresh(scratch, "srvlookup")
     serving.load(spark, tables.event_csv(spark, sf), "srv_lookup", out, buckets=8)
